@@ -16,6 +16,8 @@ from ledgerline.operators import files, integrity, prices, reports, statements
 from ledgerline.operators import first_write as fw
 from ledgerline.operators.first_write import global_positions, with_new_ids
 from ledgerline.plans import load
+from ledgerline.plans.warehouse import Warehouse, refresh
+from ledgerline.session import new_work_dir
 from ledgerline.sources.landing import Landing, known_tickers, read_landing, run_order
 
 DEFAULT_HISTORY_START = "2019-01-01"
@@ -322,3 +324,53 @@ def refresh_plan_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     return load.plan_load(_landing(spark, landing_dir)).audit()
 
 
+
+
+# -- jobs that write a warehouse --------------------------------------------------
+
+def _warehouse(spark: SparkSession, warehouse_root: str | None, label: str) -> Warehouse:
+    return Warehouse(spark, warehouse_root or new_work_dir(spark, label))
+
+
+def refresh_all(spark: SparkSession, landing_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Seed companies, declare tables, load every landed run, rewrite the marts.
+
+    Writes below ``warehouse_root`` (default: a new folder below the shared
+    checkpoint folder) and returns this load's per (run, table) log.
+    """
+    wh = _warehouse(spark, warehouse_root, "warehouse")
+    return refresh(spark, _landing(spark, landing_dir), wh)
+
+
+def materialize_marts(spark: SparkSession, landing_dir: str,
+                      warehouse_root: str | None = None) -> DataFrame:
+    """Refresh, then write the four dashboard marts; returns (mart, row_count)."""
+    wh = _warehouse(spark, warehouse_root, "warehouse")
+    refresh(spark, _landing(spark, landing_dir), wh, marts=False)
+    return wh.materialize_marts()
+
+
+def seed_companies(spark: SparkSession, landing_dir: str,
+                   warehouse_root: str | None = None) -> DataFrame:
+    """Load the company register into the companies table; returns the stored rows."""
+    wh = _warehouse(spark, warehouse_root, "warehouse")
+    wh.bootstrap()
+    return wh.seed_companies(_landing(spark, landing_dir).firms)
+
+
+# Example of caller SQL: every company with its count of stored annual periods.
+COMPANY_COVERAGE_SQL = """
+SELECT c.ticker, c.name, count(i.period_date) AS annual_periods,
+       min(i.period_date) AS first_period, max(i.period_date) AS latest_period
+FROM companies c
+LEFT JOIN income_statements i ON i.ticker = c.ticker AND i.period_type = 'annual'
+GROUP BY c.ticker, c.name
+"""
+
+
+def sql_query(spark: SparkSession, landing_dir: str, text: str = COMPANY_COVERAGE_SQL,
+              warehouse_root: str | None = None) -> DataFrame:
+    """Refresh, then run caller-supplied Spark SQL over the stored tables."""
+    wh = _warehouse(spark, warehouse_root, "warehouse")
+    refresh(spark, _landing(spark, landing_dir), wh, marts=False)
+    return wh.sql(text)

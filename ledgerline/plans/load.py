@@ -132,20 +132,43 @@ def first_lines(rows: DataFrame, feed: str) -> DataFrame:
 class LoadPlan:
     """Lazy frames describing one load of a set of runs.
 
-    ``statuses`` has run_id, table_name, rows_offered, violations, status;
-    ``stored`` maps a table name to its first-write-wins rows (with the
-    origin ``run_id``, no ``id``).
+    ``prices`` and ``lines`` are the validated batches, ``statuses`` has
+    run_id, table_name, rows_offered, violations and status. Stored rows
+    (first write wins, origin ``run_id`` kept, no ``id``) come from
+    :meth:`stored_table`.
     """
 
+    prices: DataFrame
+    lines: DataFrame
     statuses: DataFrame
-    stored: dict[str, DataFrame]
+
+    def stored_table(self, table: str) -> DataFrame:
+        if table == STOCK_PRICES.name:
+            return first_prices(loaded_rows(self.prices, self.statuses, table))
+        return first_lines(loaded_rows(self.lines, self.statuses, table), TABLE_FEED[table])
+
+    @property
+    def stored(self) -> dict[str, DataFrame]:
+        return {table: self.stored_table(table) for table in LOAD_ORDER}
+
+    def materialized(self) -> "LoadPlan":
+        """The same plan with conformed lines and statuses checkpointed.
+
+        A load that writes four tables reuses both; checkpointing them in the
+        shared checkpoint folder means the statement cells are aggregated
+        once and the lineage of every later write is short.
+        """
+        lines = self.lines.checkpoint()
+        statuses = run_statuses_from(self.statuses).checkpoint()
+        return LoadPlan(prices=self.prices, lines=lines, statuses=statuses)
 
     def audit(self) -> DataFrame:
         """Per (run, table): rows offered and inserted, and status."""
         inserted = None
-        for table, rows in self.stored.items():
-            counts = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_inserted")) \
-                .withColumn("table_name", F.lit(table))
+        for table in LOAD_ORDER:
+            counts = (self.stored_table(table).groupBy("run_id")
+                      .agg(F.count(F.lit(1)).alias("rows_inserted"))
+                      .withColumn("table_name", F.lit(table)))
             inserted = counts if inserted is None else inserted.unionByName(counts)
         return (self.statuses.join(inserted, ["run_id", "table_name"], "left")
                 .select("run_id", "table_name", "rows_offered",
@@ -153,17 +176,17 @@ class LoadPlan:
                         "status"))
 
 
+def run_statuses_from(statuses: DataFrame) -> DataFrame:
+    return statuses.select("run_id", "table_name", "rows_offered", "violations", "status")
+
+
 def plan_load(landing: Landing, chained: bool = True) -> LoadPlan:
-    """Stored tables and statuses for loading every landed run in arrival order."""
+    """Batches and statuses for loading every landed run in arrival order."""
     known = known_tickers(landing.firms)
     prices = price_batch(landing, known)
     lines = statement_batch(landing, known)
     statuses = run_statuses(landing.runs, batch_summary(prices, lines), chained=chained)
-    stored = {STOCK_PRICES.name: first_prices(loaded_rows(prices, statuses, STOCK_PRICES.name))}
-    for table in LOAD_ORDER[1:]:
-        feed = TABLE_FEED[table]
-        stored[table] = first_lines(loaded_rows(lines, statuses, table), feed)
-    return LoadPlan(statuses=statuses, stored=stored)
+    return LoadPlan(prices=prices, lines=lines, statuses=statuses)
 
 
 def stored_table(landing: Landing, table: str, chained: bool = True) -> DataFrame:
