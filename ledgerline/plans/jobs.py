@@ -374,3 +374,32 @@ def sql_query(spark: SparkSession, landing_dir: str, text: str = COMPANY_COVERAG
     wh = _warehouse(spark, warehouse_root, "warehouse")
     refresh(spark, _landing(spark, landing_dir), wh, marts=False)
     return wh.sql(text)
+
+
+# -- incremental ingest -----------------------------------------------------------------
+
+def incremental_ingest(spark: SparkSession, landing_dir: str,
+                       warehouse_root: str | None = None) -> DataFrame:
+    """Apply every landed run once, in arrival order, as a restartable stream.
+
+    Progress lives below the warehouse (stream checkpoint and load log), so
+    calling this again with the same ``warehouse_root`` applies only runs
+    that landed since. Returns the per (run, table) log of all applied runs.
+    """
+    from ledgerline.streaming.ingest import run_ingest
+    root = warehouse_root or new_work_dir(spark, "ingest")
+    wh = Warehouse(spark, root)
+    run_ingest(spark, landing_dir, wh, checkpoint=f"{root}/_stream_checkpoint")
+    return wh.load_log()
+
+
+def stream_stock_prices(spark: SparkSession, landing_dir: str,
+                        warehouse_root: str | None = None) -> DataFrame:
+    """Stream landed price bars run by run into the stored daily price table."""
+    from ledgerline.streaming.ingest import run_ingest
+    root = warehouse_root or new_work_dir(spark, "prices-stream")
+    wh = Warehouse(spark, root)
+    run_ingest(spark, landing_dir, wh, checkpoint=f"{root}/_stream_checkpoint",
+               tables=("stock_prices",), chained=False)
+    return wh.committed("stock_prices").select(
+        "id", "ticker", "date", "open", "high", "low", "close", "volume")

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,17 +152,22 @@ class LoadPlan:
     def stored(self) -> dict[str, DataFrame]:
         return {table: self.stored_table(table) for table in LOAD_ORDER}
 
-    def materialized(self) -> "LoadPlan":
-        """The same plan with conformed lines and statuses checkpointed.
+    def persisted(self) -> "LoadPlan":
+        """The same plan with conformed lines and statuses kept for reuse.
 
-        A load that writes four tables reuses both; checkpointing them in the
-        shared checkpoint folder means the statement cells are aggregated
-        once and the lineage of every later write is short.
+        A load that writes four tables reads both several times; persisting
+        them (memory, spilling to disk) aggregates the statement cells once.
+        A lost executor only costs recomputing its blocks from lineage.
+        Call :meth:`release` when the load is written.
         """
-        lines = self.lines.checkpoint()
-        statuses = run_statuses_from(self.statuses).checkpoint()
+        lines = self.lines.persist(StorageLevel.MEMORY_AND_DISK)
+        statuses = run_statuses_from(self.statuses).persist(StorageLevel.MEMORY_AND_DISK)
         return LoadPlan(prices=self.prices, lines=lines, statuses=statuses)
 
+    def release(self) -> None:
+        self.lines.unpersist()
+        self.statuses.unpersist()
+
     def audit(self) -> DataFrame:
         """Per (run, table): rows offered and inserted, and status."""
         inserted = None

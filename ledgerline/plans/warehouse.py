@@ -73,8 +73,19 @@ class Warehouse:
             return MART_LOG_SCHEMA
         return _fact_schema(name)
 
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def exists(self, name: str) -> bool:
+        fs, hpath = self._fs_path(self.path(name))
+        return bool(fs.exists(hpath))
+
     def table(self, name: str) -> DataFrame:
-        """A stored table as written so far (all loads)."""
+        """A stored table as written so far (all loads); empty until first written."""
+        if not self.exists(name):
+            return self.spark.createDataFrame([], self.schema(name))
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
     def committed(self, name: str) -> DataFrame:
@@ -85,14 +96,16 @@ class Warehouse:
     # -- declaring tables ---------------------------------------------------------
 
     def bootstrap(self) -> None:
-        """Declare every table; a rerun changes nothing (existing folders are kept)."""
-        names = [*TABLES, "load_log", "mart_versions"]
-        for name in names:
-            empty = self.spark.createDataFrame([], self.schema(name))
-            writer = empty.write.mode("ignore")
-            if "load_id" in empty.columns:
-                writer = writer.partitionBy("load_id")
-            writer.parquet(self.path(name))
+        """Declare every table by creating its folder; a rerun changes nothing.
+
+        Folders are created through the Hadoop file system API, so declaring
+        needs no Spark job; readers get the declared schema from
+        :meth:`schema` whether or not a load has written rows yet.
+        """
+        for name in [*TABLES, "load_log", "mart_versions"]:
+            fs, hpath = self._fs_path(self.path(name))
+            if not fs.exists(hpath):
+                fs.mkdirs(hpath)
 
     # -- load bookkeeping ------------------------------------------------------------
 
@@ -125,7 +138,7 @@ class Warehouse:
         entry, written last, marks the load as done. Returns the log rows of
         this load.
         """
-        plan = plan.materialized()
+        plan = plan.persisted()
         statuses = plan.statuses
         inserted = None
         for name in tables:
@@ -149,6 +162,7 @@ class Warehouse:
                        F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted"),
                        "status", F.lit(load_id).cast("long").alias("load_id")))
         self._write_partition(log, "load_log")
+        plan.release()
         return self.load_log(load_id)
 
     def load_log(self, load_id: int | None = None) -> DataFrame:

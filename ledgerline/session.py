@@ -7,6 +7,7 @@ zone (timestamps in the landing tables are UTC instants) and AQE.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,14 +48,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write tables, marts or stream progress put them below it so
-    every executor can reach them and lineage can be cut there.
+    every executor can reach them and lineage can be cut there. When the
+    setting is missing and Spark runs in local mode (one machine, so a local
+    folder is shared by all tasks), a fresh temporary folder is used and set
+    as the checkpoint folder; on a cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="ledgerline-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
