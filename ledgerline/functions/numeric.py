@@ -85,9 +85,8 @@ def rounded_ratio(num: Column, den: Column, places: int, multiplier: int = 1,
     top = F.lit(2) * n * F.lit(multiplier * 10 ** places) + d
     bottom = F.lit(2) * d
     units = (top - top % bottom) / bottom
-    negative = (num < 0) != (den < 0)
-    signed = F.when(negative, -units).otherwise(units)
-    return F.when(den != 0, signed / F.lit(10 ** places))
+    sign = F.when((num < 0) != (den < 0), F.lit(-1)).otherwise(F.lit(1))
+    return F.when(den != 0, units * sign / F.lit(10 ** places))
 
 
 def rounded_ratio_double(num: Column, den: Column, places: int, multiplier: int = 1) -> Column:

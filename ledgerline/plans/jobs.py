@@ -211,111 +211,146 @@ def load_cash_flows(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # -- reports over the refreshed tables -------------------------------------------
 
-def _income(spark, landing_dir):
-    return _stored(_landing(spark, landing_dir), "income_statements")
+def _refreshed(spark: SparkSession, landing_dir: str, table: str,
+               warehouse_root: str | None) -> DataFrame:
+    """A table as a full refresh stores it.
+
+    With ``warehouse_root`` the stored table is read from that warehouse;
+    without it, the refresh of ``landing_dir`` is planned in the same query.
+    """
+    if warehouse_root:
+        return Warehouse(spark, warehouse_root).committed(table)
+    return _stored(_landing(spark, landing_dir), table)
+
+
+def _income(spark, landing_dir, warehouse_root=None):
+    return _refreshed(spark, landing_dir, "income_statements", warehouse_root)
 
 
-def _balance(spark, landing_dir):
-    return _stored(_landing(spark, landing_dir), "balance_sheets")
+def _balance(spark, landing_dir, warehouse_root=None):
+    return _refreshed(spark, landing_dir, "balance_sheets", warehouse_root)
 
 
-def _cash(spark, landing_dir):
-    return _stored(_landing(spark, landing_dir), "cash_flows")
+def _cash(spark, landing_dir, warehouse_root=None):
+    return _refreshed(spark, landing_dir, "cash_flows", warehouse_root)
 
 
-def _prices(spark, landing_dir):
-    return _stored(_landing(spark, landing_dir), "stock_prices")
+def _prices(spark, landing_dir, warehouse_root=None):
+    return _refreshed(spark, landing_dir, "stock_prices", warehouse_root)
 
 
-def filter_annual(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.filter_annual(_income(spark, landing_dir)).select(
+def filter_annual(spark: SparkSession, landing_dir: str,
+                  warehouse_root: str | None = None) -> DataFrame:
+    return reports.filter_annual(_income(spark, landing_dir, warehouse_root)).select(
         "ticker", "period_date", "period_type", "revenue", "gross_profit", "operating_income",
         "net_income", "ebitda")
 
 
 def filter_ticker(spark: SparkSession, landing_dir: str,
-                  tickers=DEFAULT_CHART_TICKERS) -> DataFrame:
-    return reports.filter_ticker(reports.close_history(_prices(spark, landing_dir)), tickers)
+                  tickers=DEFAULT_CHART_TICKERS,
+                  warehouse_root: str | None = None) -> DataFrame:
+    return reports.filter_ticker(reports.close_history(_prices(spark, landing_dir, warehouse_root)), tickers)
 
 
 def drop_null_measure(spark: SparkSession, landing_dir: str,
-                      measure: str = "yoy_growth_pct") -> DataFrame:
-    return reports.drop_null_measure(reports.income_overview(_income(spark, landing_dir)), measure)
+                      measure: str = "yoy_growth_pct",
+                      warehouse_root: str | None = None) -> DataFrame:
+    return reports.drop_null_measure(reports.income_overview(_income(spark, landing_dir, warehouse_root)), measure)
 
 
-def lag_prev_period(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.lag_prev_period(reports.filter_annual(_income(spark, landing_dir)), "net_income")
+def lag_prev_period(spark: SparkSession, landing_dir: str,
+                    warehouse_root: str | None = None) -> DataFrame:
+    return reports.lag_prev_period(reports.filter_annual(_income(spark, landing_dir, warehouse_root)), "net_income")
 
 
-def growth_pct(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.growth_pct(reports.filter_annual(_income(spark, landing_dir)), "operating_income")
+def growth_pct(spark: SparkSession, landing_dir: str,
+               warehouse_root: str | None = None) -> DataFrame:
+    return reports.growth_pct(reports.filter_annual(_income(spark, landing_dir, warehouse_root)), "operating_income")
 
 
-def latest_per_ticker(spark: SparkSession, landing_dir: str) -> DataFrame:
-    annual = reports.filter_annual(_balance(spark, landing_dir))
+def latest_per_ticker(spark: SparkSession, landing_dir: str,
+                      warehouse_root: str | None = None) -> DataFrame:
+    annual = reports.filter_annual(_balance(spark, landing_dir, warehouse_root))
     return reports.latest_per_ticker(annual, "total_equity",
                                      columns=("ticker", "period_date", "total_debt", "total_equity"))
 
 
-def sort_series(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.sort_series(reports.close_history(_prices(spark, landing_dir)), "date")
-
+def sort_series(spark: SparkSession, landing_dir: str,
+                warehouse_root: str | None = None) -> DataFrame:
+    return reports.sort_series(reports.close_history(_prices(spark, landing_dir, warehouse_root)), "date")
 
-def safe_ratio(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.cash_to_assets(_balance(spark, landing_dir))
 
+def safe_ratio(spark: SparkSession, landing_dir: str,
+               warehouse_root: str | None = None) -> DataFrame:
+    return reports.cash_to_assets(_balance(spark, landing_dir, warehouse_root))
 
-def round_half_up(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.gross_margin_roundings(_income(spark, landing_dir))
 
+def round_half_up(spark: SparkSession, landing_dir: str,
+                  warehouse_root: str | None = None) -> DataFrame:
+    return reports.gross_margin_roundings(_income(spark, landing_dir, warehouse_root))
 
-def trunc_year(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.with_year(_prices(spark, landing_dir))
 
+def trunc_year(spark: SparkSession, landing_dir: str,
+               warehouse_root: str | None = None) -> DataFrame:
+    return reports.with_year(_prices(spark, landing_dir, warehouse_root))
 
-def format_kpi(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.format_kpi(reports.income_overview(_income(spark, landing_dir)))
 
+def format_kpi(spark: SparkSession, landing_dir: str,
+               warehouse_root: str | None = None) -> DataFrame:
+    return reports.format_kpi(reports.income_overview(_income(spark, landing_dir, warehouse_root)))
 
-def revenue_trends(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.revenue_trends(_income(spark, landing_dir))
 
-
-def profitability(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.profitability(_income(spark, landing_dir))
+def revenue_trends(spark: SparkSession, landing_dir: str,
+                   warehouse_root: str | None = None) -> DataFrame:
+    return reports.revenue_trends(_income(spark, landing_dir, warehouse_root))
 
 
-def debt_levels(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.debt_levels(_balance(spark, landing_dir))
+def profitability(spark: SparkSession, landing_dir: str,
+                  warehouse_root: str | None = None) -> DataFrame:
+    return reports.profitability(_income(spark, landing_dir, warehouse_root))
 
 
-def free_cash_flow(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.free_cash_flow(_cash(spark, landing_dir))
+def debt_levels(spark: SparkSession, landing_dir: str,
+                warehouse_root: str | None = None) -> DataFrame:
+    return reports.debt_levels(_balance(spark, landing_dir, warehouse_root))
 
 
-def stock_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.stock_performance(_prices(spark, landing_dir))
+def free_cash_flow(spark: SparkSession, landing_dir: str,
+                   warehouse_root: str | None = None) -> DataFrame:
+    return reports.free_cash_flow(_cash(spark, landing_dir, warehouse_root))
 
 
-def income_overview(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.income_overview(_income(spark, landing_dir))
+def stock_performance(spark: SparkSession, landing_dir: str,
+                      warehouse_root: str | None = None) -> DataFrame:
+    return reports.stock_performance(_prices(spark, landing_dir, warehouse_root))
 
 
-def close_history(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.close_history(_prices(spark, landing_dir))
+def income_overview(spark: SparkSession, landing_dir: str,
+                    warehouse_root: str | None = None) -> DataFrame:
+    return reports.income_overview(_income(spark, landing_dir, warehouse_root))
 
 
-def kpi_cards(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.kpi_cards(reports.income_overview(_income(spark, landing_dir)))
+def close_history(spark: SparkSession, landing_dir: str,
+                  warehouse_root: str | None = None) -> DataFrame:
+    return reports.close_history(_prices(spark, landing_dir, warehouse_root))
 
 
-def chart_series(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
-    plan = load.plan_load(landing)
-    overview = reports.income_overview(plan.stored["income_statements"])
-    closes = reports.close_history(plan.stored["stock_prices"])
-    debt = reports.debt_levels(plan.stored["balance_sheets"])
-    cash = reports.free_cash_flow(plan.stored["cash_flows"])
+def kpi_cards(spark: SparkSession, landing_dir: str,
+              warehouse_root: str | None = None) -> DataFrame:
+    return reports.kpi_cards(reports.income_overview(_income(spark, landing_dir, warehouse_root)))
+
+
+def chart_series(spark: SparkSession, landing_dir: str,
+                 warehouse_root: str | None = None) -> DataFrame:
+    if warehouse_root:
+        wh = Warehouse(spark, warehouse_root)
+        stored = {t: wh.committed(t) for t in load.LOAD_ORDER}
+    else:
+        stored = load.plan_load(_landing(spark, landing_dir)).stored
+    overview = reports.income_overview(stored["income_statements"])
+    closes = reports.close_history(stored["stock_prices"])
+    debt = reports.debt_levels(stored["balance_sheets"])
+    cash = reports.free_cash_flow(stored["cash_flows"])
     return reports.chart_series(overview, closes, debt, cash)
 
 
