@@ -438,3 +438,13 @@ def stream_stock_prices(spark: SparkSession, landing_dir: str,
                tables=("stock_prices",), chained=False)
     return wh.committed("stock_prices").select(
         "id", "ticker", "date", "open", "high", "low", "close", "volume")
+
+
+# -- raw CSV extracts ---------------------------------------------------------------------
+
+def sink_raw_csv(spark: SparkSession, landing_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write every landed file as headed CSV (newest run per file); report what was written."""
+    from ledgerline.sources import csv_files
+    landing = _landing(spark, landing_dir)
+    root = out_root or new_work_dir(spark, "raw-csv")
+    return csv_files.sink_raw_csv(landing.price_bars, landing.statement_cells, landing.runs, root)

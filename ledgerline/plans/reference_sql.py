@@ -500,6 +500,27 @@ WHERE NOT EXISTS (
 QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY recorded_at, name) = 1
 """
 
+SINK_RAW_CSV_SQL = """WITH
+files AS (
+  SELECT run_id, source_file, count(*) AS n FROM price_bars GROUP BY ALL
+  UNION ALL
+  SELECT run_id, source_file, count(DISTINCT period_pos) FROM statement_cells GROUP BY ALL)
+SELECT source_file, run_id, CAST(n AS BIGINT) AS rows
+FROM files JOIN landing_runs USING (run_id)
+QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY landed_at DESC, run_id DESC) = 1
+"""
+
+SCAN_CSV_BY_HEADER_SQL = """
+SELECT run_id, source_file, period_pos, item_pos, line_item, nullif(cell, '') AS cell
+FROM statement_cells
+"""
+
+WIDEN_MEASURES_SQL = _with("""
+SELECT ticker, period_date, period_type, """ + ", ".join(
+    f"CAST(CAST(CAST({c} AS DOUBLE) AS VARCHAR) AS DECIMAL(20,2)) AS {c}"
+    for c in ("revenue", "gross_profit", "operating_income", "net_income", "ebitda")) + """
+FROM alone_income_statements""", STORED_ALONE_CTES)
+
 # Query name -> reference SQL, for the jobs whose whole result it states.
 REFERENCE_SQL = {
     "normalize_prices": NORMALIZE_PRICES_SQL,
@@ -547,4 +568,7 @@ REFERENCE_SQL = {
     "kpi_cards": KPI_CARDS_SQL,
     "chart_series": CHART_SERIES_SQL,
     "materialize_marts": MATERIALIZE_MARTS_SQL,
+    "sink_raw_csv": SINK_RAW_CSV_SQL,
+    "scan_csv_by_header": SCAN_CSV_BY_HEADER_SQL,
+    "widen_measures": WIDEN_MEASURES_SQL,
 }

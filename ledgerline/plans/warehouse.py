@@ -19,6 +19,7 @@ earlier load is never written again (first write wins).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -264,3 +265,33 @@ def refresh(spark: SparkSession, landing: Landing, warehouse: Warehouse,
     if marts:
         warehouse.materialize_marts()
     return log
+
+
+def widen_measures(spark: SparkSession, table_path: str, columns: Iterable[str],
+                   target=None) -> bool:
+    """Convert measure columns of a Parquet table to exact decimals, keeping every row.
+
+    Parquet files cannot change a column's type in place, so the table is
+    rewritten: the converted copy is written next to the table, then the
+    folders are swapped with two renames (the previous folder is kept beside
+    it as ``<path>.before-widen-<id>``). A double becomes ``decimal(20,2)``
+    from its shortest decimal form, rounded half away from zero; NULL stays
+    NULL. Returns False, and writes nothing, when the types already match.
+    """
+    from ledgerline.schemas import MONEY
+    target = target or MONEY
+    columns = list(columns)
+    df = spark.read.parquet(table_path)
+    if all(df.schema[c].dataType == target for c in columns):
+        return False
+    token = uuid.uuid4().hex[:12]
+    staged = f"{table_path.rstrip('/')}.widening-{token}"
+    df.withColumns({c: F.col(c).try_cast(target) for c in columns}).write.parquet(staged)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    current = jvm.org.apache.hadoop.fs.Path(table_path.rstrip("/"))
+    fs = current.getFileSystem(conf)
+    kept = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}.before-widen-{token}")
+    if not fs.rename(current, kept) or not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), current):
+        raise OSError(f"could not swap {staged} into {table_path}")
+    return True
