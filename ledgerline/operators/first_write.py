@@ -36,9 +36,11 @@ def insert_if_absent(batch: DataFrame, stored: DataFrame, key: Sequence[str]) ->
     """Rows of ``batch`` whose key is not stored yet: the rows to append.
 
     An anti join on the key; the batch must already hold one row per key.
-    Applying the same batch again yields nothing, so a rerun is harmless.
+    Repeated stored keys do not change an anti join, so no ``distinct`` (and
+    no extra shuffle) is needed. Applying the same batch again yields
+    nothing, so a rerun is harmless.
     """
-    return batch.join(stored.select(*key).distinct(), list(key), "left_anti")
+    return batch.join(stored.select(*key), list(key), "left_anti")
 
 
 def with_new_ids(rows: DataFrame, base) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import files, integrity, prices, reports, statements
-from ledgerline.operators import first_write as fw
-from ledgerline.operators.first_write import global_positions, with_new_ids
+from ledgerline.operators.first_write import global_positions
 from ledgerline.plans import load
 from ledgerline.plans.warehouse import Warehouse, refresh
 from ledgerline.session import new_work_dir
@@ -34,6 +33,10 @@ def _stored(landing: Landing, table: str, chained: bool = True) -> DataFrame:
     return load.stored_table(landing, table, chained=chained)
 
 
+def _warehouse(spark: SparkSession, warehouse_root: str | None, label: str) -> Warehouse:
+    return Warehouse(spark, warehouse_root or new_work_dir(spark, label))
+
+
 # -- normalising landed rows -------------------------------------------------
 
 def normalize_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -154,59 +157,80 @@ def dedup_first_wins(spark: SparkSession, landing_dir: str) -> DataFrame:
                         "open", "high", "low", "close", "volume")
 
 
-def insert_if_absent(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Rows a later batch of runs appends to a table holding the earlier runs.
+def insert_if_absent(spark: SparkSession, landing_dir: str,
+                     warehouse_root: str | None = None) -> DataFrame:
+    """Append a later batch of runs to a stored price table; return the rows appended.
 
     The runs in arrival order are split in two: the first floor(n/2) runs are
-    the stored table, the rest the new batch (valid runs only, first row per
-    key). The result is exactly the rows the append writes.
+    loaded into the stored table, then the rest are applied as one new batch
+    (valid runs only, first row per key). Only keys not stored yet are
+    appended; the result is that appended partition.
     """
     landing = _landing(spark, landing_dir)
-    batch = load.price_batch(landing, known_tickers(landing.firms))
-    statuses = load.run_statuses(landing.runs, load.batch_summary(batch), chained=False)
-    valid = load.loaded_rows(batch, statuses, "stock_prices")
     ranked = global_positions(landing.runs.select("run_id", "landed_at"), ("landed_at", "run_id"))
     half = F.floor(landing.runs.select(F.count(F.lit(1))).scalar() / 2)
-    target_runs = ranked.where(F.col("position") <= half).select("run_id")
-    new_runs = ranked.where(F.col("position") > half).select("run_id")
-    stored = load.first_prices(valid.join(target_runs, "run_id", "left_semi"))
-    incoming = load.first_prices(valid.join(new_runs, "run_id", "left_semi"))
-    return fw.insert_if_absent(incoming, stored, load.PRICE_KEY).select(
-        "ticker", "date", "run_id", "open", "high", "low", "close", "volume")
+    earlier = ranked.where(F.col("position") <= half).select("run_id")
+    later = ranked.where(F.col("position") > half).select("run_id")
+    wh = _warehouse(spark, warehouse_root, "insert")
+    wh.bootstrap()
+    first = wh.last_load_id() + 1
+    wh.apply_load(load.plan_load(_runs_subset(landing, earlier), chained=False), first,
+                  tables=("stock_prices",))
+    wh.apply_load(load.plan_load(_runs_subset(landing, later), chained=False), first + 1,
+                  tables=("stock_prices",))
+    return (wh.table("stock_prices").where(F.col("load_id") == first + 1)
+            .select("ticker", "date", "run_id", "open", "high", "low", "close", "volume"))
 
 
-def assign_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
-    stored = _stored(landing, "stock_prices")
-    return with_new_ids(stored, 1).select("ticker", "date", "id")
+def _runs_subset(landing: Landing, run_ids: DataFrame) -> Landing:
+    """The landing tables restricted to some runs (a semi join on run_id)."""
+    def keep(df: DataFrame) -> DataFrame:
+        return df.join(run_ids, "run_id", "left_semi")
+    return Landing(firms=landing.firms, runs=keep(landing.runs),
+                   price_bars=keep(landing.price_bars), statement_cells=keep(landing.statement_cells))
 
 
-def _load_one(spark: SparkSession, landing_dir: str, table: str, columns) -> DataFrame:
-    landing = _landing(spark, landing_dir)
-    stored = _stored(landing, table, chained=False)
-    return with_new_ids(stored, 1).select("id", *columns)
+def assign_ids(spark: SparkSession, landing_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Ids of the price rows a full refresh stores (unique, never reused)."""
+    wh = _warehouse(spark, warehouse_root, "warehouse")
+    refresh(spark, _landing(spark, landing_dir), wh, marts=False)
+    return wh.committed("stock_prices").select("ticker", "date", "id")
 
 
-def load_stock_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _load_one(spark, landing_dir, "stock_prices", PRICE_OUT)
+def _load_one(spark: SparkSession, landing_dir: str, table: str, columns,
+              warehouse_root: str | None) -> DataFrame:
+    """Load one table alone from every landed run; return the stored table."""
+    wh = _warehouse(spark, warehouse_root, "warehouse")
+    wh.bootstrap()
+    plan = load.plan_load(_landing(spark, landing_dir), chained=False)
+    wh.apply_load(plan, wh.last_load_id() + 1, tables=(table,))
+    return wh.committed(table).select("id", *columns)
+
 
+def load_stock_prices(spark: SparkSession, landing_dir: str,
+                      warehouse_root: str | None = None) -> DataFrame:
+    return _load_one(spark, landing_dir, "stock_prices", PRICE_OUT, warehouse_root)
 
-def load_income_statements(spark: SparkSession, landing_dir: str) -> DataFrame:
+
+def load_income_statements(spark: SparkSession, landing_dir: str,
+                           warehouse_root: str | None = None) -> DataFrame:
     return _load_one(spark, landing_dir, "income_statements",
                      ("ticker", "period_date", "period_type", "revenue", "gross_profit",
-                      "operating_income", "net_income", "ebitda"))
+                      "operating_income", "net_income", "ebitda"), warehouse_root)
 
 
-def load_balance_sheets(spark: SparkSession, landing_dir: str) -> DataFrame:
+def load_balance_sheets(spark: SparkSession, landing_dir: str,
+                        warehouse_root: str | None = None) -> DataFrame:
     return _load_one(spark, landing_dir, "balance_sheets",
                      ("ticker", "period_date", "period_type", "total_assets", "total_debt",
-                      "cash", "total_equity"))
+                      "cash", "total_equity"), warehouse_root)
 
 
-def load_cash_flows(spark: SparkSession, landing_dir: str) -> DataFrame:
+def load_cash_flows(spark: SparkSession, landing_dir: str,
+                    warehouse_root: str | None = None) -> DataFrame:
     return _load_one(spark, landing_dir, "cash_flows",
                      ("ticker", "period_date", "period_type", "operating_cash_flow",
-                      "capital_expenditure", "free_cash_flow"))
+                      "capital_expenditure", "free_cash_flow"), warehouse_root)
 
 
 # -- reports over the refreshed tables -------------------------------------------
@@ -363,9 +387,6 @@ def refresh_plan_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # -- jobs that write a warehouse --------------------------------------------------
 
-def _warehouse(spark: SparkSession, warehouse_root: str | None, label: str) -> Warehouse:
-    return Warehouse(spark, warehouse_root or new_work_dir(spark, label))
-
 
 def refresh_all(spark: SparkSession, landing_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Seed companies, declare tables, load every landed run, rewrite the marts.
