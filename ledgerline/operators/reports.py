@@ -94,9 +94,13 @@ def latest_per_ticker(df: DataFrame, measure: str, time_col: str = "period_date"
 
 # -- statement reports -------------------------------------------------------
 
-def revenue_trends(income: DataFrame) -> DataFrame:
-    """Annual revenue, previous annual revenue and growth in percent (2 places)."""
-    annual = filter_annual(income)
+def revenue_trends(income: DataFrame, period_type: str = "annual") -> DataFrame:
+    """Revenue, the previous period's revenue and growth in percent (2 places).
+
+    ``period_type`` picks the frequency before the previous-row lookup:
+    annual rows give year-over-year growth, quarterly rows quarter-over-quarter.
+    """
+    annual = filter_annual(income, period_type)
     with_prev = annual.select("ticker", "period_date", "revenue",
                               previous_value("revenue").alias("prev_revenue"))
     return with_prev.withColumn("yoy_growth_pct",
@@ -238,3 +242,28 @@ def chart_series(overview: DataFrame, closes: DataFrame, debt: DataFrame,
                  .select(F.lit("free_cash_flow").alias("series"), "ticker",
                          F.col("period_date").alias("x"), F.col("free_cash_flow").cast("double").alias("y")))
     return from_income.unionByName(from_close).unionByName(from_debt).unionByName(from_cash)
+
+
+def restatements(lines: DataFrame, stored: DataFrame, feed_measures: Sequence[str],
+                 key: Sequence[str] = ("ticker", "period_date", "period_type")) -> DataFrame:
+    """Figures that arrived after a key was stored and differ from the stored ones.
+
+    ``lines`` are the loaded lines of one table (with run_id, source_file,
+    period_pos); ``stored`` the first-write-wins rows with their origin. One
+    output row per later line and measure whose value differs (NULL-safe):
+    first write wins ignores these values, so this report shows what was
+    restated and by which run. A shuffle join on the natural key.
+    """
+    s = stored.select(*key, F.col("run_id").alias("stored_run_id"),
+                      F.col("source_file").alias("_sf"), F.col("period_pos").alias("_pp"),
+                      *[F.col(m).alias(f"_stored_{m}") for m in feed_measures])
+    later = (lines.join(s, list(key))
+             .where((F.col("run_id") != F.col("stored_run_id")) | (F.col("source_file") != F.col("_sf"))
+                    | (F.col("period_pos") != F.col("_pp"))))
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"_stored_{m}").alias("stored_value"),
+                               F.col(m).alias("restated_value")) for m in feed_measures])
+    return (later.select(*key, "stored_run_id", "run_id", F.explode(pairs).alias("m"))
+            .where(~F.col("m.stored_value").eqNullSafe(F.col("m.restated_value")))
+            .select(*key, F.col("m.measure").alias("measure"), "stored_run_id",
+                    F.col("m.stored_value").alias("stored_value"), "run_id",
+                    F.col("m.restated_value").alias("restated_value")))

@@ -329,6 +329,29 @@ def revenue_trends(spark: SparkSession, landing_dir: str,
     return reports.revenue_trends(_income(spark, landing_dir, warehouse_root))
 
 
+def quarterly_revenue_trends(spark: SparkSession, landing_dir: str,
+                             warehouse_root: str | None = None) -> DataFrame:
+    """Quarterly revenue with the previous quarter's revenue and growth in percent."""
+    return reports.revenue_trends(_income(spark, landing_dir, warehouse_root), "quarterly")
+
+
+def restatement_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Statement figures landed after a period was stored that differ from the stored ones.
+
+    Covers all three statement tables over the runs a full refresh loads,
+    one row per later line and changed measure.
+    """
+    plan = load.plan_load(_landing(spark, landing_dir))
+    out = None
+    for table in load.LOAD_ORDER[1:]:
+        feed = load.TABLE_FEED[table]
+        loaded = load.loaded_rows(plan.lines, plan.statuses, table)
+        changed = reports.restatements(loaded, load.first_lines(loaded, feed), load.measures_of(feed))
+        changed = changed.select(F.lit(table).alias("table_name"), "*")
+        out = changed if out is None else out.unionByName(changed)
+    return out
+
+
 def profitability(spark: SparkSession, landing_dir: str,
                   warehouse_root: str | None = None) -> DataFrame:
     return reports.profitability(_income(spark, landing_dir, warehouse_root))

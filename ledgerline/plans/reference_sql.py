@@ -521,6 +521,34 @@ SELECT ticker, period_date, period_type, """ + ", ".join(
     for c in ("revenue", "gross_profit", "operating_income", "net_income", "ebitda")) + """
 FROM alone_income_statements""", STORED_ALONE_CTES)
 
+QUARTERLY_REVENUE_TRENDS_SQL = _with(f"""
+SELECT ticker, period_date, revenue, prev_revenue,
+       {_ratio('revenue - prev_revenue', 'prev_revenue', 2, 100)} AS yoy_growth_pct
+FROM (SELECT *, lag(revenue) OVER (PARTITION BY ticker ORDER BY period_date) AS prev_revenue
+      FROM income_statements WHERE period_type = 'quarterly')""")
+
+
+def _restatement_sql() -> str:
+    parts = []
+    for feed, table in _TABLE.items():
+        cols = [c for _, c in _MAP[feed]]
+        loaded = (f"SELECT * FROM line_batch WHERE table_name = '{table}' AND run_id IN "
+                  f"(SELECT run_id FROM statuses WHERE table_name = '{table}' AND status = 'loaded')")
+        first = (f"SELECT * FROM ({loaded}) QUALIFY row_number() OVER (PARTITION BY ticker, "
+                 "period_date, period_type ORDER BY landed_at, run_id, source_file, period_pos) = 1")
+        for col in cols:
+            parts.append(
+                f"SELECT '{table}' AS table_name, l.ticker, l.period_date, l.period_type, "
+                f"'{col}' AS measure, f.run_id AS stored_run_id, f.{col} AS stored_value, "
+                f"l.run_id, l.{col} AS restated_value "
+                f"FROM ({loaded}) l JOIN ({first}) f USING (ticker, period_date, period_type) "
+                f"WHERE (l.run_id, l.source_file, l.period_pos) != (f.run_id, f.source_file, f.period_pos) "
+                f"AND l.{col} IS DISTINCT FROM f.{col}")
+    return "\nUNION ALL\n".join(parts)
+
+
+RESTATEMENT_REPORT_SQL = _with(_restatement_sql(), LANDING_CTES)
+
 # Query name -> reference SQL, for the jobs whose whole result it states.
 REFERENCE_SQL = {
     "normalize_prices": NORMALIZE_PRICES_SQL,
@@ -571,4 +599,6 @@ REFERENCE_SQL = {
     "sink_raw_csv": SINK_RAW_CSV_SQL,
     "scan_csv_by_header": SCAN_CSV_BY_HEADER_SQL,
     "widen_measures": WIDEN_MEASURES_SQL,
+    "quarterly_revenue_trends": QUARTERLY_REVENUE_TRENDS_SQL,
+    "restatement_report": RESTATEMENT_REPORT_SQL,
 }
