@@ -12,7 +12,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects. Values a cluster already sets are kept.
+# Settings the jobs are written for. ANSI mode and the UTC time zone change
+# results (overflow raises, vendor instants are UTC); the rest are speed.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -22,7 +23,6 @@ RECOMMENDED_CONF = {
     # Spark broadcasts a join side only when its measured size is below this
     # bound and falls back to a shuffled join above it.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -38,9 +38,15 @@ def build_session(master: str | None = None, app_name: str = "ledgerline",
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the warehouse relies on."""
+def apply_recommended_conf(spark: SparkSession, keep_existing: bool = True) -> None:
+    """Set the runtime SQL settings the warehouse relies on.
+
+    With ``keep_existing`` a setting the session already has explicitly is
+    left alone, so cluster-wide choices win.
+    """
     for key, value in RECOMMENDED_CONF.items():
+        if keep_existing and spark.conf.get(key, None) not in (None, ""):
+            continue
         spark.conf.set(key, value)
 
 
