@@ -37,7 +37,8 @@ from ledgerline.sources.landing import Landing
 LOG_SCHEMA = StructType([
     StructField("run_id", LongType()), StructField("table_name", StringType()),
     StructField("rows_offered", LongType()), StructField("rows_inserted", LongType()),
-    StructField("status", StringType()), StructField("load_id", LongType()),
+    StructField("status", StringType()), StructField("max_id", LongType()),
+    StructField("load_id", LongType()),
 ])
 MART_LOG_SCHEMA = StructType([
     StructField("mart", StringType()), StructField("version", LongType()),
@@ -117,10 +118,14 @@ class Warehouse:
     def applied_runs(self) -> DataFrame:
         return self.table("load_log").select("run_id").distinct()
 
-    def _max_id(self, name: str, before_load: int) -> int:
-        row = (self.table(name).where(F.col("load_id") < before_load)
-               .agg(F.max("id")).first())
-        return int(row[0]) if row and row[0] is not None else 0
+    def _id_bases(self, before_load: int) -> dict[str, int]:
+        """First free id per table, from the largest ids earlier loads logged.
+
+        Reads only the small load log, not the tables themselves.
+        """
+        rows = (self.table("load_log").where(F.col("load_id") < before_load)
+                .groupBy("table_name").agg(F.max("max_id").alias("m")).collect())
+        return {r.table_name: int(r.m or 0) + 1 for r in rows}
 
     def _write_partition(self, df: DataFrame, name: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -141,27 +146,35 @@ class Warehouse:
         """
         plan = plan.persisted()
         statuses = plan.statuses
-        inserted = None
-        for name in tables:
+        bases = self._id_bases(load_id)
+
+        def write_table(name: str) -> DataFrame:
             spec = TABLES[name]
             earlier = self.table(name).where(F.col("load_id") < load_id)
             new_rows = insert_if_absent(plan.stored_table(name), earlier, spec.key)
-            numbered = with_new_ids(new_rows, self._max_id(name, load_id) + 1)
+            numbered = with_new_ids(new_rows, bases.get(name, 1))
             out = numbered.select(*[f.name for f in spec.schema.fields], "run_id",
                                   F.lit(load_id).cast("long").alias("load_id"))
             self._write_partition(out, name)
             if on_table_written is not None:
                 on_table_written(name)
-            counts = (self.table(name).where(F.col("load_id") == load_id)
-                      .groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
-                      .withColumn("table_name", F.lit(name)))
+            return (self.table(name).where(F.col("load_id") == load_id)
+                    .groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_inserted"),
+                                           F.max("id").alias("max_id"))
+                    .withColumn("table_name", F.lit(name)))
+
+        tables = list(tables)
+        inserted = None
+        for name in tables:
+            counts = write_table(name)
             inserted = counts if inserted is None else inserted.unionByName(counts)
         wanted = list(tables)
         log = (statuses.where(F.col("table_name").isin(wanted))
                .join(inserted, ["run_id", "table_name"], "left")
                .select("run_id", "table_name", "rows_offered",
                        F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted"),
-                       "status", F.lit(load_id).cast("long").alias("load_id")))
+                       "status", F.col("max_id").cast("long"),
+                       F.lit(load_id).cast("long").alias("load_id")))
         self._write_partition(log, "load_log")
         plan.release()
         return self.load_log(load_id)
