@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import leading_date
 from ledgerline.functions.numeric import price_out_of_range
-from ledgerline.functions.text import file_dataset
 from ledgerline.schemas import FEED_TABLE, LOAD_ORDER, PERIOD_TYPE_MAX, TICKER_MAX
 
 RULE_COLUMNS = ("table_name", "run_id", "source_file", "row_pos", "rule")
@@ -156,8 +155,3 @@ def missing_feeds(runs: DataFrame, landed_files: DataFrame) -> DataFrame:
                           ["run_id", "source_file"], "left_anti")
             .select("run_id", "ticker", "dataset", "period_type"))
 
-
-__all__ = [
-    "check_column_rules", "check_foreign_key", "file_dataset", "flag_known", "missing_feeds",
-    "run_tables", "table_of_feed", "validate_runs",
-]

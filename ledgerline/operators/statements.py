@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import leading_date
 from ledgerline.functions.numeric import amount_out_of_range, parse_amount
 from ledgerline.functions.text import strip_space
-from ledgerline.schemas import ALL_MEASURES, FEEDS, LINE_ITEM_MAP, MONEY, measures_of
+from ledgerline.schemas import FEEDS, LINE_ITEM_MAP, MONEY, measures_of
 
 LINE_ID = ("run_id", "source_file", "period_pos")
 CELL_ID = ("run_id", "source_file", "period_pos", "item_pos")
@@ -177,9 +177,3 @@ def statement_cells_long(cells: DataFrame, tickers: DataFrame) -> DataFrame:
                     leading_date(F.col("period_end")).alias("period_date"),
                     "line_item", F.col("cell").alias("value")))
 
-
-__all__ = [
-    "ALL_MEASURES", "conform_lines", "conform_statements", "coerce_numeric",
-    "fill_missing_measures", "map_line_items", "statement_cells_long", "transpose_statement",
-    "trim_labels", "union_feeds",
-]
