@@ -174,10 +174,11 @@ def insert_if_absent(spark: SparkSession, landing_dir: str,
     wh = _warehouse(spark, warehouse_root, "insert")
     wh.bootstrap()
     first = wh.last_load_id() + 1
-    wh.apply_load(load.plan_load(_runs_subset(landing, earlier), chained=False), first,
-                  tables=("stock_prices",))
-    wh.apply_load(load.plan_load(_runs_subset(landing, later), chained=False), first + 1,
-                  tables=("stock_prices",))
+    prices_only = ("stock_prices",)
+    wh.apply_load(load.plan_load(_runs_subset(landing, earlier), chained=False, tables=prices_only),
+                  first, tables=prices_only)
+    wh.apply_load(load.plan_load(_runs_subset(landing, later), chained=False, tables=prices_only),
+                  first + 1, tables=prices_only)
     return (wh.table("stock_prices").where(F.col("load_id") == first + 1)
             .select("ticker", "date", "run_id", "open", "high", "low", "close", "volume"))
 
@@ -202,7 +203,7 @@ def _load_one(spark: SparkSession, landing_dir: str, table: str, columns,
     """Load one table alone from every landed run; return the stored table."""
     wh = _warehouse(spark, warehouse_root, "warehouse")
     wh.bootstrap()
-    plan = load.plan_load(_landing(spark, landing_dir), chained=False)
+    plan = load.plan_load(_landing(spark, landing_dir), chained=False, tables=(table,))
     wh.apply_load(plan, wh.last_load_id() + 1, tables=(table,))
     return wh.committed(table).select("id", *columns)
 

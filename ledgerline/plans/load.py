@@ -139,8 +139,8 @@ class LoadPlan:
     :meth:`stored_table`.
     """
 
-    prices: DataFrame
-    lines: DataFrame
+    prices: DataFrame | None
+    lines: DataFrame | None
     statuses: DataFrame
 
     def stored_table(self, table: str) -> DataFrame:
@@ -160,12 +160,13 @@ class LoadPlan:
         A lost executor only costs recomputing its blocks from lineage.
         Call :meth:`release` when the load is written.
         """
-        lines = self.lines.persist(StorageLevel.MEMORY_AND_DISK)
+        lines = self.lines.persist(StorageLevel.MEMORY_AND_DISK) if self.lines is not None else None
         statuses = run_statuses_from(self.statuses).persist(StorageLevel.MEMORY_AND_DISK)
         return LoadPlan(prices=self.prices, lines=lines, statuses=statuses)
 
     def release(self) -> None:
-        self.lines.unpersist()
+        if self.lines is not None:
+            self.lines.unpersist()
         self.statuses.unpersist()
 
     def audit(self) -> DataFrame:
@@ -186,12 +187,25 @@ def run_statuses_from(statuses: DataFrame) -> DataFrame:
     return statuses.select("run_id", "table_name", "rows_offered", "violations", "status")
 
 
-def plan_load(landing: Landing, chained: bool = True) -> LoadPlan:
-    """Batches and statuses for loading every landed run in arrival order."""
+def plan_load(landing: Landing, chained: bool = True,
+              tables: tuple[str, ...] = LOAD_ORDER) -> LoadPlan:
+    """Batches and statuses for loading every landed run in arrival order.
+
+    Only the batches that decide the statuses of ``tables`` are planned: with
+    ``chained`` every table up to the last requested one in load order,
+    otherwise just the requested tables. Loading prices alone never
+    aggregates statement cells.
+    """
+    if chained:
+        last = max(LOAD_ORDER.index(t) for t in tables)
+        needed = set(LOAD_ORDER[:last + 1])
+    else:
+        needed = set(tables)
     known = known_tickers(landing.firms)
-    prices = price_batch(landing, known)
-    lines = statement_batch(landing, known)
-    statuses = run_statuses(landing.runs, batch_summary(prices, lines), chained=chained)
+    prices = price_batch(landing, known) if STOCK_PRICES.name in needed else None
+    lines = statement_batch(landing, known) if needed - {STOCK_PRICES.name} else None
+    summary = batch_summary(*[b for b in (prices, lines) if b is not None])
+    statuses = run_statuses(landing.runs, summary, chained=chained)
     return LoadPlan(prices=prices, lines=lines, statuses=statuses)
 
 

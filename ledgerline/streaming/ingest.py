@@ -71,7 +71,7 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
     load_id = warehouse.last_load_id()
     for start in range(0, len(pending), max(1, runs_per_load)):
         group = pending[start:start + max(1, runs_per_load)]
-        plan = load.plan_load(_only_runs(landing, group), chained=chained)
+        plan = load.plan_load(_only_runs(landing, group), chained=chained, tables=tables)
         load_id += 1
         hook = None
         if on_table_written is not None:

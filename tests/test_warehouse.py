@@ -80,3 +80,20 @@ def test_incremental_ingest_equals_refresh(spark, data_dir, scratch):
     assert not diff_rows(log, expected)
     again = jobs.incremental_ingest(spark, landing, warehouse_root=scratch).collect()
     assert not diff_rows(again, log)
+
+
+def test_widen_measures_rewrites_once(spark, scratch):
+    from decimal import Decimal
+
+    from ledgerline.plans.warehouse import widen_measures
+    path = f"{scratch}/income"
+    rows = [("AAA", 1.005, None), ("BBB", 2.675, 1e17), ("CCC", -0.125, 12.0)]
+    spark.createDataFrame(rows, "ticker string, revenue double, ebitda double").write.parquet(path)
+    assert widen_measures(spark, path, ["revenue", "ebitda"]) is True
+    assert widen_measures(spark, path, ["revenue", "ebitda"]) is False
+    widened = spark.read.parquet(path)
+    assert {f.name: f.dataType.simpleString() for f in widened.schema.fields} == {
+        "ticker": "string", "revenue": "decimal(20,2)", "ebitda": "decimal(20,2)"}
+    assert sorted(widened.collect()) == [
+        ("AAA", Decimal("1.01"), None), ("BBB", Decimal("2.68"), Decimal("100000000000000000.00")),
+        ("CCC", Decimal("-0.13"), Decimal("12.00"))]
