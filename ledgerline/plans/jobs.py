@@ -17,7 +17,7 @@ from ledgerline.operators.first_write import global_positions
 from ledgerline.plans import load
 from ledgerline.plans.warehouse import Warehouse, refresh
 from ledgerline.session import new_work_dir
-from ledgerline.sources.landing import Landing, known_tickers, read_landing, run_order
+from ledgerline.sources.landing import Landing, known_tickers, only_runs, read_landing, run_order
 
 DEFAULT_HISTORY_START = "2019-01-01"
 DEFAULT_HISTORY_END = "2027-01-01"
@@ -175,22 +175,14 @@ def insert_if_absent(spark: SparkSession, landing_dir: str,
     wh.bootstrap()
     first = wh.last_load_id() + 1
     prices_only = ("stock_prices",)
-    wh.apply_load(load.plan_load(_runs_subset(landing, earlier), chained=False, tables=prices_only),
+    wh.apply_load(load.plan_load(only_runs(landing, earlier), chained=False, tables=prices_only),
                   first, tables=prices_only)
-    wh.apply_load(load.plan_load(_runs_subset(landing, later), chained=False, tables=prices_only),
+    wh.apply_load(load.plan_load(only_runs(landing, later), chained=False, tables=prices_only),
                   first + 1, tables=prices_only)
     return (wh.table("stock_prices").where(F.col("load_id") == first + 1)
             .select("ticker", "date", "run_id", "open", "high", "low", "close", "volume"))
 
 
-def _runs_subset(landing: Landing, run_ids: DataFrame) -> Landing:
-    """The landing tables restricted to some runs (a semi join on run_id)."""
-    def keep(df: DataFrame) -> DataFrame:
-        return df.join(run_ids, "run_id", "left_semi")
-    return Landing(firms=landing.firms, runs=keep(landing.runs),
-                   price_bars=keep(landing.price_bars), statement_cells=keep(landing.statement_cells))
-
-
 def assign_ids(spark: SparkSession, landing_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Ids of the price rows a full refresh stores (unique, never reused)."""
     wh = _warehouse(spark, warehouse_root, "warehouse")

@@ -32,7 +32,8 @@ from ledgerline.plans import load
 from ledgerline.schemas import (
     BUSINESS_MODEL_MAX, COMPANIES, HEADQUARTERS_MAX, LOAD_ORDER, NAME_MAX, TABLES, TICKER_MAX,
 )
-from ledgerline.sources.landing import Landing
+from ledgerline.session import shared_dir
+from ledgerline.sources.landing import Landing, only_runs
 
 LOG_SCHEMA = StructType([
     StructField("run_id", LongType()), StructField("table_name", StringType()),
@@ -264,20 +265,34 @@ class Warehouse:
 
 def refresh(spark: SparkSession, landing: Landing, warehouse: Warehouse,
             marts: bool = True) -> DataFrame:
-    """Full refresh: seed companies, declare tables, load every landed run.
-
-    All runs are loaded as one load in arrival order, with the per-run rules
-    (validation before writing, first write wins, a failed table stops the
-    run's later tables). Rerunning over the same runs inserts nothing and
-    reports the same statuses. Returns the per (run, table) log of this load.
+    """Full refresh: seed companies, declare tables, load every landed run not loaded yet.
+
+    The runs missing from the load log are loaded as one load in arrival
+    order, with the per-run rules (validation before writing, first write
+    wins, a failed table stops the run's later tables). Landed runs never
+    change, so runs loaded before keep their logged statuses and insert
+    nothing: a rerun over the same runs reports the same statuses with
+    ``rows_inserted`` 0 and costs only the check. Returns one row per
+    (run, table) of every landed run for this refresh.
     """
+    shared_dir(spark)
     warehouse.bootstrap()
     warehouse.seed_companies(landing.firms)
     load_id = warehouse.last_load_id() + 1
-    log = warehouse.apply_load(load.plan_load(landing, chained=True), load_id)
+    logged = warehouse.table("load_log").select("run_id")
+    # The pending run ids are checkpointed so the load never re-reads the log it appends to.
+    pending = landing.runs.select("run_id").join(logged, "run_id", "left_anti").checkpoint()
+    if pending.limit(1).count() > 0:
+        warehouse.apply_load(load.plan_load(only_runs(landing, pending), chained=True), load_id)
     if marts:
         warehouse.materialize_marts()
-    return log
+    landed = landing.runs.select("run_id")
+    log = warehouse.table("load_log")
+    before = (log.where(F.col("load_id") < load_id).join(landed, "run_id", "left_semi")
+              .select("run_id", "table_name", "rows_offered",
+                      F.lit(0).cast("long").alias("rows_inserted"), "status"))
+    return (log.where(F.col("load_id") == load_id).select(*AUDIT_COLUMNS)
+            .unionByName(before))
 
 
 def widen_measures(spark: SparkSession, table_path: str, columns: Iterable[str],

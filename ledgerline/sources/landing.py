@@ -57,3 +57,11 @@ def known_tickers(firms: DataFrame) -> DataFrame:
     """Distinct tickers of the company register."""
     return firms.select("ticker").where(F.col("ticker").isNotNull()).distinct()
 
+
+
+def only_runs(landing: Landing, run_ids: DataFrame) -> Landing:
+    """The landing tables restricted to some runs (a semi join on ``run_id``)."""
+    def keep(df: DataFrame) -> DataFrame:
+        return df.join(run_ids.select("run_id"), "run_id", "left_semi")
+    return Landing(firms=landing.firms, runs=keep(landing.runs),
+                   price_bars=keep(landing.price_bars), statement_cells=keep(landing.statement_cells))
