@@ -549,6 +549,22 @@ def _restatement_sql() -> str:
 
 RESTATEMENT_REPORT_SQL = _with(_restatement_sql(), LANDING_CTES)
 
+TRANSPOSE_STATEMENT_SQL = f"""WITH
+c AS (SELECT *, {_TRIM.format('line_item')} AS label FROM statement_cells),
+heads AS (
+  SELECT run_id, source_file, period_pos, ticker, feed, period_type, period_end FROM c
+  QUALIFY row_number() OVER (PARTITION BY run_id, source_file, period_pos ORDER BY item_pos) = 1),
+firsts AS (
+  SELECT run_id, source_file, period_pos, item_pos, label, cell FROM c
+  QUALIFY row_number() OVER (PARTITION BY run_id, source_file, period_pos, label ORDER BY item_pos) = 1),
+maps AS (
+  SELECT run_id, source_file, period_pos,
+         map_from_entries(list(struct_pack(k := label, v := cell) ORDER BY item_pos)) AS items
+  FROM firsts GROUP BY run_id, source_file, period_pos)
+SELECT h.run_id, h.source_file, h.period_pos, h.ticker, h.feed, h.period_type, h.period_end, m.items
+FROM heads h JOIN maps m USING (run_id, source_file, period_pos)
+"""
+
 # Query name -> reference SQL, for the jobs whose whole result it states.
 REFERENCE_SQL = {
     "normalize_prices": NORMALIZE_PRICES_SQL,
@@ -559,6 +575,7 @@ REFERENCE_SQL = {
     "coerce_numeric": COERCE_NUMERIC_SQL,
     "map_line_items": MAP_LINE_ITEMS_SQL,
     "conform_statements": CONFORM_STATEMENTS_SQL,
+    "transpose_statement": TRANSPOSE_STATEMENT_SQL,
     "union_feeds": UNION_FEEDS_SQL,
     "fill_missing_measures": FILL_MISSING_MEASURES_SQL,
     "scan_routed_csv": SCAN_ROUTED_CSV_SQL,
