@@ -28,6 +28,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from ledgerline.plans import load
 from ledgerline.plans.warehouse import Warehouse
+from ledgerline.session import shared_dir
 from ledgerline.schemas import LOAD_ORDER
 from ledgerline.sources.landing import Landing, read_landing
 
@@ -45,39 +46,48 @@ def _only_runs(landing: Landing, run_ids: list[int]) -> Landing:
                    statement_cells=landing.statement_cells.where(keep))
 
 
-def _applied_among(warehouse: Warehouse, run_ids: list[int]) -> set[int]:
-    log = warehouse.table("load_log").where(F.col("run_id").isin(run_ids))
-    return {row.run_id for row in log.select("run_id").distinct().collect()}
-
-
 def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
                tables: Iterable[str] = LOAD_ORDER, chained: bool = True,
                runs_per_load: int = 1,
                on_table_written: Callable[[int, str], None] | None = None) -> int:
     """Apply the runs listed in ``arrived`` in arrival order; returns how many were applied.
 
-    Only the run ids of one micro-batch are brought to the driver (a
-    micro-batch is bounded by ``maxFilesPerTrigger``); the rows of each run
-    stay distributed. ``runs_per_load`` > 1 applies several runs as one
-    set-based load, which gives the same tables with fewer jobs but saves
-    progress per group instead of per run.
+    Runs already in the load log are dropped with an anti join on the
+    executors. The pending run ids are checkpointed (the log is appended to
+    while they are read) and reach the driver one partition at a time in
+    arrival order, so no micro-batch passes whole through the driver; the
+    rows of each run stay distributed. ``runs_per_load`` > 1 applies several
+    runs as one set-based load, which gives the same tables with fewer jobs
+    but saves progress per group instead of per run.
     """
     tables = tuple(tables)
-    order = (arrived.select("run_id", "landed_at").distinct()
-             .orderBy("landed_at", "run_id").collect())
-    done = _applied_among(warehouse, [row.run_id for row in order])
-    pending = [row.run_id for row in order if row.run_id not in done]
-    applied = 0
+    size = max(1, runs_per_load)
+    logged = warehouse.table("load_log").select("run_id")
+    pending = (arrived.select("run_id", "landed_at").distinct()
+               .join(logged, "run_id", "left_anti")
+               .orderBy("landed_at", "run_id")
+               .checkpoint())
     load_id = warehouse.last_load_id()
-    for start in range(0, len(pending), max(1, runs_per_load)):
-        group = pending[start:start + max(1, runs_per_load)]
-        plan = load.plan_load(_only_runs(landing, group), chained=chained, tables=tables)
+    applied = 0
+
+    def apply(group: list[int]) -> None:
+        nonlocal load_id, applied
         load_id += 1
+        plan = load.plan_load(_only_runs(landing, group), chained=chained, tables=tables)
         hook = None
         if on_table_written is not None:
             hook = (lambda table, g=group: on_table_written(g[-1], table))
         warehouse.apply_load(plan, load_id, tables=tables, on_table_written=hook)
         applied += len(group)
+
+    group: list[int] = []
+    for row in pending.toLocalIterator():
+        group.append(row.run_id)
+        if len(group) == size:
+            apply(group)
+            group = []
+    if group:
+        apply(group)
     return applied
 
 
@@ -91,6 +101,7 @@ def run_ingest(spark: SparkSession, landing_dir: str, warehouse: Warehouse, chec
     ``checkpoint`` holds the stream's progress. Call again when new runs
     land: consumed files are not read twice and applied runs are skipped.
     """
+    shared_dir(spark)
     warehouse.bootstrap()
     landing = read_landing(spark, landing_dir)
     if tuple(tables) == LOAD_ORDER or "companies" in tables:
