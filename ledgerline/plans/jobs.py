@@ -40,61 +40,75 @@ def _warehouse(spark: SparkSession, warehouse_root: str | None, label: str) -> W
 # -- normalising landed rows -------------------------------------------------
 
 def normalize_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed daily price rows: trading date, cent prices, integer volume; every landed bar kept."""
     return prices.normalize_prices(_landing(spark, landing_dir).price_bars)
 
 
 def to_local_date(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The exchange-local trading date of every landed bar."""
     return prices.to_local_date(_landing(spark, landing_dir).price_bars)
 
 
 def nan_to_null(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed prices with NaN and infinities turned into NULL."""
     return prices.nan_to_null(_landing(spark, landing_dir).price_bars)
 
 
 def cast_fixed_scale(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed prices at two decimal places and volume as an integer."""
     return prices.cast_fixed_scale(_landing(spark, landing_dir).price_bars)
 
 
 def conform_statements(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed statement lines with the twelve mapped measures, ready for validation."""
     return statements.conform_statements(_landing(spark, landing_dir).statement_cells)
 
 
 def transpose_statement(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One row per landed statement line with all of its line items in a map."""
     return statements.transpose_statement(_landing(spark, landing_dir).statement_cells)
 
 
 def trim_labels(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed line-item labels without surrounding white space."""
     return statements.trim_labels(_landing(spark, landing_dir).statement_cells)
 
 
 def map_line_items(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed cells whose label is one of the twelve used labels of their feed, renamed."""
     return statements.map_line_items(_landing(spark, landing_dir).statement_cells)
 
 
 def coerce_numeric(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every landed cell parsed as an exact two-place amount (NULL when not a number)."""
     return statements.coerce_numeric(_landing(spark, landing_dir).statement_cells)
 
 
 def fill_missing_measures(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per landed statement file: which measures of its feed it carries."""
     return statements.fill_missing_measures(_landing(spark, landing_dir).statement_cells)
 
 
 def union_feeds(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Income lines of all tickers and both frequencies in one table, aligned by name."""
     cells = _landing(spark, landing_dir).statement_cells
     return statements.union_feeds(statements.conform_statements(cells), "income")
 
 
 def tag_provenance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Ticker, dataset and frequency named by each landed file, beside its ticker column."""
     landing = _landing(spark, landing_dir)
     return files.tag_provenance(landing.price_bars, landing.statement_cells)
 
 
 def scan_routed_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed files routed to their dataset by file-name suffix."""
     landing = _landing(spark, landing_dir)
     return files.route_files(files.landed_files(landing.price_bars, landing.statement_cells))
 
 
 def load_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Data lines offered by every landed file, whatever was inserted."""
     landing = _landing(spark, landing_dir)
     return files.load_audit(landing.price_bars, landing.statement_cells)
 
@@ -109,6 +123,7 @@ def src_price_history(spark: SparkSession, landing_dir: str, tickers: DataFrame
 
 
 def src_statements(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed statement cells of registered companies in one long form."""
     landing = _landing(spark, landing_dir)
     return statements.statement_cells_long(landing.statement_cells, known_tickers(landing.firms))
 
@@ -116,12 +131,14 @@ def src_statements(spark: SparkSession, landing_dir: str) -> DataFrame:
 # -- integrity -----------------------------------------------------------------
 
 def check_column_rules(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed rows breaking required-value, length or range rules, one row per rule."""
     landing = _landing(spark, landing_dir)
     return integrity.check_column_rules(landing.price_bars,
                                         statements.conform_lines(landing.statement_cells))
 
 
 def check_foreign_key(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed rows whose ticker is not a registered company."""
     landing = _landing(spark, landing_dir)
     return integrity.check_foreign_key(landing.price_bars,
                                        statements.conform_lines(landing.statement_cells),
@@ -129,6 +146,7 @@ def check_foreign_key(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def validate_run(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per run and target table: breaking rows and whether the batch may be written."""
     landing = _landing(spark, landing_dir)
     known = known_tickers(landing.firms)
     summary = load.batch_summary(load.price_batch(landing, known), load.statement_batch(landing, known))
@@ -136,6 +154,7 @@ def validate_run(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def missing_feeds(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per run: requested ticker and feed combinations for which nothing landed."""
     landing = _landing(spark, landing_dir)
     return integrity.missing_feeds(landing.runs,
                                    files.landed_files(landing.price_bars, landing.statement_cells))
@@ -202,11 +221,13 @@ def _load_one(spark: SparkSession, landing_dir: str, table: str, columns,
 
 def load_stock_prices(spark: SparkSession, landing_dir: str,
                       warehouse_root: str | None = None) -> DataFrame:
+    """Load every run's price bars alone into a warehouse; return the stored table."""
     return _load_one(spark, landing_dir, "stock_prices", PRICE_OUT, warehouse_root)
 
 
 def load_income_statements(spark: SparkSession, landing_dir: str,
                            warehouse_root: str | None = None) -> DataFrame:
+    """Load every run's income lines alone into a warehouse; return the stored table."""
     return _load_one(spark, landing_dir, "income_statements",
                      ("ticker", "period_date", "period_type", "revenue", "gross_profit",
                       "operating_income", "net_income", "ebitda"), warehouse_root)
@@ -214,6 +235,7 @@ def load_income_statements(spark: SparkSession, landing_dir: str,
 
 def load_balance_sheets(spark: SparkSession, landing_dir: str,
                         warehouse_root: str | None = None) -> DataFrame:
+    """Load every run's balance lines alone into a warehouse; return the stored table."""
     return _load_one(spark, landing_dir, "balance_sheets",
                      ("ticker", "period_date", "period_type", "total_assets", "total_debt",
                       "cash", "total_equity"), warehouse_root)
@@ -221,6 +243,7 @@ def load_balance_sheets(spark: SparkSession, landing_dir: str,
 
 def load_cash_flows(spark: SparkSession, landing_dir: str,
                     warehouse_root: str | None = None) -> DataFrame:
+    """Load every run's cash-flow lines alone into a warehouse; return the stored table."""
     return _load_one(spark, landing_dir, "cash_flows",
                      ("ticker", "period_date", "period_type", "operating_cash_flow",
                       "capital_expenditure", "free_cash_flow"), warehouse_root)
@@ -258,6 +281,7 @@ def _prices(spark, landing_dir, warehouse_root=None):
 
 def filter_annual(spark: SparkSession, landing_dir: str,
                   warehouse_root: str | None = None) -> DataFrame:
+    """Annual income rows as a full refresh stores them."""
     return reports.filter_annual(_income(spark, landing_dir, warehouse_root)).select(
         "ticker", "period_date", "period_type", "revenue", "gross_profit", "operating_income",
         "net_income", "ebitda")
@@ -266,27 +290,35 @@ def filter_annual(spark: SparkSession, landing_dir: str,
 def filter_ticker(spark: SparkSession, landing_dir: str,
                   tickers=DEFAULT_CHART_TICKERS,
                   warehouse_root: str | None = None) -> DataFrame:
+    """Stored daily closes of the chosen companies."""
     return reports.filter_ticker(reports.close_history(_prices(spark, landing_dir, warehouse_root)), tickers)
 
 
 def drop_null_measure(spark: SparkSession, landing_dir: str,
                       measure: str = "yoy_growth_pct",
                       warehouse_root: str | None = None) -> DataFrame:
-    return reports.drop_null_measure(reports.income_overview(_income(spark, landing_dir, warehouse_root)), measure)
+    """Income overview rows that have a growth figure (computed before dropping)."""
+    overview = reports.income_overview(_income(spark, landing_dir, warehouse_root))
+    return reports.drop_null_measure(overview, measure)
 
 
 def lag_prev_period(spark: SparkSession, landing_dir: str,
                     warehouse_root: str | None = None) -> DataFrame:
-    return reports.lag_prev_period(reports.filter_annual(_income(spark, landing_dir, warehouse_root)), "net_income")
+    """Annual net income with the previous annual net income per company."""
+    annual = reports.filter_annual(_income(spark, landing_dir, warehouse_root))
+    return reports.lag_prev_period(annual, "net_income")
 
 
 def growth_pct(spark: SparkSession, landing_dir: str,
                warehouse_root: str | None = None) -> DataFrame:
-    return reports.growth_pct(reports.filter_annual(_income(spark, landing_dir, warehouse_root)), "operating_income")
+    """Annual operating income growth against the previous annual row, at 2 and 1 places."""
+    annual = reports.filter_annual(_income(spark, landing_dir, warehouse_root))
+    return reports.growth_pct(annual, "operating_income")
 
 
 def latest_per_ticker(spark: SparkSession, landing_dir: str,
                       warehouse_root: str | None = None) -> DataFrame:
+    """Each company's newest annual balance row that has equity."""
     annual = reports.filter_annual(_balance(spark, landing_dir, warehouse_root))
     return reports.latest_per_ticker(annual, "total_equity",
                                      columns=("ticker", "period_date", "total_debt", "total_equity"))
@@ -294,31 +326,37 @@ def latest_per_ticker(spark: SparkSession, landing_dir: str,
 
 def sort_series(spark: SparkSession, landing_dir: str,
                 warehouse_root: str | None = None) -> DataFrame:
+    """Stored daily closes ordered by company, then date, NULLs last."""
     return reports.sort_series(reports.close_history(_prices(spark, landing_dir, warehouse_root)), "date")
 
 
 def safe_ratio(spark: SparkSession, landing_dir: str,
                warehouse_root: str | None = None) -> DataFrame:
+    """Cash over total assets for every stored balance row, NULL for a zero divisor."""
     return reports.cash_to_assets(_balance(spark, landing_dir, warehouse_root))
 
 
 def round_half_up(spark: SparkSession, landing_dir: str,
                   warehouse_root: str | None = None) -> DataFrame:
+    """Annual gross margin rounded once to 0, 1 and 2 places."""
     return reports.gross_margin_roundings(_income(spark, landing_dir, warehouse_root))
 
 
 def trunc_year(spark: SparkSession, landing_dir: str,
                warehouse_root: str | None = None) -> DataFrame:
+    """Stored price days with the first day of their year."""
     return reports.with_year(_prices(spark, landing_dir, warehouse_root))
 
 
 def format_kpi(spark: SparkSession, landing_dir: str,
                warehouse_root: str | None = None) -> DataFrame:
+    """Display labels (revenue in billions, net margin) for every income overview row."""
     return reports.format_kpi(reports.income_overview(_income(spark, landing_dir, warehouse_root)))
 
 
 def revenue_trends(spark: SparkSession, landing_dir: str,
                    warehouse_root: str | None = None) -> DataFrame:
+    """Annual revenue with the previous annual revenue and growth in percent."""
     return reports.revenue_trends(_income(spark, landing_dir, warehouse_root))
 
 
@@ -347,41 +385,49 @@ def restatement_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def profitability(spark: SparkSession, landing_dir: str,
                   warehouse_root: str | None = None) -> DataFrame:
+    """Annual net income and net margin in percent of revenue."""
     return reports.profitability(_income(spark, landing_dir, warehouse_root))
 
 
 def debt_levels(spark: SparkSession, landing_dir: str,
                 warehouse_root: str | None = None) -> DataFrame:
+    """Annual debt, equity and debt-to-equity per company."""
     return reports.debt_levels(_balance(spark, landing_dir, warehouse_root))
 
 
 def free_cash_flow(spark: SparkSession, landing_dir: str,
                    warehouse_root: str | None = None) -> DataFrame:
+    """Annual operating cash flow, capital expenditure and free cash flow, as stored."""
     return reports.free_cash_flow(_cash(spark, landing_dir, warehouse_root))
 
 
 def stock_performance(spark: SparkSession, landing_dir: str,
                       warehouse_root: str | None = None) -> DataFrame:
+    """Mean, lowest and highest close per company and calendar year."""
     return reports.stock_performance(_prices(spark, landing_dir, warehouse_root))
 
 
 def income_overview(spark: SparkSession, landing_dir: str,
                     warehouse_root: str | None = None) -> DataFrame:
+    """Annual revenue, gross profit, net income, margins and one-place growth."""
     return reports.income_overview(_income(spark, landing_dir, warehouse_root))
 
 
 def close_history(spark: SparkSession, landing_dir: str,
                   warehouse_root: str | None = None) -> DataFrame:
+    """Every stored daily close per company."""
     return reports.close_history(_prices(spark, landing_dir, warehouse_root))
 
 
 def kpi_cards(spark: SparkSession, landing_dir: str,
               warehouse_root: str | None = None) -> DataFrame:
+    """Each company's latest annual revenue and that row's net margin, with labels."""
     return reports.kpi_cards(reports.income_overview(_income(spark, landing_dir, warehouse_root)))
 
 
 def chart_series(spark: SparkSession, landing_dir: str,
                  warehouse_root: str | None = None) -> DataFrame:
+    """The eight dashboard series as long rows (series, ticker, x, y)."""
     if warehouse_root:
         wh = Warehouse(spark, warehouse_root)
         stored = {t: wh.committed(t) for t in load.LOAD_ORDER}
