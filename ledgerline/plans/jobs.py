@@ -383,6 +383,21 @@ def restatement_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     return out
 
 
+def price_restatements(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Later landed bars whose prices differ from the stored day (re-adjusted prices).
+
+    Over the runs whose price batch loads: one row per later bar of a stored
+    (ticker, date) and per price column whose value differs (NULL-safe),
+    with the stored and the later value and both runs.
+    """
+    plan = load.plan_load(_landing(spark, landing_dir), tables=("stock_prices",))
+    loaded = load.loaded_rows(plan.prices, plan.statuses, "stock_prices")
+    stored = load.first_prices(loaded)
+    return reports.restatements(loaded.withColumnRenamed("row_pos", "period_pos"),
+                                stored.withColumnRenamed("row_pos", "period_pos"),
+                                ("open", "high", "low", "close", "volume"), key=("ticker", "date"))
+
+
 def profitability(spark: SparkSession, landing_dir: str,
                   warehouse_root: str | None = None) -> DataFrame:
     """Annual net income and net margin in percent of revenue."""

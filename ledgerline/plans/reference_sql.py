@@ -549,6 +549,26 @@ def _restatement_sql() -> str:
 
 RESTATEMENT_REPORT_SQL = _with(_restatement_sql(), LANDING_CTES)
 
+
+def _price_restatement_sql() -> str:
+    loaded = ("SELECT * FROM price_batch WHERE run_id IN (SELECT run_id FROM statuses "
+              "WHERE table_name = 'stock_prices' AND status = 'loaded')")
+    first = (f"SELECT * FROM ({loaded}) QUALIFY row_number() OVER (PARTITION BY ticker, date "
+             "ORDER BY landed_at, run_id, source_file, row_pos) = 1")
+    parts = []
+    for col in ("open", "high", "low", "close", "volume"):
+        value = f"CAST({{0}}.{col} AS DOUBLE)" if col != "volume" else f"{{0}}.{col}"
+        parts.append(
+            f"SELECT l.ticker, l.date, '{col}' AS measure, f.run_id AS stored_run_id, "
+            f"{value.format('f')} AS stored_value, l.run_id, {value.format('l')} AS restated_value "
+            f"FROM ({loaded}) l JOIN ({first}) f USING (ticker, date) "
+            "WHERE (l.run_id, l.source_file, l.row_pos) != (f.run_id, f.source_file, f.row_pos) "
+            f"AND l.{col} IS DISTINCT FROM f.{col}")
+    return "\nUNION ALL\n".join(parts)
+
+
+PRICE_RESTATEMENTS_SQL = _with(_price_restatement_sql(), LANDING_CTES)
+
 TRANSPOSE_STATEMENT_SQL = f"""WITH
 c AS (SELECT *, {_TRIM.format('line_item')} AS label FROM statement_cells),
 heads AS (
@@ -618,4 +638,5 @@ REFERENCE_SQL = {
     "widen_measures": WIDEN_MEASURES_SQL,
     "quarterly_revenue_trends": QUARTERLY_REVENUE_TRENDS_SQL,
     "restatement_report": RESTATEMENT_REPORT_SQL,
+    "price_restatements": PRICE_RESTATEMENTS_SQL,
 }
