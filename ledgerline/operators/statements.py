@@ -91,17 +91,21 @@ def conform_lines(cells: DataFrame) -> DataFrame:
     are NULL. ``amount_overflow`` is true when a cell with a used label of
     the line's feed is a finite number too large for ``decimal(20,2)``.
     """
+    # Each cell is trimmed and parsed once here; the aggregate below only
+    # compares labels and picks values.
     labelled = cells.select(
         *CELL_ID, "ticker", "feed", "period_type", "period_end",
-        strip_space(F.col("line_item")).alias("label"), "cell")
+        strip_space(F.col("line_item")).alias("label"),
+        parse_amount(F.col("cell")).alias("value"),
+        amount_out_of_range(F.col("cell")).alias("too_large"))
     aggs = [_line_head()]
     for feed, mapping in LINE_ITEM_MAP.items():
         for vendor_label, column in mapping.items():
-            aggs.append(F.min_by(parse_amount(F.col("cell")),
+            aggs.append(F.min_by(F.col("value"),
                                  F.when(F.col("label") == vendor_label, F.col("item_pos")))
                         .alias(column))
         used = F.col("label").isin(list(mapping))
-        aggs.append(F.max(used & amount_out_of_range(F.col("cell"))).alias(f"overflow_{feed}"))
+        aggs.append(F.max(used & F.col("too_large")).alias(f"overflow_{feed}"))
     lines = labelled.groupBy(*LINE_ID).agg(*aggs)
     feed = F.col("head.feed")
     measure_cols = []

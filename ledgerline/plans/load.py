@@ -86,7 +86,7 @@ def run_statuses(runs: DataFrame, summary: DataFrame, chained: bool = True) -> D
     """Status of every (run, table): loaded, failed or not_tried.
 
     With ``chained`` a failed table stops the run's later tables, as in a
-    full refresh; without it each table is judged on its own batch, as when
+    full refresh; without it each table is decided by its own batch, as when
     one table is loaded alone. A run without rows for a table loads nothing
     and counts as loaded.
     """
