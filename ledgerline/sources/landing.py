@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LANDING_TABLES = ("firms", "landing_runs", "price_bars", "statement_cells")
+# The run register may arrive as several files (one per delivery).
+REGISTER_GLOB = "landing_runs*.parquet"
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ def read_landing(spark: SparkSession, root: str) -> Landing:
     """Lazily open the four landing tables below ``root``."""
     return Landing(
         firms=read_table(spark, root, "firms"),
-        runs=read_table(spark, root, "landing_runs"),
+        runs=spark.read.parquet(f"{root.rstrip('/')}/{REGISTER_GLOB}"),
         price_bars=read_table(spark, root, "price_bars"),
         statement_cells=read_table(spark, root, "statement_cells"),
     )

@@ -30,7 +30,7 @@ from ledgerline.plans import load
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.session import shared_dir
 from ledgerline.schemas import LOAD_ORDER
-from ledgerline.sources.landing import Landing, read_landing
+from ledgerline.sources.landing import REGISTER_GLOB, Landing, read_landing
 
 RUN_SCHEMA = StructType([
     StructField("run_id", LongType()), StructField("landed_at", TimestampType()),
@@ -39,9 +39,10 @@ RUN_SCHEMA = StructType([
 ])
 
 
-def _only_runs(landing: Landing, run_ids: list[int]) -> Landing:
+def _only_runs(landing: Landing, runs: DataFrame, run_ids: list[int]) -> Landing:
+    """The landing rows of some runs; the run rows come from the stream itself."""
     keep = F.col("run_id").isin(run_ids)
-    return Landing(firms=landing.firms, runs=landing.runs.where(keep),
+    return Landing(firms=landing.firms, runs=runs.where(keep),
                    price_bars=landing.price_bars.where(keep),
                    statement_cells=landing.statement_cells.where(keep))
 
@@ -73,7 +74,7 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
     def apply(group: list[int]) -> None:
         nonlocal load_id, applied
         load_id += 1
-        plan = load.plan_load(_only_runs(landing, group), chained=chained, tables=tables)
+        plan = load.plan_load(_only_runs(landing, pending, group), chained=chained, tables=tables)
         hook = None
         if on_table_written is not None:
             hook = (lambda table, g=group: on_table_written(g[-1], table))
@@ -92,7 +93,7 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
 
 
 def run_ingest(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str,
-               register_glob: str = "landing_runs*.parquet", tables: Iterable[str] = LOAD_ORDER,
+               register_glob: str = REGISTER_GLOB, tables: Iterable[str] = LOAD_ORDER,
                chained: bool = True, runs_per_trigger: int = 1000, runs_per_load: int = 1,
                on_table_written: Callable[[int, str], None] | None = None) -> None:
     """Consume every landed run not yet applied, then stop (``availableNow``).
@@ -103,15 +104,17 @@ def run_ingest(spark: SparkSession, landing_dir: str, warehouse: Warehouse, chec
     """
     shared_dir(spark)
     warehouse.bootstrap()
-    landing = read_landing(spark, landing_dir)
-    if tuple(tables) == LOAD_ORDER or "companies" in tables:
-        warehouse.seed_companies(landing.firms)
+    if tuple(tables) == LOAD_ORDER:
+        warehouse.seed_companies(read_landing(spark, landing_dir).firms)
+    # A glob in the path matches register files and register folders alike,
+    # and is listed again on every trigger, so later deliveries are found.
     register = (spark.readStream.schema(RUN_SCHEMA)
-                .option("pathGlobFilter", register_glob)
                 .option("maxFilesPerTrigger", runs_per_trigger)
-                .parquet(landing_dir))
+                .parquet(f"{landing_dir.rstrip('/')}/{register_glob}"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        # Opened per micro-batch so files that landed since the stream started are listed.
+        landing = read_landing(spark, landing_dir)
         apply_runs(warehouse, landing, batch, tables=tables, chained=chained,
                    runs_per_load=runs_per_load, on_table_written=on_table_written)
 

@@ -97,3 +97,30 @@ def test_widen_measures_rewrites_once(spark, scratch):
     assert sorted(widened.collect()) == [
         ("AAA", Decimal("1.01"), None), ("BBB", Decimal("2.68"), Decimal("100000000000000000.00")),
         ("CCC", Decimal("-0.13"), Decimal("12.00"))]
+
+
+def test_ingest_picks_up_runs_that_land_later(spark, data_dir, scratch):
+    import os
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from ledgerline.streaming.ingest import run_ingest
+    source = f"{data_dir}/sf0.01"
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for name in ("firms", "price_bars", "statement_cells"):
+        shutil.copy(f"{source}/{name}.parquet", f"{landing}/{name}.parquet")
+    runs = spark.read.parquet(f"{source}/landing_runs.parquet")
+    first_two = runs.orderBy("landed_at", "run_id").limit(2)
+    first_two.coalesce(1).write.parquet(f"{landing}/landing_runs.parquet")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    checkpoint = f"{scratch}/wh/_stream_checkpoint"
+    run_ingest(spark, landing, wh, checkpoint)
+    assert wh.load_log().select("run_id").distinct().count() == 2
+    runs.join(first_two, "run_id", "left_anti").coalesce(1).write.parquet(
+        f"{landing}/landing_runs_late.parquet")
+    run_ingest(spark, landing, wh, checkpoint)
+    _, expected = duckdb_rows(source, REFRESH_AUDIT_SQL)
+    assert not diff_rows(wh.load_log().collect(), expected)
+    assert wh.load_log().where(F.col("rows_inserted") > 0).count() > 0
