@@ -118,8 +118,9 @@ def run_ingest(spark: SparkSession, landing_dir: str, warehouse: Warehouse, chec
         apply_runs(warehouse, landing, batch, tables=tables, chained=chained,
                    runs_per_load=runs_per_load, on_table_written=on_table_written)
 
-    query = (register.writeStream.foreachBatch(apply_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    writer = register.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
