@@ -95,12 +95,17 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
 def run_ingest(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str,
                register_glob: str = REGISTER_GLOB, tables: Iterable[str] = LOAD_ORDER,
                chained: bool = True, runs_per_trigger: int = 1000, runs_per_load: int = 1,
-               on_table_written: Callable[[int, str], None] | None = None) -> None:
-    """Consume every landed run not yet applied, then stop (``availableNow``).
-
-    ``register_glob`` selects the run register files below ``landing_dir``;
-    ``checkpoint`` holds the stream's progress. Call again when new runs
-    land: consumed files are not read twice and applied runs are skipped.
+               every: str | None = None,
+               on_table_written: Callable[[int, str], None] | None = None):
+    """Consume landed runs not yet applied.
+
+    By default the stream takes everything available and stops
+    (``availableNow``); call it again when new runs land. With ``every``
+    (for example ``"10 minutes"``) it keeps running, polling for new register
+    files at that interval, and the started query is returned.
+    ``register_glob`` selects the run register files or folders below
+    ``landing_dir``; ``checkpoint`` holds the stream's progress. Consumed
+    files are not read twice and applied runs are skipped.
     """
     shared_dir(spark)
     warehouse.bootstrap()

@@ -124,3 +124,16 @@ def test_ingest_picks_up_runs_that_land_later(spark, data_dir, scratch):
     _, expected = duckdb_rows(source, REFRESH_AUDIT_SQL)
     assert not diff_rows(wh.load_log().collect(), expected)
     assert wh.load_log().where(F.col("rows_inserted") > 0).count() > 0
+
+
+def test_long_running_ingest(spark, data_dir, scratch):
+    from ledgerline.streaming.ingest import run_ingest
+    landing = f"{data_dir}/sf0.001"
+    wh = Warehouse(spark, f"{scratch}/wh")
+    query = run_ingest(spark, landing, wh, f"{scratch}/wh/_stream_checkpoint", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _, expected = duckdb_rows(landing, REFRESH_AUDIT_SQL)
+    assert not diff_rows(wh.load_log().collect(), expected)
