@@ -31,7 +31,7 @@ from ledgerline.operators.integrity import (
 )
 from ledgerline.operators.prices import PRICE_COLUMNS
 from ledgerline.operators.statements import conform_lines
-from ledgerline.schemas import LOAD_ORDER, STOCK_PRICES, TABLE_FEED, measures_of
+from ledgerline.schemas import ALL_MEASURES, LOAD_ORDER, STOCK_PRICES, TABLE_FEED, measures_of
 from ledgerline.sources.landing import Landing, known_tickers, run_order
 
 STATEMENT_KEY = ("ticker", "period_date", "period_type")
@@ -123,10 +123,12 @@ def first_prices(rows: DataFrame) -> DataFrame:
                          STOCK_PRICES.measures)
 
 
+LINE_ORDER = ("landed_at", "run_id", "source_file", "period_pos")
+
+
 def first_lines(rows: DataFrame, feed: str) -> DataFrame:
     """Stored statement rows of a feed: first arrival per (ticker, period_date, period_type)."""
-    return first_per_key(rows, STATEMENT_KEY, ("landed_at", "run_id", "source_file", "period_pos"),
-                         measures_of(feed))
+    return first_per_key(rows, STATEMENT_KEY, LINE_ORDER, measures_of(feed))
 
 
 @dataclass(frozen=True)
@@ -144,9 +146,17 @@ class LoadPlan:
     statuses: DataFrame
 
     def stored_table(self, table: str) -> DataFrame:
+        """First-write-wins rows of one table from this plan's batches.
+
+        Statement tables carry all twelve measures through the aggregation
+        and keep their own at the end, so the three tables read one identical
+        line aggregation and Spark can reuse its shuffle across them.
+        """
         if table == STOCK_PRICES.name:
             return first_prices(loaded_rows(self.prices, self.statuses, table))
-        return first_lines(loaded_rows(self.lines, self.statuses, table), TABLE_FEED[table])
+        rows = loaded_rows(self.lines, self.statuses, table)
+        shared = first_per_key(rows, STATEMENT_KEY, LINE_ORDER, ALL_MEASURES)
+        return shared.select(*STATEMENT_KEY, *LINE_ORDER, *measures_of(TABLE_FEED[table]))
 
     @property
     def stored(self) -> dict[str, DataFrame]:
