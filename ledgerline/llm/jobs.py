@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, licenses, mixing, pii, quality, urls
+from ledgerline.llm import bpe, embeddings, licenses, minhash, mixing, pii, quality, urls
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -56,3 +56,13 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
     return bpe.encode_documents(_table(spark, folder, "documents"), tokenizer_file())
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose word sequences are nearly the same."""
+    return minhash.duplicate_report(_table(spark, folder, "documents"))
+
+
+def find_similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of nearly parallel vectors with the same label."""
+    return embeddings.similarity_report(_table(spark, folder, "embeddings"))

@@ -58,7 +58,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
                                    F.length(F.array_join("w", "")).cast("bigint").alias("word_chars"), grams.alias("g"))
     lines = F.filter(F.split(body, "\n"), lambda line: F.length(F.btrim(line, F.lit(SPACES))) > 0)
     with_lines = with_grams.select("*", lines.alias("lines"))
-    return with_lines.select("row", F.struct(
+    measures = F.struct(
         "n_words",
         F.col("word_chars"),
         F.regexp_count(body, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
@@ -67,7 +67,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         .otherwise(_repeated_words(F.col("g"))).alias("n_repeat_words"),
         F.regexp_count(body, F.lit("[A-Z]")).cast("bigint").alias("n_capitals"),
         F.size("lines").cast("bigint").alias("n_lines"),
-    ).alias("measures"))
+    )
+    # Exploding the one struct keeps filters on it from computing the measures again.
+    return with_lines.select("row", F.explode(F.array(measures)).alias("measures"))
 
 
 def fails_base(m: Column) -> Column:
