@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import encode_documents
 from ledgerline.llm.columns import settled
-from ledgerline.llm.jobs import tokenizer_file
+from ledgerline.llm.jobs import vocabulary_file
 from ledgerline.llm.minhash import keep_one_of_each
 from ledgerline.llm.mixing import mix
 from ledgerline.llm.pii import redact
@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with digests of ids and decoded text."""
-    return encode_documents(docs, tokenizer_file(), keep_ids=True)
+    return encode_documents(docs, vocabulary_file(), keep_ids=True)
 
 
 STAGES = [

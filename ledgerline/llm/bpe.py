@@ -10,8 +10,8 @@ encoded anew, and grows until it ends in the same tokens as both sides.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,23 +19,45 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-PIECE = 1 << 16
+PIECE = 1 << 13
 SEARCH = 256  # characters around the middle in which to look for a safe cut
 WINDOW = 8  # tokens on each side of a join to begin with
 AGREE = 3  # tokens that must come out the same at both ends of a window
 # A space between other characters that is no part of a longer run of spaces.
 SAFE = re.compile(r"(?<=[^\s]) (?=[^\s])")
+# How the vocabulary's texts are split before encoding, and its one special token.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = "<|endoftext|>"
 
 
-@lru_cache(maxsize=2)
-def load(path: str):
-    """The tokenizer of a file, without truncation and padding."""
-    from tokenizers import Tokenizer
+class Vocabulary:
+    """Encodes with the byte-level ranks of a file; the special token takes the next free id."""
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._coder = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+        self.lengths = np.zeros(len(ranks) + 1, np.int64)
+        for token, rank in ranks.items():
+            self.lengths[rank] = len(token)
+        self.lengths[-1] = len(SPECIAL)
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self._coder.encode(text, allowed_special="all"), np.uint32)
+
+    def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x, np.uint32) for x in self._coder.encode_batch(texts, num_threads=2, allowed_special="all")]
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    def decode(self, ids: np.ndarray) -> bytes:
+        return self._coder.decode_bytes(ids.tolist())
+
+
+@lru_cache(maxsize=2)
+def load(path: str) -> Vocabulary:
+    """Read once in each process."""
+    return Vocabulary(path)
 
 
 def _middle(text: str, start: int, end: int) -> tuple[int, bool]:
@@ -52,61 +74,40 @@ def _cuts(text: str, start: int, end: int, piece: int) -> list[tuple[int, bool]]
     return [*_cuts(text, start, at, piece), (at, safe), *_cuts(text, at, end, piece)]
 
 
-class _Part:
-    """Tokens of a stretch of text and where in the whole text each starts and ends."""
-
-    def __init__(self, ids, spans):
-        self.ids, self.spans = ids, spans
-
-    @classmethod
-    def of(cls, encoding, offset: int) -> _Part:
-        return cls(np.array(encoding.ids, np.uint32), np.array(encoding.offsets, np.int64).reshape(-1, 2) + offset)
-
-    def __add__(self, other: _Part) -> _Part:
-        return _Part(np.concatenate([self.ids, other.ids]), np.concatenate([self.spans, other.spans]))
-
-    def cut(self, start: int, end: int) -> _Part:
-        return _Part(self.ids[start:end], self.spans[start:end])
-
-    def same(self, other: _Part) -> bool:
-        return np.array_equal(self.ids, other.ids) and np.array_equal(self.spans, other.spans)
-
-
-def _joined(tokenizer, text: str, start: int, end: int, left: _Part, right: _Part) -> _Part:
-    """Both parts as one encoding of text[start:end]."""
+def _joined(vocabulary: Vocabulary, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The codes of two neighbouring stretches of text as the codes of both together."""
     size = WINDOW
     while True:
-        a, b = max(0, len(left.ids) - size), min(len(right.ids), size)
-        whole = a == 0 and b == len(right.ids)
-        first = start if a == 0 else int(left.spans[a][0])
-        last = end if b == len(right.ids) else int(right.spans[b - 1][1])
-        window = _Part.of(tokenizer.encode(text[first:last], add_special_tokens=False), first)
-        n = len(window.ids)
-        begins = a == 0 or n > AGREE and window.cut(0, AGREE).same(left.cut(a, a + AGREE))
-        ends = b == len(right.ids) or n > AGREE and window.cut(n - AGREE, n).same(right.cut(b - AGREE, b))
-        if whole or begins and ends:
-            return left.cut(0, a) + window + right.cut(b, len(right.ids))
+        a, b = max(0, len(left) - size), min(len(right), size)
+        text = vocabulary.decode(np.concatenate([left[a:], right[:b]]))
         size *= 4
-
-
-def encode(tokenizer, text: str, piece: int = PIECE) -> np.ndarray:
+        whole = a == 0 and b == len(right)
+        try:
+            window = vocabulary.encode(text.decode())
+        except UnicodeDecodeError:  # an end of the window is inside a character
+            continue
+        starts_alike = a == 0 or len(window) > AGREE and np.array_equal(window[:AGREE], left[a:a + AGREE])
+        ends_alike = b == len(right) or len(window) > AGREE and np.array_equal(window[-AGREE:], right[b - AGREE:b])
+        if whole or starts_alike and ends_alike:
+            return np.concatenate([left[:a], window, right[b:]])
+
+
+def encode(vocabulary: Vocabulary, text: str, piece: int = PIECE) -> np.ndarray:
     """The ids that encoding the whole text at once gives."""
     cuts = _cuts(text, 0, len(text), piece)
     if not cuts:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return vocabulary.encode(text)
     edges = [0, *[at for at, _ in cuts], len(text)]
-    codes = tokenizer.encode_batch([text[a:b] for a, b in zip(edges, edges[1:])], add_special_tokens=False)
-    parts = [(a, b, _Part.of(code, a)) for a, b, code in zip(edges, edges[1:], codes)]
-    safe = dict(cuts)
+    parts = vocabulary.encode_batch([text[a:b] for a, b in zip(edges, edges[1:])])
+    safe = [is_safe for _, is_safe in cuts]
     while len(parts) > 1:  # neighbours join in pairs, as the branches of a tree
-        pairs = zip(parts[::2], parts[1::2])
-        joined = [(a, c, left + right if safe[b] else _joined(tokenizer, text, a, c, left, right))
-                  for (a, b, left), (_, c, right) in pairs]
-        parts = joined + parts[len(joined) * 2:]
-    return parts[0][2].ids
+        joined = [np.concatenate([left, right]) if is_safe else _joined(vocabulary, left, right)
+                  for left, right, is_safe in zip(parts[::2], parts[1::2], safe[::2])]
+        parts, safe = joined + parts[len(joined) * 2:], safe[1::2]
+    return parts[0]
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text",
+def encode_documents(docs: DataFrame, vocabulary_file: str, key: str = "doc_id", text: str = "text",
                      keep_ids: bool = False) -> DataFrame:
     """Per document the number of tokens and digests of its ids and of the text decoded from them.
 
@@ -117,15 +118,13 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
     schema = f"{key} bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = load(tokenizer_file)
+        vocabulary = load(vocabulary_file)
         digest = lambda data: hashlib.sha256(data).hexdigest()
         for batch in batches:
             rows = []
             for value in batch.column(1):
-                ids = encode(tokenizer, value.as_py() or "")
-                decoded = tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-                rows.append((len(ids), digest(ids.astype("<u4").tobytes()), digest(decoded.encode()), ids.astype(np.int32)))
+                ids = encode(vocabulary, value.as_py() or "")
+                rows.append((len(ids), digest(ids.astype("<u4").tobytes()), digest(vocabulary.decode(ids)), ids.astype(np.int32)))
             columns = [list(c) for c in zip(*rows)] or [[], [], [], []]
             arrays = [batch.column(0).cast(pa.int64()), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
                       pa.array(columns[2], pa.string()), *[pa.array(columns[3], pa.list_(pa.int32()))] * keep_ids]

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import bpe, embeddings, licenses, minhash, mixing, pii, quality, urls
 
-TOKENIZER = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
+def vocabulary_file() -> str:
     """The vocabulary file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
-    return bpe.encode_documents(_table(spark, folder, "documents"), tokenizer_file())
+    return bpe.encode_documents(_table(spark, folder, "documents"), vocabulary_file())
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

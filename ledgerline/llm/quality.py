@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 A rule rejects a document when one of its ratios (symbols, repeated lines,
-repeated word sequences, capitals) lies above a cutoff. For each length band
+repeated word sequences) lies above a cutoff. For each length band
 and rule, every cutoff of a fixed grid is tested on all labelled documents: the
 exact binomial tail must show that the cutoff rejects less than its share of
 good documents, at a confidence corrected for the number of tests made. Among
@@ -23,23 +23,35 @@ BAND_ENDS = (200, 500, 2000)  # words
 GRID = 50  # cutoffs per rule
 FALSE_REJECTION = 0.02  # of good documents in a band, over all rules
 RISK = 0.05  # that any of the tests certifies a wrong cutoff
+LOOK_UP = 300  # values up to which going through a list beats sorting
 COST = 20  # bad documents that one rejected good document must bring
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RULES = {
     "symbols": ("n_symbols", "word_chars"),
     "repeated_lines": ("n_dup_lines", "n_lines"),
     "repeated_words": ("n_repeat_words", "n_words"),
-    "capitals": ("n_capitals", "word_chars"),
 }
 
 
+def _twice(grams: Column) -> Column:
+    """The values that occur more than once."""
+    return bound(F.sort_array(grams), lambda s: F.array_distinct(F.array_compact(F.zip_with(
+        s, F.slice(s, F.lit(2), F.size(s)), lambda a, b: F.when(a == b, a)))))
+
+
+def _their_places(grams: Column, values: Column) -> Column:
+    """Where these values stand: looked up one by one if they are few, else by sorting all places."""
+    looked_up = F.array_compact(F.transform(grams, lambda g, i: F.when(F.array_contains(values, g), i)))
+    same = lambda x, y: F.coalesce(x["g"] == y["g"], F.lit(False))
+    pairs = F.sort_array(F.transform(grams, lambda g, i: F.struct(g.alias("g"), i.alias("i"))))
+    repeated = lambda s: F.filter(s, lambda x, k: same(x, F.get(s, k - 1)) | same(x, F.get(s, k + 1)))
+    return F.when(F.size(values) <= LOOK_UP, looked_up).otherwise(F.sort_array(F.transform(bound(pairs, repeated), lambda x: x["i"])))
+
+
 def _repeated_words(grams: Column) -> Column:
     """Words covered by three-word windows that occur more than once."""
-    placed = F.sort_array(F.transform(grams, lambda g, i: F.struct(g.alias("g"), i.alias("i"))))
-    same = lambda x, y: F.coalesce(x["g"] == y["g"], F.lit(False))
-    twice = lambda all_: F.filter(all_, lambda x, k: same(x, F.get(all_, k - 1)) | same(x, F.get(all_, k + 1)))
-    starts = F.sort_array(F.transform(bound(placed, twice), lambda x: x["i"]))
+    starts = bound(_twice(grams), lambda values: _their_places(grams, values))
     return F.aggregate(starts, F.struct(F.lit(-3).alias("last"), F.lit(0).cast("bigint").alias("n")),
                        lambda acc, i: F.struct(i.alias("last"), (acc["n"] + F.least(F.lit(3), i - acc["last"])).alias("n")),
                        lambda acc: acc["n"])
@@ -61,11 +73,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     measures = F.struct(
         "n_words",
         F.col("word_chars"),
-        F.regexp_count(body, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
+        (F.size(F.split(body, SYMBOLS, -1)) - 1).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.when(F.size(F.array_distinct("g")) == F.size("g"), F.lit(0).cast("bigint"))
         .otherwise(_repeated_words(F.col("g"))).alias("n_repeat_words"),
-        F.regexp_count(body, F.lit("[A-Z]")).cast("bigint").alias("n_capitals"),
         F.size("lines").cast("bigint").alias("n_lines"),
     )
     # Exploding the one struct keeps filters on it from computing the measures again.
@@ -139,7 +150,7 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """
     m = F.col("measures")
     over = [F.coalesce(_step(m, r) > F.col(r), F.lit(False)) for r in RULES]
-    rejected = over[0] | over[1] | over[2] | over[3]
+    rejected = over[0] | over[1] | over[2]
     return (measured.withColumn("band", _band(m)).join(F.broadcast(cutoffs), "band", "left")
             .select("row", "measures", (~fails_base(m) & ~rejected).alias("kept")))
 
@@ -161,4 +172,4 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     cutoffs = settled(certified_cutoffs(measured, labels), "cutoffs")
     m = F.col("measures")
     return judge(measured, cutoffs).select(
-        "row.doc_id", *[m[c].alias(c) for c in MEASURES[:5]], fails_base(m).alias("base_failed"), "kept", m["n_capitals"].alias("n_capitals"))
+        "row.doc_id", *[m[c].alias(c) for c in MEASURES], fails_base(m).alias("base_failed"), "kept")

@@ -4,14 +4,16 @@ import os
 import random
 from math import comb
 
+import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerline.llm import bpe, licenses, pii, quality
 from ledgerline.llm.columns import running_total
-from ledgerline.llm.jobs import tokenizer_file
+from ledgerline.llm.jobs import vocabulary_file
 from tests.llm import plain
 
 
@@ -30,7 +32,7 @@ def test_quality_measures(spark, documents, texts, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     got = quality.quality_report(documents, labels)
     assert got.where("base_failed and kept").count() == 0
-    assert _sorted(got.drop("kept", "n_capitals").collect()) == _sorted((i, *plain.quality(t)) for i, t in texts)
+    assert _sorted(got.drop("kept").collect()) == _sorted((i, *plain.quality(t)) for i, t in texts)
 
 
 def test_binomial_tail(spark):
@@ -79,9 +81,17 @@ def test_license_notices(spark):
     assert labels[6] == "mit" and labels[7] == "cc-by-nc" and labels[8] == "" and labels[1] == "apache,gpl,mit"
 
 
-def test_encoding(documents, texts):
-    tokenizer = bpe.load(tokenizer_file())
-    got = bpe.encode_documents(documents, tokenizer_file())
+@pytest.fixture(scope="module")
+def tokenizer():
+    """The same vocabulary in another library, whose results count."""
+    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found.no_truncation()
+    found.no_padding()
+    return found
+
+
+def test_encoding(documents, texts, tokenizer):
+    got = bpe.encode_documents(documents, vocabulary_file())
 
     def expected(text):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
@@ -91,18 +101,26 @@ def test_encoding(documents, texts):
     assert _sorted(got.collect()) == _sorted((i, *expected(t)) for i, t in texts)
 
 
-PARTS = st.sampled_from(["a", "the", "ing", "é", "日", "🙂", " ", "  ", "\n", "'s", "'", "12", "!!", "ab" * 20, "<|endoftext|>", "zz ", " ", "é"])
+def test_every_token_encodes_to_itself():
+    """Then merging by rank and merging by a list of pairs come to the same codes."""
+    vocabulary = bpe.load(vocabulary_file())
+    for i in range(len(vocabulary.lengths) - 1):
+        token = vocabulary.decode(np.array([i]))
+        assert vocabulary._coder.encode_single_token(token) == i
+        assert vocabulary._coder._encode_single_piece(token) == [i]
+
+
+PARTS = st.sampled_from(["a", "the", "ing", "é", "日", "🙂", " ", "  ", "\n", "'s", "'", "12", "!!", "ab" * 20, "<|endoftext|>", "zz ", "\u00a0", "e\u0301", "\u2028", "qwx"])
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(PARTS, max_size=60).map("".join), st.integers(2, 40))
-def test_encoding_in_pieces_changes_nothing(text, piece):
-    tokenizer = bpe.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    assert bpe.encode(tokenizer, text, piece).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+@settings(max_examples=500, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(text=st.one_of(st.lists(PARTS, max_size=60).map("".join), st.text(max_size=80)), piece=st.integers(2, 40))
+def test_encoding_in_pieces_changes_nothing(tokenizer, text, piece):
+    text = text.encode("utf-8", "ignore").decode()
+    assert bpe.encode(bpe.load(vocabulary_file()), text, piece).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_encoding_long_unbroken_text():
-    tokenizer = bpe.load(tokenizer_file())
+def test_encoding_long_unbroken_text(tokenizer):
     rng = random.Random(1)
     text = "".join(rng.choice(["th", "an", "e", "ion", "Q", "ss"]) for _ in range(60_000))
-    assert bpe.encode(tokenizer, text, 1000).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert bpe.encode(bpe.load(vocabulary_file()), text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
