@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, embeddings, licenses, minhash, mixing, pii, quality, urls
+from ledgerline.llm import bpe, embeddings, licenses, merging, minhash, mixing, passages, pii, quality, urls
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -66,3 +66,13 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def find_similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of nearly parallel vectors with the same label."""
     return embeddings.similarity_report(_table(spark, folder, "embeddings"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that stand in several places."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without byte strings of earlier documents."""
+    return merging.repeated_bytes(_table(spark, folder, "documents"))
