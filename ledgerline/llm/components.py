@@ -26,21 +26,24 @@ def _to_stars(links: DataFrame) -> DataFrame:
     return others.unionAll(least.select("a", F.col("least").alias("b")))
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has one link at most, and to a node without one."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("centre")).unionAll(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("centre")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("centre").alias("centre")).where("up + centre > 1").isEmpty()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, from links ``a``, ``b``.
 
-    Two steps alternate until nothing changes, which takes a number of turns
+    Two steps alternate until only stars are left, which takes a number of turns
     that grows with the logarithm of the number of nodes. No step gathers the
     neighbours of a node; each takes their minimum before the shuffle. Nodes
     without a link to another node are left out.
     """
     ordered = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state, before = settled(ordered, "links"), None
-    while True:
-        now = state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
-            break
-        before = now
+    state = settled(ordered, "links")
+    while not _all_stars(state):
         state = settled(_to_stars(_towards_smallest(state)).distinct(), "links")
     return state.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         state.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

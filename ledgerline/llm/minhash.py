@@ -169,7 +169,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     groups = settled(candidates.join(nodes.select("node", "mark"), "node"), "candidates")
     tasks = settled(_candidate_tasks(groups), "tasks")
     wanted = tasks.select("node", "mark").distinct()
-    texts = marked.join(wanted, "mark").select("node", "text")
+    # Always a merge join: what is wanted grows with the documents.
+    texts = marked.join(wanted.hint("merge"), "mark").select("node", "text")
     sets = texts.mapInArrow(_set_batches, "node bigint, shingles binary").dropDuplicates(["node"])
     links = tasks.join(sets, "node").select("task", "candidate", "node", "shingles").groupBy("task").applyInArrow(_link_table, "a bigint, b bigint")
     found = connected(links)

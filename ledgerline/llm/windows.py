@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,7 +158,8 @@ def _removal(unit: Unit, answered: bool) -> Callable[[Iterator[pa.RecordBatch]],
                 if answered:
                     yield pa.RecordBatch.from_arrays([part.column(0), *results], names)
                 else:
-                    waiting = pc.if_else(part.column(2).is_valid(), part.column(1), None)
+                    asked = part.column(2).is_valid().to_pylist()
+                    waiting = pa.array([text if ask else None for text, ask in zip(texts, asked)], pa.binary()).cast(pa.string())
                     yield pa.RecordBatch.from_arrays([part.column(0), *results, waiting, part.column(2)], [*names, "text", "leads"])
     return run
 
