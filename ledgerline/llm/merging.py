@@ -2,9 +2,9 @@
 
 A task sorts the suffixes of small shards only. Their transforms are merged by
 refining an interleaving: it starts with one shard after the other, and each
-pass deals its entries out by the byte before them, which orders all suffixes by
-one byte more. Neighbours that no pass has told apart share a prefix as long as
-the number of passes. After as many passes as the string has bytes, equal
+pass deals its entries out by the two bytes before them, which orders all
+suffixes by two bytes more. Neighbours that no pass has told apart share a
+prefix that long. After half as many passes as the string has bytes, equal
 strings form intervals, and the smallest document of each is its owner.
 """
 
@@ -24,24 +24,25 @@ END = 255  # never part of UTF-8
 def merged_intervals(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffix places of all shards in order, and for each the number of its interval of equal prefixes.
 
-    Places count through the shards one after the other. Every shard ends in END.
+    ``length`` is even. Places count through the shards one after the other.
+    Every shard ends in END.
     """
-    shards = [np.append(s[:-1].astype(np.uint16), np.uint16(END + 1)) for s in shards]  # one last place that no other equals
-    orders = [suffix_order(s) for s in shards]
-    left = np.concatenate([s[o - 1] for s, o in zip(shards, orders)])
-    sizes = [len(s) for s in shards]
-    source = np.repeat(np.arange(len(shards), dtype=np.uint16), sizes)
-    interval = np.zeros(len(left), np.int32)
-    for _ in range(length):
-        byte = np.empty(len(left), np.uint16)
-        byte[np.argsort(source, kind="stable")] = left
-        order = np.argsort(byte, kind="stable")
-        source, byte, interval = source[order], byte[order], interval[order]
-        new = (byte[1:] != byte[:-1]) | (interval[1:] != interval[:-1])
+    data = np.concatenate(shards)
+    starts = np.cumsum([0, *map(len, shards[:-1])])
+    # The last place of a shard counts as one that no other equals.
+    places = np.concatenate([suffix_order(np.append(s[:-1].astype(np.int64), END + 1)) + start for s, start in zip(shards, starts)])
+    entry = np.empty(len(data), np.int32)
+    entry[places] = np.arange(len(data), dtype=np.int32)
+    two_before = places - 2  # passes read the transforms two bytes at a time
+    before, pair = entry[two_before], data[two_before].astype(np.uint16) << 8 | data[places - 1]
+    merged, interval = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32)
+    for _ in range(length // 2):
+        key = pair[merged]
+        order = np.argsort(key, kind="stable")
+        key, interval, merged = key[order], interval[order], before[merged[order]]
+        new = (key[1:] != key[:-1]) | (interval[1:] != interval[:-1])
         interval = np.concatenate([np.zeros(1, np.int32), np.cumsum(new, dtype=np.int32)])
-    places = np.empty(len(left), np.int64)
-    places[np.argsort(source, kind="stable")] = np.concatenate([o + start for o, start in zip(orders, np.cumsum([0, *sizes[:-1]]))])
-    return places, interval
+    return places[merged], interval
 
 
 def _owners(pieces: list[bytes], owner: np.ndarray, count: np.ndarray) -> np.ndarray:

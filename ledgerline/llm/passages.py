@@ -19,7 +19,13 @@ PASSAGE = Unit(words=True, width=35, gram=8)
 
 def suffix_order(codes: np.ndarray) -> np.ndarray:
     """All suffixes in order, by ranks of doubled length; the codes must end in a unique one."""
-    rank, size = np.unique(codes, return_inverse=True)[1], 1
+    rank, size = codes.astype(np.int64), 1
+    if codes.max() < 512:  # seven small codes fit into the first rank
+        for ahead in range(1, 7):
+            rank = rank << 9
+            rank[:-ahead] += codes[ahead:] + 0
+        size = 7
+    rank = np.unique(rank, return_inverse=True)[1]
     while True:
         following = np.zeros(len(rank), np.int64)
         following[:-size] = rank[size:] + 1
