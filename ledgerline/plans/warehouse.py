@@ -119,6 +119,15 @@ class Warehouse:
     def applied_runs(self) -> DataFrame:
         return self.table("load_log").select("run_id").distinct()
 
+    def finished_runs(self, tables: Iterable[str] = LOAD_ORDER, status: str | None = None) -> DataFrame:
+        """Runs whose log names every one of these tables, if given with this status."""
+        tables = list(tables)
+        log = self.table("load_log").where(F.col("table_name").isin(tables))
+        if status is not None:
+            log = log.where(F.col("status") == status)
+        return (log.groupBy("run_id").agg(F.count_distinct("table_name").alias("n"))
+                .where(F.col("n") == len(tables)).select("run_id"))
+
     def _id_bases(self, before_load: int) -> dict[str, int]:
         """First free id per table, from the largest ids earlier loads logged.
 
@@ -265,21 +274,21 @@ class Warehouse:
 
 def refresh(spark: SparkSession, landing: Landing, warehouse: Warehouse,
             marts: bool = True) -> DataFrame:
-    """Full refresh: seed companies, declare tables, load every landed run not loaded yet.
-
-    The runs missing from the load log are loaded as one load in arrival
-    order, with the per-run rules (validation before writing, first write
-    wins, a failed table stops the run's later tables). Landed runs never
-    change, so runs loaded before keep their logged statuses and insert
-    nothing: a rerun over the same runs reports the same statuses with
-    ``rows_inserted`` 0 and costs only the check. Returns one row per
+    """Full refresh: seed companies, declare tables, load whatever is missing.
+
+    Runs with a table that is not loaded yet, because no job tried it or
+    because it failed, are loaded as one load in arrival order, with the
+    per-run rules (validation before writing, first write wins, a failed table
+    stops the run's later tables). So a run that failed on an unknown ticker
+    loads once the ticker is registered. Landed runs never change: those loaded
+    in full keep their logged statuses and insert nothing. Returns one row per
     (run, table) of every landed run for this refresh.
     """
     shared_dir(spark)
     warehouse.bootstrap()
     warehouse.seed_companies(landing.firms)
     load_id = warehouse.last_load_id() + 1
-    logged = warehouse.table("load_log").select("run_id")
+    logged = warehouse.finished_runs(status="loaded")
     # The pending run ids are checkpointed so the load never re-reads the log it appends to.
     pending = landing.runs.select("run_id").join(logged, "run_id", "left_anti").checkpoint()
     if pending.limit(1).count() > 0:
@@ -288,11 +297,10 @@ def refresh(spark: SparkSession, landing: Landing, warehouse: Warehouse,
         warehouse.materialize_marts()
     landed = landing.runs.select("run_id")
     log = warehouse.table("load_log")
-    before = (log.where(F.col("load_id") < load_id).join(landed, "run_id", "left_semi")
-              .select("run_id", "table_name", "rows_offered",
-                      F.lit(0).cast("long").alias("rows_inserted"), "status"))
-    return (log.where(F.col("load_id") == load_id).select(*AUDIT_COLUMNS)
-            .unionByName(before))
+    last = F.max_by(F.struct("rows_offered", F.when(F.col("load_id") == load_id, F.col("rows_inserted"))
+                             .otherwise(0).cast("long").alias("rows_inserted"), "status"), "load_id")
+    return (log.join(landed, "run_id", "left_semi").groupBy("run_id", "table_name").agg(last.alias("last"))
+            .select("run_id", "table_name", "last.*").select(*AUDIT_COLUMNS))
 
 
 def widen_measures(spark: SparkSession, table_path: str, columns: Iterable[str],

@@ -53,7 +53,7 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
                on_table_written: Callable[[int, str], None] | None = None) -> int:
     """Apply the runs listed in ``arrived`` in arrival order; returns how many were applied.
 
-    Runs already in the load log are dropped with an anti join on the
+    Runs with a log entry for each of the tables are dropped with an anti join on the
     executors. The pending run ids are checkpointed (the log is appended to
     while they are read) and reach the driver one partition at a time in
     arrival order, so no micro-batch passes whole through the driver; the
@@ -63,7 +63,7 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
     """
     tables = tuple(tables)
     size = max(1, runs_per_load)
-    logged = warehouse.table("load_log").select("run_id")
+    logged = warehouse.finished_runs(tables)
     pending = (arrived.select("run_id", "landed_at").distinct()
                .join(logged, "run_id", "left_anti")
                .orderBy("landed_at", "run_id")

@@ -7,6 +7,7 @@ import pytest
 from ledgerline.plans import jobs
 from ledgerline.plans.reference_sql import MATERIALIZE_MARTS_SQL, REFRESH_AUDIT_SQL
 from ledgerline.plans.warehouse import Warehouse, refresh
+from ledgerline.schemas import LOAD_ORDER
 from ledgerline.sources.landing import read_landing
 from tests.compare import diff_rows, duckdb_rows
 
@@ -137,3 +138,15 @@ def test_long_running_ingest(spark, data_dir, scratch):
         query.stop()
     _, expected = duckdb_rows(landing, REFRESH_AUDIT_SQL)
     assert not diff_rows(wh.load_log().collect(), expected)
+
+
+def test_refresh_loads_what_a_single_table_job_left(spark, data_dir, scratch):
+    """Statements load after a prices-only job, and the audit names each run and table once."""
+    landing = f"{data_dir}/sf0.001"
+    used, fresh = Warehouse(spark, f"{scratch}/used"), Warehouse(spark, f"{scratch}/fresh")
+    jobs.load_stock_prices(spark, landing, warehouse_root=f"{scratch}/used").count()
+    log = refresh(spark, read_landing(spark, landing), used, marts=False).collect()
+    refresh(spark, read_landing(spark, landing), fresh, marts=False)
+    assert len({(r.run_id, r.table_name) for r in log}) == len(log)
+    for name in LOAD_ORDER:
+        assert used.committed(name).count() == fresh.committed(name).count() > 0
