@@ -363,7 +363,8 @@ def revenue_trends(spark: SparkSession, landing_dir: str,
 def quarterly_revenue_trends(spark: SparkSession, landing_dir: str,
                              warehouse_root: str | None = None) -> DataFrame:
     """Quarterly revenue with the previous quarter's revenue and growth in percent."""
-    return reports.revenue_trends(_income(spark, landing_dir, warehouse_root), "quarterly")
+    trends = reports.revenue_trends(_income(spark, landing_dir, warehouse_root), "quarterly")
+    return trends.withColumnRenamed("yoy_growth_pct", "qoq_growth_pct")
 
 
 def restatement_report(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -447,7 +448,7 @@ def chart_series(spark: SparkSession, landing_dir: str,
         wh = Warehouse(spark, warehouse_root)
         stored = {t: wh.committed(t) for t in load.LOAD_ORDER}
     else:
-        stored = load.plan_load(_landing(spark, landing_dir)).stored
+        stored = load.plan_load(_landing(spark, landing_dir)).with_measured_statuses().stored
     overview = reports.income_overview(stored["income_statements"])
     closes = reports.close_history(stored["stock_prices"])
     debt = reports.debt_levels(stored["balance_sheets"])
@@ -475,6 +476,15 @@ def refresh_all(spark: SparkSession, landing_dir: str, warehouse_root: str | Non
     return refresh(spark, _landing(spark, landing_dir), wh)
 
 
+def table_bootstrap(spark: SparkSession, landing_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Declare all tables for SQL, refresh them, and list their columns with the rows that fill each."""
+    wh = _warehouse(spark, warehouse_root, "warehouse")
+    wh.bootstrap()
+    refresh(spark, _landing(spark, landing_dir), wh, marts=False)
+    wh.register_views()
+    return wh.declared_columns()
+
+
 def materialize_marts(spark: SparkSession, landing_dir: str,
                       warehouse_root: str | None = None) -> DataFrame:
     """Refresh, then write the four dashboard marts; returns (mart, row_count)."""
@@ -532,7 +542,7 @@ def stream_stock_prices(spark: SparkSession, landing_dir: str,
     from ledgerline.streaming.ingest import run_ingest
     root = warehouse_root or new_work_dir(spark, "prices-stream")
     wh = Warehouse(spark, root)
-    run_ingest(spark, landing_dir, wh, checkpoint=f"{root}/_stream_checkpoint",
+    run_ingest(spark, landing_dir, wh, checkpoint=f"{root}/_prices_checkpoint",
                tables=("stock_prices",), chained=False)
     return wh.committed("stock_prices").select(
         "id", "ticker", "date", "open", "high", "low", "close", "volume")

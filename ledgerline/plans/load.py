@@ -12,6 +12,7 @@ own batch, so all of this is computed at once:
 3. one ``first_per_key`` aggregation over the rows of loaded runs gives the
    stored rows and, grouped by origin run, the inserted counts.
 
+The statuses are written before step 3, so that their size is known to the join.
 Nothing is collected to the driver and no step loops over runs or tickers.
 """
 
@@ -32,6 +33,7 @@ from ledgerline.operators.integrity import (
 from ledgerline.operators.prices import PRICE_COLUMNS
 from ledgerline.operators.statements import conform_lines
 from ledgerline.schemas import ALL_MEASURES, LOAD_ORDER, STOCK_PRICES, TABLE_FEED, measures_of
+from ledgerline.session import new_work_dir
 from ledgerline.sources.landing import Landing, known_tickers, run_order
 
 STATEMENT_KEY = ("ticker", "period_date", "period_type")
@@ -111,6 +113,17 @@ def run_statuses(runs: DataFrame, summary: DataFrame, chained: bool = True) -> D
             .drop("step", "first_failure"))
 
 
+def measured(statuses: DataFrame) -> DataFrame:
+    """The statuses written to the shared folder and read back.
+
+    They are a few rows per run, which Spark can only know once they are
+    written. It then joins them to the fact rows without shuffling those by run.
+    """
+    path = new_work_dir(statuses.sparkSession, "statuses")
+    statuses.write.parquet(path)
+    return statuses.sparkSession.read.schema(statuses.schema).parquet(path)
+
+
 def loaded_rows(batch: DataFrame, statuses: DataFrame, table: str) -> DataFrame:
     """Rows of ``table``'s batches from runs whose status for it is loaded."""
     ok = statuses.where((F.col("table_name") == table) & (F.col("status") == "loaded")).select("run_id")
@@ -163,21 +176,23 @@ class LoadPlan:
         return {table: self.stored_table(table) for table in LOAD_ORDER}
 
     def persisted(self) -> "LoadPlan":
-        """The same plan with conformed lines and statuses kept for reuse.
+        """The same plan with conformed lines kept for reuse and statuses written.
 
         A load that writes four tables reads both several times; persisting
-        them (memory, spilling to disk) aggregates the statement cells once.
+        the lines (memory, spilling to disk) aggregates the statement cells once.
         A lost executor only costs recomputing its blocks from lineage.
         Call :meth:`release` when the load is written.
         """
         lines = self.lines.persist(StorageLevel.MEMORY_AND_DISK) if self.lines is not None else None
-        statuses = run_statuses_from(self.statuses).persist(StorageLevel.MEMORY_AND_DISK)
-        return LoadPlan(prices=self.prices, lines=lines, statuses=statuses)
+        return LoadPlan(prices=self.prices, lines=lines, statuses=measured(self.statuses))
+
+    def with_measured_statuses(self) -> "LoadPlan":
+        """The same plan with statuses written, for reports over several tables."""
+        return LoadPlan(prices=self.prices, lines=self.lines, statuses=measured(self.statuses))
 
     def release(self) -> None:
         if self.lines is not None:
             self.lines.unpersist()
-        self.statuses.unpersist()
 
     def audit(self) -> DataFrame:
         """Per (run, table): rows offered and inserted, and status."""
@@ -193,10 +208,6 @@ class LoadPlan:
                         "status"))
 
 
-def run_statuses_from(statuses: DataFrame) -> DataFrame:
-    return statuses.select("run_id", "table_name", "rows_offered", "violations", "status")
-
-
 def plan_load(landing: Landing, chained: bool = True,
               tables: tuple[str, ...] = LOAD_ORDER) -> LoadPlan:
     """Batches and statuses for loading every landed run in arrival order.
@@ -230,13 +241,13 @@ def stored_table(landing: Landing, table: str, chained: bool = True) -> DataFram
     if table == STOCK_PRICES.name:
         # Prices load first in a run, so no other table decides their status.
         prices = price_batch(landing, known)
-        statuses = run_statuses(landing.runs, batch_summary(prices), chained=chained)
+        statuses = measured(run_statuses(landing.runs, batch_summary(prices), chained=chained))
         return first_prices(loaded_rows(prices, statuses, table))
     lines = statement_batch(landing, known)
     if chained:
         summary = batch_summary(price_batch(landing, known), lines)
     else:
         summary = batch_summary(lines)
-    statuses = run_statuses(landing.runs, summary, chained=chained)
+    statuses = measured(run_statuses(landing.runs, summary, chained=chained))
     return first_lines(loaded_rows(lines, statuses, table), TABLE_FEED[table])
 

@@ -523,7 +523,7 @@ FROM alone_income_statements""", STORED_ALONE_CTES)
 
 QUARTERLY_REVENUE_TRENDS_SQL = _with(f"""
 SELECT ticker, period_date, revenue, prev_revenue,
-       {_ratio('revenue - prev_revenue', 'prev_revenue', 2, 100)} AS yoy_growth_pct
+       {_ratio('revenue - prev_revenue', 'prev_revenue', 2, 100)} AS qoq_growth_pct
 FROM (SELECT *, lag(revenue) OVER (PARTITION BY ticker ORDER BY period_date) AS prev_revenue
       FROM income_statements WHERE period_type = 'quarterly')""")
 

@@ -10,11 +10,11 @@ Layout below ``root`` (a shared folder every executor can reach)::
     mart_versions/                          which version of each mart is current
 
 Parquet has no transactions, so loads are made safe to redo instead: every
-load writes its new rows into its own ``load_id`` partition with dynamic
-partition overwrite, and writes its log entry last. A load cut off mid-write
-has no log entry; redoing it reuses the same ``load_id`` and replaces the
-partial partition, so no row is stored twice. A key already stored in an
-earlier load is never written again (first write wins).
+load writes its new rows into its own ``load_id`` partition and its log entry
+last. A load cut off mid-write has no log entry, so readers of
+:meth:`Warehouse.committed` never see its rows; redoing it takes a new
+``load_id``. A key already stored by a finished load is never written again
+(first write wins).
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -113,8 +113,14 @@ class Warehouse:
     # -- load bookkeeping ------------------------------------------------------------
 
     def last_load_id(self) -> int:
-        row = self.table("load_log").agg(F.max("load_id")).first()
-        return int(row[0]) if row and row[0] is not None else 0
+        """The largest load id in use; loads that were cut off count as well."""
+        ids = [0]
+        for name in [*LOAD_ORDER, "load_log"]:
+            fs, folder = self._fs_path(self.path(name))
+            if fs.exists(folder):
+                names = [entry.getPath().getName() for entry in fs.listStatus(folder)]
+                ids += [int(n.removeprefix("load_id=")) for n in names if n.startswith("load_id=")]
+        return max(ids)
 
     def applied_runs(self) -> DataFrame:
         return self.table("load_log").select("run_id").distinct()
@@ -148,9 +154,9 @@ class Warehouse:
                    on_table_written: Callable[[str], None] | None = None) -> DataFrame:
         """Append the new rows of ``plan`` as load ``load_id`` and log it.
 
-        For every table: rows of the plan whose key is not stored by an
-        earlier load are numbered above the largest stored id and written to
-        partition ``load_id`` (replacing a partial earlier attempt). The log
+        For every table: rows of the plan whose key no finished load has
+        stored are numbered above the largest stored id and written to
+        partition ``load_id``, which must be new. The log
         entry, written last, marks the load as done. Returns the log rows of
         this load.
         """
@@ -160,8 +166,7 @@ class Warehouse:
 
         def write_table(name: str) -> DataFrame:
             spec = TABLES[name]
-            earlier = self.table(name).where(F.col("load_id") < load_id)
-            new_rows = insert_if_absent(plan.stored_table(name), earlier, spec.key)
+            new_rows = insert_if_absent(plan.stored_table(name), self.committed(name), spec.key)
             numbered = with_new_ids(new_rows, bases.get(name, 1))
             out = numbered.select(*[f.name for f in spec.schema.fields], "run_id",
                                   F.lit(load_id).cast("long").alias("load_id"))
@@ -263,8 +268,23 @@ class Warehouse:
     def register_views(self) -> None:
         """Expose the committed tables as temporary views named like the tables."""
         self.table(COMPANIES.name).createOrReplaceTempView(COMPANIES.name)
-        for name in LOAD_ORDER:
-            self.committed(name).drop("load_id").createOrReplaceTempView(name)
+        for name in TABLES:
+            if name != COMPANIES.name:
+                self.committed(name).drop("load_id").createOrReplaceTempView(name)
+
+    def declared_columns(self) -> DataFrame:
+        """Per declared column its table, position from 1, type, and how many stored rows fill it."""
+        out = None
+        for name, spec in TABLES.items():
+            rows = self.table(name) if name == COMPANIES.name else self.committed(name)
+            columns = [F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                                F.lit(f.dataType.simpleString()).alias("data_type"),
+                                F.count(f.name).alias("filled"))
+                       for i, f in enumerate(spec.schema.fields, 1)]
+            part = rows.agg(F.array(*columns).alias("columns")).select(
+                F.lit(name).alias("table_name"), F.inline("columns"))
+            out = part if out is None else out.unionAll(part)
+        return out
 
     def sql(self, text: str) -> DataFrame:
         """Run caller-supplied Spark SQL over the stored tables."""
@@ -303,6 +323,24 @@ def refresh(spark: SparkSession, landing: Landing, warehouse: Warehouse,
             .select("run_id", "table_name", "last.*").select(*AUDIT_COLUMNS))
 
 
+def _partition_columns(fs, folder) -> list[str]:
+    """Names of the columns that a table's folders are split by, outermost first."""
+    for entry in fs.listStatus(folder):
+        name = entry.getPath().getName()
+        if entry.isDirectory() and "=" in name:
+            return [name.split("=")[0], *_partition_columns(fs, entry.getPath())]
+    return []
+
+
+def _widened(column: str, target) -> Column:
+    """The exact amount; NaN and infinities become NULL, an amount that does not fit is an error."""
+    value = F.col(column)
+    exact = value.try_cast(target)
+    finite = F.abs(value.cast("double")) < float("inf")
+    lost = F.concat(F.lit(f"{column} does not fit {target.simpleString()}: "), value.cast("string"))
+    return F.when(exact.isNull() & finite, F.raise_error(lost).cast(target)).otherwise(exact)
+
+
 def widen_measures(spark: SparkSession, table_path: str, columns: Iterable[str],
                    target=None) -> bool:
     """Convert measure columns of a Parquet table to exact decimals, keeping every row.
@@ -312,7 +350,9 @@ def widen_measures(spark: SparkSession, table_path: str, columns: Iterable[str],
     folders are swapped with two renames (the previous folder is kept beside
     it as ``<path>.before-widen-<id>``). A double becomes ``decimal(20,2)``
     from its shortest decimal form, rounded half away from zero; NULL stays
-    NULL. Returns False, and writes nothing, when the types already match.
+    NULL. An amount too large for the target stops the change and leaves the
+    table as it was. Folders stay split by the same columns. Returns False,
+    and writes nothing, when the types already match.
     """
     from ledgerline.schemas import MONEY
     target = target or MONEY
@@ -322,11 +362,12 @@ def widen_measures(spark: SparkSession, table_path: str, columns: Iterable[str],
         return False
     token = uuid.uuid4().hex[:12]
     staged = f"{table_path.rstrip('/')}.widening-{token}"
-    df.withColumns({c: F.col(c).try_cast(target) for c in columns}).write.parquet(staged)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     current = jvm.org.apache.hadoop.fs.Path(table_path.rstrip("/"))
     fs = current.getFileSystem(conf)
+    df.withColumns({c: _widened(c, target) for c in columns}).write.partitionBy(
+        *_partition_columns(fs, current)).parquet(staged)
     kept = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}.before-widen-{token}")
     if not fs.rename(current, kept) or not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), current):
         raise OSError(f"could not swap {staged} into {table_path}")

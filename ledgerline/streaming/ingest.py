@@ -11,7 +11,7 @@ filter, or partition pruning when the landing area is partitioned by run).
 Exactly once: each applied run is one warehouse load whose log entry is
 written last. The load log is the saved progress. When a micro-batch is
 replayed after a stop, runs already in the log are skipped and a run cut off
-mid-write is redone under the same load id, replacing its partial rows. The
+mid-write is redone under a new load id; its partial rows stay unread. The
 stream's own checkpoint records which register files were consumed.
 
 No watermark is used: the stored tables are the deduplication state, and a
@@ -102,15 +102,15 @@ def run_ingest(spark: SparkSession, landing_dir: str, warehouse: Warehouse, chec
     By default the stream takes everything available and stops
     (``availableNow``); call it again when new runs land. With ``every``
     (for example ``"10 minutes"``) it keeps running, polling for new register
-    files at that interval, and the started query is returned.
+    files at that interval, and the started query is returned. An ingest of all
+    tables also adds new companies and rewrites the marts with every batch.
     ``register_glob`` selects the run register files or folders below
     ``landing_dir``; ``checkpoint`` holds the stream's progress. Consumed
     files are not read twice and applied runs are skipped.
     """
     shared_dir(spark)
     warehouse.bootstrap()
-    if tuple(tables) == LOAD_ORDER:
-        warehouse.seed_companies(read_landing(spark, landing_dir).firms)
+    everything = tuple(tables) == LOAD_ORDER
     # A glob in the path matches register files and register folders alike,
     # and is listed again on every trigger, so later deliveries are found.
     register = (spark.readStream.schema(RUN_SCHEMA)
@@ -120,8 +120,12 @@ def run_ingest(spark: SparkSession, landing_dir: str, warehouse: Warehouse, chec
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Opened per micro-batch so files that landed since the stream started are listed.
         landing = read_landing(spark, landing_dir)
+        if everything:
+            warehouse.seed_companies(landing.firms)
         apply_runs(warehouse, landing, batch, tables=tables, chained=chained,
                    runs_per_load=runs_per_load, on_table_written=on_table_written)
+        if everything:
+            warehouse.materialize_marts()
 
     writer = register.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     if every:

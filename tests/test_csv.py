@@ -14,10 +14,10 @@ KEYS = ("run_id", "source_file")
 
 
 def _cells(spark, scratch):
-    # Labels and cells are made up to exercise quoting: commas, quotes, edge spaces.
+    # Labels and cells are made up to exercise quoting: commas, quotes, edge spaces, line breaks.
     first = statement(1, "AAA", "income", "annual", [
         ("2023-12-31", {"Total Revenue": "100", 'Odd "quoted", label': "1,234", "  EBITDA\t": ""}),
-        ("2022-12-31 00:00:00", {"Total Revenue": None, 'Odd "quoted", label': "x", "  EBITDA\t": "7"}),
+        ("2022-12-31 00:00:00", {"Total Revenue": None, 'Odd "quoted", label': "line 1\r\nline \"2\"", "  EBITDA\t": "7"}),
     ])
     second = statement(1, "BBB", "income", "annual", [
         ("2023-12-31", {"EBITDA": "5", "Total Revenue": "2.5e3"}),
@@ -52,3 +52,10 @@ def test_sink_replaces_only_fetched_files(spark, scratch):
     prices = read_price_csv(spark, out)
     assert sorted((r.source_file, r.date, r.close) for r in prices.collect()) == [
         ("AAA_stock_prices.csv", "2024-01-04", 4.0), ("BBB_stock_prices.csv", "2024-01-02", 3.0)]
+
+
+def test_line_break_in_a_field_is_no_new_record(spark, scratch):
+    cells = _cells(spark, scratch)
+    landing = read_landing(spark, f"{scratch}/landing")
+    written = sink_raw_csv(landing.price_bars, cells, landing.runs, f"{scratch}/raw").collect()
+    assert sorted(r.rows for r in written) == [1, 2]

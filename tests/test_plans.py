@@ -41,3 +41,10 @@ def test_run_filter_reaches_the_scan(spark, data_dir):
 def test_one_window_per_growth_report(spark, data_dir):
     text = plan_text(jobs.revenue_trends(spark, f"{data_dir}/sf0.001"))
     assert text.count("Window [lag(") <= 1
+
+
+@pytest.mark.parametrize("name", ["close_history", "chart_series"])
+def test_fact_rows_are_not_shuffled_by_run(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
+    df.collect()
+    assert "hashpartitioning(run_id" not in plan_text(df)

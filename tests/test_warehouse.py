@@ -150,3 +150,43 @@ def test_refresh_loads_what_a_single_table_job_left(spark, data_dir, scratch):
     assert len({(r.run_id, r.table_name) for r in log}) == len(log)
     for name in LOAD_ORDER:
         assert used.committed(name).count() == fresh.committed(name).count() > 0
+
+
+def test_rows_of_a_cut_off_load_are_never_read(spark, data_dir, scratch):
+    landing = read_landing(spark, f"{data_dir}/sf0.001")
+    wh = Warehouse(spark, scratch)
+    wh.bootstrap()
+
+    def stop(table):
+        raise InterruptedError(table)
+
+    with pytest.raises(InterruptedError):
+        wh.apply_load(jobs.load.plan_load(landing), wh.last_load_id() + 1, on_table_written=stop)
+    assert wh.table("stock_prices").count() > 0 == wh.committed("stock_prices").count()
+    # The register has lost its tickers, so the repeated load fails and stores nothing.
+    nothing = type(landing)(firms=landing.firms.limit(0), runs=landing.runs,
+                            price_bars=landing.price_bars, statement_cells=landing.statement_cells)
+    log = wh.apply_load(jobs.load.plan_load(nothing), wh.last_load_id() + 1).where("table_name = 'stock_prices'").collect()
+    assert {(r.status, r.rows_inserted) for r in log if r.rows_offered} == {("failed", 0)}
+    assert wh.committed("stock_prices").count() == 0
+
+
+def test_widening_stops_at_amounts_that_do_not_fit(spark, scratch):
+    from ledgerline.plans.warehouse import widen_measures
+    rows = spark.createDataFrame([(1, 1e18), (2, 5.0), (2, float("nan"))], "load_id int, revenue double")
+    rows.write.partitionBy("load_id").parquet(f"{scratch}/large")
+    with pytest.raises(Exception, match="does not fit"):
+        widen_measures(spark, f"{scratch}/large", ["revenue"])
+    assert spark.read.parquet(f"{scratch}/large").schema["revenue"].dataType.simpleString() == "double"
+    rows.where("load_id = 2").write.partitionBy("load_id").parquet(f"{scratch}/fits")
+    assert widen_measures(spark, f"{scratch}/fits", ["revenue"])
+    assert spark.read.parquet(f"{scratch}/fits/load_id=2").count() == 2
+
+
+def test_every_declared_table_is_open_to_sql(spark, data_dir, scratch):
+    first = jobs.table_bootstrap(spark, f"{data_dir}/sf0.001", warehouse_root=scratch).collect()
+    assert spark.sql("SELECT count(*) FROM solar_metrics").first()[0] == 0
+    assert len({r.table_name for r in first}) == 6
+    assert all((r.filled == 0) == (r.table_name == "solar_metrics") for r in first if r.column_name == "ticker")
+    again = jobs.table_bootstrap(spark, f"{data_dir}/sf0.001", warehouse_root=scratch).collect()
+    assert sorted(again) == sorted(first)
