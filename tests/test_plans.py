@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -47,4 +48,5 @@ def test_one_window_per_growth_report(spark, data_dir):
 def test_fact_rows_are_not_shuffled_by_run(spark, data_dir, name):
     df = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
     df.collect()
-    assert "hashpartitioning(run_id" not in plan_text(df)
+    # Cells of one statement line do meet by run, file and line.
+    assert not re.search(r"hashpartitioning\(run_id#\d+L?, \d+\)", plan_text(df))
