@@ -21,27 +21,33 @@ SHARD = 1 << 18  # bytes whose suffixes are sorted together
 END = 255  # never part of UTF-8
 
 
-def merged_intervals(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix places of all shards in order, and for each the number of its interval of equal prefixes.
+def merged_intervals(shards: list[np.ndarray], wanted: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the ``wanted`` places whose next ``length`` bytes stand at another one, in the order of these bytes.
 
+    Beside each place stands the number of its interval of equal strings.
     ``length`` is even. Places count through the shards one after the other.
-    Every shard ends in END.
+    Every shard ends in END. Passes follow only what leads back to a wanted
+    place, and drop a string as soon as no other equals it.
     """
     data = np.concatenate(shards)
     starts = np.cumsum([0, *map(len, shards[:-1])])
     # The last place of a shard counts as one that no other equals.
-    places = np.concatenate([suffix_order(np.append(s[:-1].astype(np.int64), END + 1)) + start for s, start in zip(shards, starts)])
+    places = np.concatenate([suffix_order(np.append(s[:-1].astype(np.int64), END + 1), length) + start for s, start in zip(shards, starts)])
     entry = np.empty(len(data), np.int32)
     entry[places] = np.arange(len(data), dtype=np.int32)
     two_before = places - 2  # passes read the transforms two bytes at a time
     before, pair = entry[two_before], data[two_before].astype(np.uint16) << 8 | data[places - 1]
-    merged, interval = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32)
+    merged, interval = np.sort(entry[wanted + length]), np.zeros(len(wanted), np.int32)
     for _ in range(length // 2):
         key = pair[merged]
         order = np.argsort(key, kind="stable")
         key, interval, merged = key[order], interval[order], before[merged[order]]
-        new = (key[1:] != key[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.concatenate([np.zeros(1, np.int32), np.cumsum(new, dtype=np.int32)])
+        new = np.ones(len(key) + 1, bool)
+        new[1:-1] = (key[1:] != key[:-1]) | (interval[1:] != interval[:-1])
+        shared = ~(new[:-1] & new[1:])
+        interval, merged = np.cumsum(new[:-1], dtype=np.int32)[shared], merged[shared]
+        if not len(merged):
+            break
     return places[merged], interval
 
 
@@ -51,15 +57,13 @@ def _owners(pieces: list[bytes], owner: np.ndarray, count: np.ndarray) -> np.nda
     start = np.cumsum(sizes) - sizes
     data = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8)
     cuts = np.flatnonzero(np.diff(start // SHARD)) + 1
-    places, interval = merged_intervals(np.split(data, start[cuts]), STRING.width)
-    window = np.zeros(len(data), bool)
     at = np.repeat(start, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    window[at] = True
-    of_place = np.empty(len(data), np.int64)
-    of_place[places] = interval
-    least = np.full(len(data), np.iinfo(np.int64).max)
-    np.minimum.at(least, of_place[at], np.repeat(owner, count))
-    return least[of_place[at]]
+    places, interval = merged_intervals(np.split(data, start[cuts]), at, STRING.width)
+    least = np.repeat(owner, count)
+    if len(places):
+        window, begin = np.searchsorted(at, places), np.flatnonzero(np.diff(interval, prepend=-1))
+        least[window] = np.repeat(np.minimum.reduceat(least[window], begin), np.diff(begin, append=len(places)))
+    return least
 
 
 def seen_before(pieces: list[bytes], piece: np.ndarray, lead: np.ndarray, doc: np.ndarray, windows: np.ndarray) -> np.ndarray:

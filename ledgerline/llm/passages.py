@@ -17,35 +17,38 @@ from ledgerline.llm.windows import Unit, without_repeats
 PASSAGE = Unit(words=True, width=35, gram=8)
 
 
-def suffix_order(codes: np.ndarray) -> np.ndarray:
-    """All suffixes in order, by ranks of doubled length; the codes must end in a unique one."""
-    rank, size = codes.astype(np.int64), 1
-    if codes.max() < 512:  # seven small codes fit into the first rank
-        for ahead in range(1, 7):
-            rank = rank << 9
-            rank[:-ahead] += codes[ahead:] + 0
-        size = 7
-    rank = np.unique(rank, return_inverse=True)[1]
+def suffix_order(codes: np.ndarray, depth: int) -> np.ndarray:
+    """All suffixes in the order of their first ``depth`` codes or more.
+
+    Ranks of doubled length; the first one packs several codes into a number.
+    The codes must end in a unique one.
+    """
+    bits = int(codes.max()).bit_length()
+    rank, size = codes.astype(np.int64), 63 // bits
+    for ahead in range(1, size):
+        rank <<= bits
+        rank[:-ahead] += codes[ahead:]
     while True:
-        following = np.zeros(len(rank), np.int64)
-        following[:-size] = rank[size:] + 1
-        pairs = rank * (len(rank) + 2) + following
-        order = np.argsort(pairs, kind="stable")
-        new = np.concatenate([[0], np.cumsum(np.diff(pairs[order]) != 0)])
-        if new[-1] == len(rank) - 1:
+        order = np.argsort(rank)
+        ranked = rank[order]
+        new = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
+        if size >= depth or new[-1] == len(rank) - 1:
             return order
-        rank = np.empty_like(new)
+        following = np.zeros(len(rank), np.int64)
         rank[order] = new
+        following[:-size] = rank[size:] + 1
+        rank *= len(rank) + 1
+        rank += following
         size *= 2
 
 
 class FMIndex:
-    """Counts of any pattern in a sequence of codes, found from its end to its start."""
+    """Counts of any pattern of up to ``longest`` codes in a sequence, found from its end to its start."""
 
-    def __init__(self, codes: np.ndarray):
+    def __init__(self, codes: np.ndarray, longest: int):
         self.first = np.concatenate([[0], np.cumsum(np.bincount(codes))])
         self.size = len(codes)
-        left = codes[suffix_order(codes) - 1]
+        left = codes[suffix_order(codes, longest) - 1]
         self.levels = []
         for bit in range(int(codes.max()).bit_length() - 1, -1, -1):
             ones = (left >> bit & 1).astype(bool)
@@ -105,7 +108,7 @@ def occurs_twice(pieces: list[bytes], piece: np.ndarray, lead: np.ndarray, doc:
         codes, start = _codes(pieces)
         place = np.arange(count[searched].sum()) - np.repeat(np.cumsum(count[searched]) - count[searched], count[searched])
         ends = np.repeat(start[searched], count[searched]) + place + PASSAGE.width
-        flags[np.repeat(edge[searched], count[searched]) + place] = FMIndex(codes).repeated(codes, ends, PASSAGE.width)
+        flags[np.repeat(edge[searched], count[searched]) + place] = FMIndex(codes, PASSAGE.width).repeated(codes, ends, PASSAGE.width)
     within = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
     return flags[np.repeat(edge[piece], windows) + within]
 

@@ -19,9 +19,12 @@ _INVERSE = np.cumprod(np.full(CHUNK, pow(_BASE, -1, 2**64), np.uint64))
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Every bit of the result depends on every bit of the number."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -20,17 +20,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.columns import settled
-from ledgerline.llm.tokens import _VALUES, mixed, small_batches, text_bytes, word_hashes
+from ledgerline.llm.tokens import mixed, small_batches, text_bytes, word_hashes
 
 STRETCH = 64  # windows at most
 TASK_BYTES = 2 << 20  # of stretches compared in one task
+PART = 1 << 18  # bytes of texts hashed together, so that arrays stay in the processor's cache
 RESULT = "key struct<id:bigint,rank:bigint,body:bigint>, n bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 _SHORT = np.uint64(16)  # leads and text numbers travel with 48 bits
 
 
 @dataclass(frozen=True)
 class Unit:
-    """What windows are made of: ``words``, or else bytes. ``gram``, a power of two, is the length of the hashed sequences."""
+    """What windows are made of: ``words``, or else bytes. ``gram``, a power of two, is the length of the hashed sequences, at least 16 for bytes."""
 
     words: bool
     width: int
@@ -41,7 +42,17 @@ class Unit:
         if self.words:
             return word_hashes(data, edges)
         places = np.arange(len(data) + 1)
-        return _VALUES[data], places[:-1], places[1:], edges
+        return data, places[:-1], places[1:], edges
+
+    def grams(self, symbols: np.ndarray) -> np.ndarray:
+        """A hash of the ``gram`` symbols that start at each place."""
+        size = 1
+        if not self.words:  # eight bytes are read as one number
+            symbols, size = np.ndarray(len(symbols) - 7, "<u8", np.ascontiguousarray(symbols), strides=(1,)), 8
+        while size < self.gram:
+            symbols = mixed(symbols[:-size] * np.uint64(2 * size + 1) + (symbols[size:] ^ np.uint64(size)))
+            size *= 2
+        return symbols
 
 
 def stretches(symbols: np.ndarray, first: np.ndarray, unit: Unit) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -49,11 +60,7 @@ def stretches(symbols: np.ndarray, first: np.ndarray, unit: Unit) -> tuple[np.nd
     count = len(symbols) - unit.width + 1
     if count <= 0:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    grams, size = symbols, 1
-    while size < unit.gram:
-        grams = mixed(grams[:-size] * np.uint64(2 * size + 1) + (grams[size:] ^ np.uint64(size)))
-        size *= 2
-    lead, size, all_ = grams, 1, unit.width - unit.gram + 1
+    lead, size, all_ = unit.grams(symbols), 1, unit.width - unit.gram + 1
     while 2 * size <= all_:
         lead, size = np.minimum(lead[:-size], lead[size:]), 2 * size
     lead = np.minimum(lead[:count], lead[all_ - size:all_ - size + count])
@@ -85,7 +92,7 @@ def _holds_twice(symbols: np.ndarray, starts: np.ndarray, unit: Unit) -> np.ndar
 def _leads(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in small_batches(batch, 1):
+            for part in small_batches(batch, 1, PART):
                 symbols, _, _, first = unit.symbols(*text_bytes(part.column(1)))
                 start, _, lead, text = stretches(symbols, first, unit)
                 twice = _holds_twice(symbols, start, unit) if unit.words and len(start) else np.zeros(len(start), bool)
@@ -104,7 +111,7 @@ def _leads(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 def _cut(unit: Unit, tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in small_batches(batch, 2):
+            for part in small_batches(batch, 2, PART):
                 data, edges = text_bytes(part.column(2))
                 symbols, begins, ends, first = unit.symbols(data, edges)
                 start, count, lead, text = stretches(symbols, first, unit)

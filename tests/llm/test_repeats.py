@@ -66,18 +66,20 @@ def test_no_documents(spark):
 def test_index_counts():
     rng = np.random.default_rng(5)
     codes = np.append(rng.integers(1, 6, 500), 0)
-    found = passages.FMIndex(codes).repeated(codes, np.arange(4, 500), 4)
+    found = passages.FMIndex(codes, 4).repeated(codes, np.arange(4, 500), 4)
     held = [tuple(codes[i - 4:i]) for i in range(4, 500)]
     everywhere = [tuple(codes[i:i + 4]) for i in range(497)]
     assert found.tolist() == [everywhere.count(x) > 1 for x in held]
 
 
-def test_merged_shards_order_all_strings():
+def test_merged_shards_order_repeated_strings():
     rng = np.random.default_rng(6)
     shards = [np.append(rng.integers(97, 99, n).astype(np.uint8), np.uint8(merging.END)) for n in (200, 1, 90)]
-    places, interval = merging.merged_intervals(shards, 6)
     data = np.concatenate(shards).tobytes()
-    inside = [(p, i) for p, i in zip(places, interval) if merging.END not in data[p:p + 6] and p + 6 <= len(data)]
-    strings = [data[p:p + 6] for p, _ in inside]
+    wanted = [p for p in range(len(data) - 6) if merging.END not in data[p:p + 6]]
+    places, interval = merging.merged_intervals(shards, np.array(wanted), 6)
+    every = [data[p:p + 6] for p in wanted]
+    assert sorted(places) == [p for p, s in zip(wanted, every) if every.count(s) > 1]
+    strings = [data[p:p + 6] for p in places]
     assert strings == sorted(strings)
-    assert len(set(strings)) == len({i for _, i in inside}) == len(set(zip(strings, [i for _, i in inside])))
+    assert len(set(strings)) == len(set(interval)) == len(set(zip(strings, interval)))
