@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import files, integrity, prices, reports, statements
+from ledgerline.operators import analysis, files, integrity, prices, reports, statements
 from ledgerline.operators.first_write import global_positions
 from ledgerline.plans import load
 from ledgerline.plans.warehouse import Warehouse, refresh
@@ -548,6 +548,35 @@ def stream_stock_prices(spark: SparkSession, landing_dir: str,
         "id", "ticker", "date", "open", "high", "low", "close", "volume")
 
 
+# -- analyses over several periods, companies or tables -----------------------------------
+
+def trailing_twelve_months(spark: SparkSession, landing_dir: str,
+                           warehouse_root: str | None = None) -> DataFrame:
+    """Revenue, net income and free cash flow over the last four quarters, per company and quarter."""
+    return analysis.trailing_twelve_months(_income(spark, landing_dir, warehouse_root),
+                                           _cash(spark, landing_dir, warehouse_root))
+
+
+def shareholder_returns(spark: SparkSession, landing_dir: str,
+                        warehouse_root: str | None = None) -> DataFrame:
+    """Year-end close, yearly return and deepest fall within the year per company."""
+    return analysis.shareholder_returns(_prices(spark, landing_dir, warehouse_root))
+
+
+def margins_by_business_model(spark: SparkSession, landing_dir: str,
+                              warehouse_root: str | None = None) -> DataFrame:
+    """Gross and net margins per business model and year, to compare financing companies with the rest."""
+    companies = (Warehouse(spark, warehouse_root).committed("companies") if warehouse_root
+                 else seed_companies(spark, landing_dir))
+    return analysis.margins_by_business_model(_income(spark, landing_dir, warehouse_root), companies)
+
+
+def price_gaps(spark: SparkSession, landing_dir: str,
+               warehouse_root: str | None = None) -> DataFrame:
+    """Days with stored prices per company and year against the days others traded, to spot stopped feeds."""
+    return analysis.price_gaps(_prices(spark, landing_dir, warehouse_root))
+
+
 # -- raw CSV extracts ---------------------------------------------------------------------
 
 def sink_raw_csv(spark: SparkSession, landing_dir: str, out_root: str | None = None) -> DataFrame:

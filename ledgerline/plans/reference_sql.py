@@ -586,6 +586,54 @@ FROM heads h JOIN maps m USING (run_id, source_file, period_pos)
 """
 
 # Query name -> reference SQL, for the jobs whose whole result it states.
+TRAILING_TWELVE_MONTHS_SQL = _with("""
+SELECT a.ticker, a.period_date,
+  (SELECT CASE WHEN count(revenue) = 4 THEN sum(revenue) END FROM earned b
+   WHERE b.ticker = a.ticker AND a.m - b.m IN (0, 3, 6, 9)) AS ttm_revenue,
+  (SELECT CASE WHEN count(net_income) = 4 THEN sum(net_income) END FROM earned b
+   WHERE b.ticker = a.ticker AND a.m - b.m IN (0, 3, 6, 9)) AS ttm_net_income,
+  (SELECT CASE WHEN count(free_cash_flow) = 4 THEN sum(free_cash_flow) END FROM flows b
+   WHERE b.ticker = a.ticker AND a.m - b.m IN (0, 3, 6, 9)) AS ttm_free_cash_flow
+FROM earned a""", STORED_CTES + """,
+earned AS (SELECT *, year(period_date) * 12 + month(period_date) AS m FROM income_statements
+  WHERE period_type = 'quarterly' QUALIFY row_number() OVER (PARTITION BY ticker, m ORDER BY period_date DESC) = 1),
+flows AS (SELECT *, year(period_date) * 12 + month(period_date) AS m FROM cash_flows
+  WHERE period_type = 'quarterly' QUALIFY row_number() OVER (PARTITION BY ticker, m ORDER BY period_date DESC) = 1)""")
+
+SHAREHOLDER_RETURNS_SQL = _with(f"""
+SELECT y.ticker, y.year, y.d AS year_end_date, y.c AS year_end_close,
+  {_ratio("(y.c - p.c)", "p.c", 2, 100)} AS return_pct, y.fall AS max_drawdown_pct
+FROM years y ASOF LEFT JOIN years p ON p.ticker = y.ticker AND p.year < y.year""", STORED_CTES + f""",
+days AS (SELECT ticker, date, close, CAST(date_trunc('year', date) AS DATE) AS year,
+    max(close) OVER (PARTITION BY ticker, year(date) ORDER BY date) AS peak
+  FROM stock_prices WHERE close IS NOT NULL),
+years AS (SELECT ticker, year, max(date) AS d, arg_max(close, date) AS c,
+    min(CASE WHEN peak > 0 THEN {_ratio("(close - peak)", "peak", 2, 100)} END) AS fall
+  FROM days GROUP BY ticker, year)""")
+
+MARGINS_BY_BUSINESS_MODEL_SQL = _with(f"""
+SELECT business_model, year, count(DISTINCT ticker) AS companies, sum(revenue) AS revenue,
+  {_ratio("sum(gross_profit) FILTER (revenue IS NOT NULL)", "sum(revenue) FILTER (gross_profit IS NOT NULL)", 2, 100)} AS gross_margin_pct,
+  {_ratio("sum(net_income) FILTER (revenue IS NOT NULL)", "sum(revenue) FILTER (net_income IS NOT NULL)", 2, 100)} AS net_margin_pct
+FROM annual_rows GROUP BY business_model, year""", STORED_CTES + f""",
+register AS ({SEED_COMPANIES_SQL}),
+annual_rows AS (SELECT i.*, CAST(date_trunc('year', period_date) AS DATE) AS year,
+    CASE lower({_TRIM.format("r.business_model")}) WHEN 'tpo' THEN 'TPO' WHEN 'loan' THEN 'Loan' WHEN 'mixed' THEN 'Mixed' ELSE 'Other' END AS business_model
+  FROM income_statements i LEFT JOIN register r ON r.ticker = i.ticker WHERE i.period_type = 'annual')""")
+
+PRICE_GAPS_SQL = _with("""
+SELECT g.ticker, make_date(g.y, 1, 1) AS year, g.days_present, g.peer_days, g.peer_days - g.days_present AS missing_days,
+  (SELECT max(o.days_present) FROM grid o WHERE o.ticker = g.ticker AND o.y <> g.y) AS best_other_year, g.last_date
+FROM grid g""", STORED_CTES + """,
+traded AS (SELECT DISTINCT date FROM stock_prices),
+firsts AS (SELECT ticker, min(date) AS first_date FROM stock_prices GROUP BY ticker),
+spans AS (SELECT ticker, first_date, unnest(range(year(first_date), (SELECT max(year(date)) + 1 FROM traded))) AS y FROM firsts),
+grid AS (SELECT s.ticker, s.y,
+    (SELECT count(*) FROM stock_prices p WHERE p.ticker = s.ticker AND year(p.date) = s.y) AS days_present,
+    (SELECT max(date) FROM stock_prices p WHERE p.ticker = s.ticker AND year(p.date) = s.y) AS last_date,
+    (SELECT count(*) FROM traded t WHERE year(t.date) = s.y AND t.date >= s.first_date) AS peer_days
+  FROM spans s)""")
+
 REFERENCE_SQL = {
     "normalize_prices": NORMALIZE_PRICES_SQL,
     "to_local_date": TO_LOCAL_DATE_SQL,
@@ -639,4 +687,8 @@ REFERENCE_SQL = {
     "quarterly_revenue_trends": QUARTERLY_REVENUE_TRENDS_SQL,
     "restatement_report": RESTATEMENT_REPORT_SQL,
     "price_restatements": PRICE_RESTATEMENTS_SQL,
+    "trailing_twelve_months": TRAILING_TWELVE_MONTHS_SQL,
+    "shareholder_returns": SHAREHOLDER_RETURNS_SQL,
+    "margins_by_business_model": MARGINS_BY_BUSINESS_MODEL_SQL,
+    "price_gaps": PRICE_GAPS_SQL,
 }
