@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import analysis, files, integrity, prices, reports, statements
+from ledgerline.operators import analysis, files, integrity, metrics, prices, reports, statements
 from ledgerline.operators.first_write import global_positions
 from ledgerline.plans import load
+from ledgerline.plans.metrics import plan_metrics
 from ledgerline.plans.warehouse import Warehouse, refresh
 from ledgerline.session import new_work_dir
-from ledgerline.sources.landing import Landing, known_tickers, only_runs, read_landing, run_order
+from ledgerline.sources.landing import Landing, known_tickers, only_runs, read_landing, read_table, run_order
 
 DEFAULT_HISTORY_START = "2019-01-01"
 DEFAULT_HISTORY_END = "2027-01-01"
@@ -249,6 +250,18 @@ def load_cash_flows(spark: SparkSession, landing_dir: str,
                       "capital_expenditure", "free_cash_flow"), warehouse_root)
 
 
+def load_solar_metrics(spark: SparkSession, landing_dir: str,
+                       warehouse_root: str | None = None) -> DataFrame:
+    """Load every run's operating metrics into a warehouse; return the stored table."""
+    wh = _warehouse(spark, warehouse_root, "warehouse")
+    wh.bootstrap()
+    landing = _landing(spark, landing_dir)
+    plan = plan_metrics(read_table(spark, landing_dir, "metric_lines"), landing.firms, landing.runs)
+    wh.apply_load(plan, wh.last_load_id() + 1, tables=("solar_metrics",))
+    return wh.committed("solar_metrics").select(
+        "id", "ticker", "period_date", "period_type", "installed_mw", "customers", "recurring_revenue")
+
+
 # -- reports over the refreshed tables -------------------------------------------
 
 def _refreshed(spark: SparkSession, landing_dir: str, table: str,
@@ -577,6 +590,15 @@ def price_gaps(spark: SparkSession, landing_dir: str,
     return analysis.price_gaps(_prices(spark, landing_dir, warehouse_root))
 
 
+def unit_economics(spark: SparkSession, landing_dir: str,
+                   warehouse_root: str | None = None) -> DataFrame:
+    """Operating metrics against statements: recurring share, revenue per customer, debt per megawatt."""
+    stored = (Warehouse(spark, warehouse_root).committed("solar_metrics") if warehouse_root
+              else load_solar_metrics(spark, landing_dir))
+    return metrics.unit_economics(stored, _income(spark, landing_dir, warehouse_root),
+                                  _balance(spark, landing_dir, warehouse_root))
+
+
 # -- raw CSV extracts ---------------------------------------------------------------------
 
 def sink_raw_csv(spark: SparkSession, landing_dir: str, out_root: str | None = None) -> DataFrame:

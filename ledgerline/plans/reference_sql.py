@@ -634,6 +634,43 @@ grid AS (SELECT s.ticker, s.y,
     (SELECT count(*) FROM traded t WHERE year(t.date) = s.y AND t.date >= s.first_date) AS peer_days
   FROM spans s)""")
 
+def _metric(name: str, kind: str) -> str:
+    text = _TRIM.format(name)
+    return f"CASE WHEN regexp_full_match({text}, '{_NUM}') THEN TRY_CAST({text} AS {kind}) END"
+
+
+def _metric_overflow(name: str, kind: str) -> str:
+    return f"coalesce(regexp_full_match({_TRIM.format(name)}, '{_NUM}') AND ({_metric(name, kind)}) IS NULL, false)"
+
+
+_SOLAR_METRICS = f"""
+metric_rows AS (SELECT m.*, r.landed_at, {_date10("period_end")} AS period_date,
+    {_metric("installed_mw", "DECIMAL(10,2)")} AS mw, {_metric("customers", "DECIMAL(20,0)")} AS people,
+    {_metric("recurring_revenue", "DECIMAL(20,2)")} AS recurring,
+    {_metric_overflow("installed_mw", "DECIMAL(10,2)")} OR {_metric_overflow("customers", "DECIMAL(20,0)")}
+      OR {_metric_overflow("recurring_revenue", "DECIMAL(20,2)")} AS too_large
+  FROM metric_lines m JOIN landing_runs r ON r.run_id = m.run_id),
+broken_runs AS (SELECT DISTINCT run_id FROM metric_rows
+  WHERE ticker IS NULL OR length(ticker) > 10 OR ticker NOT IN (SELECT ticker FROM firms WHERE ticker IS NOT NULL)
+     OR length(period_type) > 10 OR period_date IS NULL OR too_large OR abs(people) >= 2147483648),
+solar_metrics AS (SELECT ticker, period_date, period_type, mw AS installed_mw, CAST(people AS INTEGER) AS customers,
+    recurring AS recurring_revenue
+  FROM metric_rows WHERE run_id NOT IN (SELECT run_id FROM broken_runs)
+  QUALIFY row_number() OVER (PARTITION BY ticker, period_date, period_type ORDER BY landed_at, run_id, source_file, row_pos) = 1)"""
+
+# Ids are open, so the stored rows are stated without them.
+SOLAR_METRICS_SQL = f"WITH {_SOLAR_METRICS} SELECT * FROM solar_metrics"
+
+UNIT_ECONOMICS_SQL = _with(f"""
+SELECT s.ticker, s.period_date, s.installed_mw, s.customers, s.recurring_revenue, i.revenue, b.total_debt,
+  {_ratio("s.recurring_revenue", "i.revenue", 2, 100)} AS recurring_share_pct,
+  {_ratio("i.revenue", "CAST(s.customers AS DECIMAL(12,2))", 2)} AS revenue_per_customer,
+  {_ratio("b.total_debt", "s.installed_mw", 2)} AS debt_per_mw
+FROM solar_metrics s
+LEFT JOIN income_statements i ON i.ticker = s.ticker AND i.period_date = s.period_date AND i.period_type = 'annual'
+LEFT JOIN balance_sheets b ON b.ticker = s.ticker AND b.period_date = s.period_date AND b.period_type = 'annual'
+WHERE s.period_type = 'annual'""", STORED_CTES + "," + _SOLAR_METRICS)
+
 REFERENCE_SQL = {
     "normalize_prices": NORMALIZE_PRICES_SQL,
     "to_local_date": TO_LOCAL_DATE_SQL,
@@ -691,4 +728,5 @@ REFERENCE_SQL = {
     "shareholder_returns": SHAREHOLDER_RETURNS_SQL,
     "margins_by_business_model": MARGINS_BY_BUSINESS_MODEL_SQL,
     "price_gaps": PRICE_GAPS_SQL,
+    "unit_economics": UNIT_ECONOMICS_SQL,
 }

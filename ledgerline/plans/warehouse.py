@@ -115,7 +115,7 @@ class Warehouse:
     def last_load_id(self) -> int:
         """The largest load id in use; loads that were cut off count as well."""
         ids = [0]
-        for name in [*LOAD_ORDER, "load_log"]:
+        for name in [*TABLES, "load_log"]:
             fs, folder = self._fs_path(self.path(name))
             if fs.exists(folder):
                 names = [entry.getPath().getName() for entry in fs.listStatus(folder)]

@@ -115,7 +115,7 @@ STATEMENT_TABLES = {
     for feed in FEEDS
 }
 
-# Declared for completeness of the warehouse; nothing loads it yet.
+# Operating metrics that companies disclose; a refresh leaves them to a load of their own.
 SOLAR_METRICS = TableSpec(
     "solar_metrics",
     StructType([

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-LANDING_TABLES = ("firms", "landing_runs", "price_bars", "statement_cells")
+LANDING_TABLES = ("firms", "landing_runs", "price_bars", "statement_cells", "metric_lines")
 
 
 def duckdb_rows(landing_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
