@@ -25,8 +25,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies stays."""
-    return keep_one_of_each(docs)
+    """One document of each group stays whose members share 80% of their word sequences or more."""
+    return keep_one_of_each(docs, percent=80)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

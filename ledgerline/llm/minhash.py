@@ -10,6 +10,7 @@ candidates are linked only if their full sets are similar enough.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +24,9 @@ from ledgerline.llm.tokens import mixed, small_batches, text_bytes, word_hashes
 
 SHINGLE = 5
 PERCENT = 85  # of the union that two linked sets share
-COORDINATES = 64
-BAND = 4  # coordinates; a pair at the threshold meets in none of 16 bands in 7 of a million cases
+BAND = 4  # coordinates
+MISSED = 1e-5  # of the pairs at the threshold, at most this share meets in no band
 BLOCK = 4000  # sets compared in one task
-_ROUNDS = mixed(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _PLACES = mixed(np.arange(101, 101 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -44,17 +44,23 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*sets, words[:0]]), np.cumsum([0, *map(len, sets)])
 
 
-def sketches(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """One row of COORDINATES numbers for each set; all ones for an empty one."""
-    count = len(edges) - 1
-    out = np.full((count, COORDINATES), np.iinfo(np.uint64).max)
+def bands_for(percent: int) -> int:
+    """How many bands a sketch needs: the lower the threshold, the more."""
+    return math.ceil(math.log(MISSED) / math.log1p(-(min(percent, 99) / 100) ** BAND))
+
+
+def sketches(values: np.ndarray, edges: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """One row of numbers for each set, BAND for every band; all ones for an empty one."""
+    count, coordinates = len(edges) - 1, BAND * bands_for(percent)
+    rounds = mixed(np.arange(1, 2 * coordinates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    out = np.full((count, coordinates), np.iinfo(np.uint64).max)
     owner = np.repeat(np.arange(count), np.diff(edges))
-    for turn in range(2 * COORDINATES):
+    for turn in range(2 * coordinates):
         if not len(values):
             break
-        hashed = mixed(values ^ _ROUNDS[turn])
-        place = (hashed % np.uint64(COORDINATES)).astype(np.int64) if turn < COORDINATES else turn - COORDINATES
-        np.minimum.at(out.reshape(-1), owner * COORDINATES + place, np.uint64(turn << 56) | (hashed >> np.uint64(8)))
+        hashed = mixed(values ^ rounds[turn])
+        place = (hashed % np.uint64(coordinates)).astype(np.int64) if turn < coordinates else turn - coordinates
+        np.minimum.at(out.reshape(-1), owner * coordinates + place, np.uint64(turn << 48) | (hashed >> np.uint64(16)))
         waiting = (out == np.iinfo(np.uint64).max).any(axis=1)[owner]
         values, owner = values[waiting], owner[waiting]
     return out
@@ -70,11 +76,11 @@ def _node(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return mixed(sums[edges[1:]] - sums[edges[:-1]] + np.diff(edges).astype(np.uint64))
 
 
-def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in small_batches(batch, 2):
             values, edges = shingle_sets(part.column(2))
-            rows = sketches(values, edges).reshape(-1, COORDINATES // BAND, BAND)
+            rows = sketches(values, edges, percent).reshape(-1, bands_for(percent), BAND)
             bands = np.zeros(rows.shape[:2], np.uint64) + np.arange(rows.shape[1], dtype=np.uint64)
             for i in range(BAND):
                 bands = mixed(bands ^ rows[:, :, i])
@@ -122,14 +128,14 @@ def linked_groups(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     return group
 
 
-def _link_table(table: pa.Table) -> pa.Table:
+def _link_table(table: pa.Table, percent: int) -> pa.Table:
     """Links from each set of a task to the first of its group; sets of different candidate groups are not compared."""
     sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
     nodes, group = table.column("node").to_numpy(), table.column("candidate").to_numpy()
     order = np.argsort(group, kind="stable")
     a, b = [], []
     for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-        first = linked_groups([sets[i] for i in part])
+        first = linked_groups([sets[i] for i in part], percent)
         a.append(nodes[part])
         b.append(nodes[part[first]])
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
@@ -151,16 +157,17 @@ def _candidate_tasks(groups: DataFrame) -> DataFrame:
     return paired.where("blocks = 1 or other <> block").select("node", "mark", F.col("component").alias("candidate"), "task")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """Per row its id, the size of its shingle set, and its component.
 
-    The component is the smallest id reachable over links. Texts without words,
+    Two sets are linked if they share ``percent`` of their union or more. The
+    component is the smallest id reachable over links. Texts without words,
     null included, are linked with nothing and are their own component. Rows
     with the same set are linked whatever their ids. Sets are told apart by a
     64-bit number.
     """
     marked = docs.select(F.col(key).cast("bigint").alias("id"), F.xxhash64(key, text).alias("mark"), F.col(text).alias("text"))
-    seen = settled(marked.mapInArrow(_sketch_batches, "id bigint, mark bigint, n_shingles bigint, node bigint, bands array<bigint>"), "sketches")
+    seen = settled(marked.mapInArrow(lambda batches: _sketch_batches(batches, percent), "id bigint, mark bigint, n_shingles bigint, node bigint, bands array<bigint>"), "sketches")
     filled = seen.where("n_shingles > 0")
     nodes = filled.groupBy("node").agg(F.min("mark").alias("mark"), F.any_value("bands").alias("bands"))
     banded = settled(nodes.select("node", F.explode("bands").alias("band")), "bands")
@@ -172,7 +179,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Always a merge join: what is wanted grows with the documents.
     texts = marked.join(wanted.hint("merge"), "mark").select("node", "text")
     sets = texts.mapInArrow(_set_batches, "node bigint, shingles binary").dropDuplicates(["node"])
-    links = tasks.join(sets, "node").select("task", "candidate", "node", "shingles").groupBy("task").applyInArrow(_link_table, "a bigint, b bigint")
+    links = tasks.join(sets, "node").select("task", "candidate", "node", "shingles").groupBy("task").applyInArrow(
+        lambda table: _link_table(table, percent), "a bigint, b bigint")
     found = connected(links)
     placed = filled.select("node", "id").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = settled(placed.groupBy("component").agg(F.min("id").alias("component_id")), "names")
@@ -187,12 +195,12 @@ def duplicate_report(docs: DataFrame) -> DataFrame:
     return near_duplicates(docs).select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """The documents with one row of each component, the smallest id; its columns are kept.
 
     Rows that repeat both id and text are reduced to one as well. Texts without words stay.
     """
-    found = near_duplicates(docs, key, text)
+    found = near_duplicates(docs, key, text, percent)
     keep = settled(found.where("id <=> component_id").groupBy("mark").agg(F.max("n_shingles").alias("n")), "keep")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(key, text).alias("mark")).join(keep, "mark")
     once = Window.partitionBy("mark").orderBy("mark")

@@ -40,7 +40,7 @@ def _shingles(text):
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
-def _expected(texts):
+def _expected(texts, percent=85):
     sets = [_shingles(t) for _, t in texts]
     holders = {}
     for i, s in enumerate(sets):
@@ -53,7 +53,7 @@ def _expected(texts):
             for j in holders[x]:
                 if j < i:
                     shared[j] = shared.get(j, 0) + 1
-        links |= {(i, j) for j, n in shared.items() if 100 * n >= 85 * (len(s) + len(sets[j]) - n)}
+        links |= {(i, j) for j, n in shared.items() if 100 * n >= percent * (len(s) + len(sets[j]) - n)}
     place = groups_of(links, range(len(sets)))
     least = {}
     for i, (doc, _) in enumerate(texts):
@@ -68,10 +68,11 @@ def test_near_duplicates(documents, texts, monkeypatch, block):
     assert got == _expected(texts)
 
 
-def test_one_document_of_each_group_stays(documents, texts):
-    kept = minhash.keep_one_of_each(documents)
+@pytest.mark.parametrize("percent", [85, 80])
+def test_one_document_of_each_group_stays(documents, texts, percent):
+    kept = minhash.keep_one_of_each(documents, percent=percent)
     assert kept.columns == documents.columns
-    expected = {doc for doc, _, _, keep in _expected(texts) if keep}
+    expected = {doc for doc, _, _, keep in _expected(texts, percent) if keep}
     assert {r.doc_id for r in kept.select("doc_id").collect()} == expected
 
 
