@@ -4,7 +4,8 @@ Per host, the paths form a tree. Where a position holds many different, rarely
 repeated segments, these become one wildcard, so that paths turn into
 templates. Templates below one parent whose share of bad pages does not differ
 significantly from the parent's are judged together, and a template is blocked
-when its smoothed share of bad labelled pages is too high.
+when its smoothed share of bad labelled pages is too high. Templates without
+labels are judged with those of the nearest place above them that has some.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ DEPTH = 4  # segments with a place in the tree; those beyond count as one
 MANY = 20  # different segments at one place
 REPEATS = 5  # pages for each of them, below which they are variable
 SURE = 2.6  # standard errors between a template and its parent
-PRIOR = 10  # labelled pages that the parent's share of bad ones counts for
+PRIOR = 10  # labelled pages that the wider share of bad ones counts for
 TOO_BAD = 0.5
 
 
@@ -69,15 +70,20 @@ def templates(paths: DataFrame) -> DataFrame:
 
 def blocked_templates(pages: DataFrame) -> DataFrame:
     """Host and template of those to block, from pages with ``bad`` (null: not labelled)."""
-    counted = pages.where(F.col("bad").isNotNull()).groupBy("host", "template").agg(
-        F.count("*").alias("n"), F.sum(F.col("bad").cast("bigint")).alias("n_bad"))
-    placed = settled(counted.withColumn("parent", F.regexp_replace("template", "/[^/]*$", "")), "templates")
-    parents = placed.groupBy("host", "parent").agg(F.sum("n").alias("all_n"), F.sum("n_bad").alias("all_bad"))
+    placed = settled(pages.groupBy("host", "template").agg(F.count("bad").alias("n"), F.sum(F.col("bad").cast("bigint")).alias("n_bad")), "templates")
+    usual = placed.agg(F.try_divide(F.sum("n_bad"), F.sum("n"))).first()[0] or 0.0
+    parts = F.split("template", "/")
+    above = F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))), lambda i: F.array_join(F.slice(parts, F.lit(1), i), "/"))
+    below = placed.select("*", F.posexplode(above).alias("depth", "place"))
+    places = settled(below.where("n > 0").groupBy("host", "place").agg(F.sum("n").alias("all_n"), F.sum("n_bad").alias("all_bad")), "places")
+    nearest = below.join(places, ["host", "place"]).groupBy("host", "template", "n", "n_bad").agg(
+        F.max_by(F.struct("all_n", "all_bad"), "depth").alias("near")).select("host", "template", "n", "n_bad", "near.*")
     share = F.col("all_bad") / F.col("all_n")
-    apart = F.abs(F.col("n_bad") / F.col("n") - share) > SURE * F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) / F.col("n"))
+    merged = (F.col("all_bad") + PRIOR * F.lit(usual)) / (F.col("all_n") + PRIOR)
+    # Null, thus not apart, for templates without labels.
+    apart = F.abs(F.try_divide("n_bad", "n") - share) > SURE * F.sqrt(F.try_divide(F.greatest(share * (1 - share), F.lit(0.01)), F.col("n")))
     own = (F.col("n_bad") + PRIOR * share) / (F.col("n") + PRIOR)
-    return placed.join(parents, ["host", "parent"]).where(F.when(apart, own).otherwise(share) > TOO_BAD).select(
-        "host", "template", F.lit(True).alias("blocked"))
+    return nearest.where(F.when(apart, own).otherwise(merged) > TOO_BAD).select("host", "template", F.lit(True).alias("blocked"))
 
 
 def url_report(pages: DataFrame, labels: DataFrame) -> DataFrame:

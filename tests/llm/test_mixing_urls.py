@@ -94,3 +94,13 @@ def test_bad_templates_are_blocked(spark):
     labels = pages.where("page_id % 3 = 0").select("page_id", (F.col("page_id") % 2 == 0).alias("bad"))
     got = urls.url_report(pages, labels)
     assert {(r.template, r.verdict) for r in got.select("template", "verdict").distinct().collect()} == {("/ads/*", "block"), ("/news/*", "allow")}
+
+
+def test_pages_without_labels_share_the_verdict_of_their_branch(spark):
+    # Made up: small branches, one bad, one good, and one with a single label, which is too little to block it.
+    branches = {"host.org/ads/": (12, 8, True), "host.org/news/": (19, 16, False), "other.org/one/": (5, 1, True)}
+    rows = [(f"http://{place}{i}", bad if i < labelled else None) for place, (n, labelled, bad) in branches.items() for i in range(n)]
+    rows.append(("http://host.org/ads/old/1", None))
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id bigint, url string, bad boolean")
+    got = urls.url_report(pages.select("page_id", "url"), pages.where("bad is not null").select("page_id", "bad")).collect()
+    assert {(r.host, r.path.split("/")[1], r.verdict) for r in got} == {("host.org", "ads", "block"), ("host.org", "news", "allow"), ("other.org", "one", "allow")}
