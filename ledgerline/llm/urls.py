@@ -11,6 +11,7 @@ labels are judged with those of the nearest place above them that has some.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,6 @@ RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
-DEPTH = 4  # segments with a place in the tree; those beyond count as one
 MANY = 20  # different segments at one place
 REPEATS = 5  # pages for each of them, below which they are variable
 SURE = 2.6  # standard errors between a template and its parent
@@ -52,20 +52,26 @@ def templates(paths: DataFrame) -> DataFrame:
     """Add ``template``, the generalised path, to rows with ``host`` and ``path``.
 
     Level by level, counts by host, template so far and segment decide where
-    segments are variable. Only such counts are shuffled.
+    segments are variable. Only such counts are shuffled. A place with fewer
+    than MANY pages has nothing variable below it, so paths that reach one keep
+    the rest of their segments.
     """
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    rows = settled(paths.withColumn("parts", F.concat(F.slice(parts, 1, DEPTH), F.when(
-        F.size(parts) > DEPTH, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>")))).withColumn("template", F.lit("")), "paths")
-    for level in range(DEPTH):
-        part = F.get("parts", F.lit(level))
-        by_segment = rows.where(part.isNotNull()).groupBy("host", "template", part.alias("part")).count()
-        variable = (by_segment.groupBy("host", "template").agg(F.count("*").alias("different"), F.sum("count").alias("pages"))
-                    .where((F.col("different") >= MANY) & (F.col("pages") < REPEATS * F.col("different")))
-                    .select("host", "template", F.lit(True).alias("variable")))
-        rows = rows.join(settled(variable, "variable"), ["host", "template"], "left").withColumn("template", F.when(
-            part.isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.when(F.col("variable"), "*").otherwise(part)))).drop("variable")
-    return rows.withColumn("template", F.when(F.size("parts") > DEPTH, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))).drop("parts")
+    rows, done = settled(paths.withColumn("rest", parts).withColumn("template", F.lit("")), "paths"), []
+    part, goes_on = F.get("rest", F.lit(0)), F.size("rest") > 0
+    while True:
+        by_segment = rows.where(goes_on).groupBy("host", "template", part.alias("part")).count()
+        places = settled(by_segment.groupBy("host", "template").agg(F.count("*").alias("different"), F.sum("count").alias("pages")).where(F.col("pages") >= MANY)
+                         .select("host", "template", ((F.col("different") >= MANY) & (F.col("pages") < REPEATS * F.col("different"))).alias("variable")), "places")
+        if places.isEmpty():
+            break
+        placed = rows.join(places, ["host", "template"], "left")
+        done.append(placed.where(F.col("variable").isNull() | ~goes_on).drop("variable"))
+        rows = settled(placed.where(F.col("variable").isNotNull() & goes_on).withColumn(
+            "template", F.concat("template", F.lit("/"), F.when(F.col("variable"), "*").otherwise(part))).withColumn(
+            "rest", F.slice("rest", F.lit(2), F.size("rest"))).drop("variable"), "level")
+    whole = F.concat("template", F.array_join(F.transform("rest", lambda s: F.concat(F.lit("/"), s)), ""))
+    return reduce(DataFrame.unionByName, [*done, rows]).withColumn("template", whole).drop("rest")
 
 
 def blocked_templates(pages: DataFrame) -> DataFrame:

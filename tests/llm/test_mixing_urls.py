@@ -104,3 +104,11 @@ def test_pages_without_labels_share_the_verdict_of_their_branch(spark):
     pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id bigint, url string, bad boolean")
     got = urls.url_report(pages.select("page_id", "url"), pages.where("bad is not null").select("page_id", "bad")).collect()
     assert {(r.host, r.path.split("/")[1], r.verdict) for r in got} == {("host.org", "ads", "block"), ("host.org", "news", "allow"), ("other.org", "one", "allow")}
+
+
+def test_branches_are_told_apart_at_any_depth(spark):
+    # Made up: pages that differ from the sixth segment on, bad below /ads/ and good below /news/.
+    pages = spark.range(120).select(F.col("id").alias("page_id"), F.concat(
+        F.lit("http://host.org/a/b/c/d/e/"), F.when(F.col("id") % 2 == 0, "ads/").otherwise("news/"), F.col("id")).alias("url"))
+    got = urls.url_report(pages, pages.select("page_id", (F.col("page_id") % 2 == 0).alias("bad")))
+    assert {(r.template, r.verdict) for r in got.select("template", "verdict").distinct().collect()} == {("/a/b/c/d/e/ads/*", "block"), ("/a/b/c/d/e/news/*", "allow")}
