@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, embeddings, licenses, merging, minhash, mixing, passages, pii, quality, urls
+from ledgerline.llm import (
+    bpe, clustering, embeddings, language, licenses, merging, minhash, mixing, negatives, passages, pii, quality, urls,
+)
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -76,3 +78,24 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without byte strings of earlier documents."""
     return merging.repeated_bytes(_table(spark, folder, "documents"))
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector the rows of other labels that it matches nearly as well as its positives.
+
+    The labels follow the clusters of the vectors so closely that few others
+    would come near; every seventh row therefore moves on to the next of ten labels.
+    """
+    rows = _table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of all vectors, with distances and digests of the centroids."""
+    return clustering.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def detect_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them."""
+    return language.language_report(_table(spark, folder, "documents"))
