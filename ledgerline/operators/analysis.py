@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import year_start
 from ledgerline.functions.numeric import percent
 from ledgerline.functions.text import strip_space
+from ledgerline.operators.first_write import first_per_key
 from ledgerline.operators.reports import filter_annual
+from ledgerline.operators.statements import one_line_item
 
 BUSINESS_MODELS = ("TPO", "Loan", "Mixed")
+UNUSUAL_ITEMS = "Total Unusual Items Excluding Goodwill"
 
 
 def _latest_of_month(table: DataFrame, *measures: str) -> DataFrame:
@@ -93,3 +96,21 @@ def price_gaps(prices: DataFrame) -> DataFrame:
                         F.max("days_present").over(by_year.rowsBetween(1, Window.unboundedFollowing)))
     return rows.select("ticker", "year", "days_present", "peer_days", (F.col("peer_days") - F.col("days_present")).alias("missing_days"),
                        others.alias("best_other_year"), "last_date")
+
+
+def underlying_income(income: DataFrame, cells: DataFrame) -> DataFrame:
+    """Annual net income without one-off items, and both margins.
+
+    ``income`` holds stored rows with the ``run_id`` they came from. Within a
+    run the first line of a company and period is the one that was stored, which
+    leads back to the landed line and its unusual items. Charges are negative;
+    a line without such items had none.
+    """
+    line = ["run_id", "ticker", "period_date", "period_type"]
+    items = first_per_key(one_line_item(cells, "income", UNUSUAL_ITEMS, "unusual_items"), line, ("source_file", "period_pos"), ("unusual_items",))
+    rows = filter_annual(income).select(*line, "revenue", "net_income").join(filter_annual(items).select(*line, "unusual_items"), line, "left")
+    underlying = (F.col("net_income") - F.coalesce("unusual_items", F.lit(0).cast("decimal(20,2)"))).cast("decimal(21,2)")
+    return rows.withColumn("underlying_income", underlying).select(
+        "ticker", "period_date", "revenue", "net_income", "unusual_items", "underlying_income",
+        percent(F.col("net_income"), F.col("revenue"), 2).alias("net_margin_pct"),
+        percent(F.col("underlying_income"), F.col("revenue"), 2).alias("underlying_margin_pct"))

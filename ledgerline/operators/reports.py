@@ -10,7 +10,7 @@ quotient once, half away from zero. Reports are not globally sorted; use
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import year_start
 from ledgerline.functions.numeric import exact_mean, percent, rounded_ratio, rounded_ratio_double
 from ledgerline.functions.text import billions_label, margin_label
+from ledgerline.schemas import TABLES
 
 
 # -- filters -----------------------------------------------------------------
@@ -267,3 +268,36 @@ def restatements(lines: DataFrame, stored: DataFrame, feed_measures: Sequence[st
             .select(*key, F.col("m.measure").alias("measure"), "stored_run_id",
                     F.col("m.stored_value").alias("stored_value"), "run_id",
                     F.col("m.restated_value").alias("restated_value")))
+
+
+def scorecard(overview: DataFrame, closes: DataFrame, debt: DataFrame, cash: DataFrame) -> DataFrame:
+    """Each company's latest close, revenue with margin, leverage and free cash flow, with their dates.
+
+    One row per ticker of any of the four datasets. What a company has never
+    reported is NULL, with its date. Every dataset is reduced to one row per
+    ticker before they meet.
+    """
+    def latest(df: DataFrame, time_col: str, date: str, measure: str, *others: str) -> DataFrame:
+        row = F.max_by(F.struct(F.col(time_col).alias(date), measure, *others), F.when(F.col(measure).isNotNull(), F.col(time_col)))
+        return df.groupBy("ticker").agg(row.alias("row")).select("ticker", "row.*")
+
+    found = latest(closes, "date", "close_date", "close")
+    for part in (latest(overview, "period_date", "revenue_date", "revenue", "net_margin_pct"),
+                 latest(debt, "period_date", "debt_date", "debt_to_equity"),
+                 latest(cash, "period_date", "cash_date", "free_cash_flow")):
+        found = found.join(part, "ticker", "full_outer")
+    return found
+
+
+def stored_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every value of the stored fact tables as a row of its own, missing ones included."""
+    found = None
+    for name, rows in tables.items():
+        spec = TABLES[name]
+        date, *frequency = spec.key[1:]
+        value = lambda m: F.struct(F.lit(m).alias("measure"), F.col(m).cast("decimal(22,2)").alias("value"))
+        part = rows.select(F.lit(name).alias("table_name"), "ticker", F.col(date).alias("date"),
+                           (F.col(frequency[0]) if frequency else F.lit("daily")).alias("period_type"),
+                           F.inline(F.array(*[value(m) for m in spec.measures])))
+        found = part if found is None else found.unionAll(part)
+    return found

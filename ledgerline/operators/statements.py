@@ -136,6 +136,20 @@ def conform_statements(cells: DataFrame) -> DataFrame:
     return conform_lines(cells).drop("amount_overflow")
 
 
+def one_line_item(cells: DataFrame, feed: str, label: str, column: str) -> DataFrame:
+    """One vendor item of every line of a feed, read like the mapped ones; NULL where the line lacks it.
+
+    Columns: run_id, source_file, period_pos, ticker, period_type, period_date
+    and ``column``.
+    """
+    labelled = cells.where(F.col("feed") == feed).select(
+        *CELL_ID, "ticker", "feed", "period_type", "period_end",
+        F.when(strip_space(F.col("line_item")) == label, F.col("item_pos")).alias("place"), "cell")
+    lines = labelled.groupBy(*LINE_ID).agg(_line_head(), F.min_by("cell", "place").alias("cell"))
+    return lines.select(*LINE_ID, "head.ticker", "head.period_type", leading_date(F.col("head.period_end")).alias("period_date"),
+                        parse_amount(F.col("cell")).alias(column))
+
+
 def union_feeds(lines: DataFrame, feed: str = "income") -> DataFrame:
     """The lines of one feed over all tickers and both frequencies.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import analysis, files, integrity, metrics, prices, reports, statements
 from ledgerline.operators.first_write import global_positions
-from ledgerline.plans import load
+from ledgerline.plans import arrange, load, marts
 from ledgerline.plans.metrics import plan_metrics
 from ledgerline.plans.warehouse import Warehouse, refresh
 from ledgerline.session import new_work_dir
@@ -418,6 +418,12 @@ def profitability(spark: SparkSession, landing_dir: str,
     return reports.profitability(_income(spark, landing_dir, warehouse_root))
 
 
+def underlying_income(spark: SparkSession, landing_dir: str,
+                      warehouse_root: str | None = None) -> DataFrame:
+    """Annual net income with and without one-off items, read from the very landed line that was stored."""
+    return analysis.underlying_income(_income(spark, landing_dir, warehouse_root), _landing(spark, landing_dir).statement_cells)
+
+
 def debt_levels(spark: SparkSession, landing_dir: str,
                 warehouse_root: str | None = None) -> DataFrame:
     """Annual debt, equity and debt-to-equity per company."""
@@ -506,6 +512,15 @@ def materialize_marts(spark: SparkSession, landing_dir: str,
     return wh.materialize_marts()
 
 
+def maintain_warehouse(spark: SparkSession, landing_dir: str,
+                       warehouse_root: str | None = None) -> DataFrame:
+    """Refresh, then merge stored files by year or frequency; per table and part its rows and files."""
+    wh = _warehouse(spark, warehouse_root, "warehouse")
+    refresh(spark, _landing(spark, landing_dir), wh)
+    arrange.arrange(wh)
+    return arrange.merged_files(wh)
+
+
 def seed_companies(spark: SparkSession, landing_dir: str,
                    warehouse_root: str | None = None) -> DataFrame:
     """Load the company register into the companies table; returns the stored rows."""
@@ -540,13 +555,28 @@ def incremental_ingest(spark: SparkSession, landing_dir: str,
 
     Progress lives below the warehouse (stream checkpoint and load log), so
     calling this again with the same ``warehouse_root`` applies only runs
-    that landed since. Returns the per (run, table) log of all applied runs.
+    that landed since. Returns one row per applied run and table, whatever
+    other jobs have loaded into the warehouse.
     """
     from ledgerline.streaming.ingest import run_ingest
     root = warehouse_root or new_work_dir(spark, "ingest")
     wh = Warehouse(spark, root)
     run_ingest(spark, landing_dir, wh, checkpoint=f"{root}/_stream_checkpoint")
-    return wh.load_log()
+    return wh.audit()
+
+
+def live_scorecard(spark: SparkSession, landing_dir: str,
+                   warehouse_root: str | None = None) -> DataFrame:
+    """Stream landed runs into the warehouse and its marts; return each company's latest figures.
+
+    Runs that landed since the last call are applied as one load, and only what
+    they change is added to the marts. The figures are read from the marts.
+    """
+    from ledgerline.streaming.ingest import run_ingest
+    root = warehouse_root or new_work_dir(spark, "scorecard")
+    wh = Warehouse(spark, root)
+    run_ingest(spark, landing_dir, wh, checkpoint=f"{root}/_stream_checkpoint", runs_per_load=1000)
+    return reports.scorecard(*[wh.current_mart(mart) for mart in marts.MARTS])
 
 
 def stream_stock_prices(spark: SparkSession, landing_dir: str,
@@ -607,3 +637,23 @@ def sink_raw_csv(spark: SparkSession, landing_dir: str, out_root: str | None = N
     landing = _landing(spark, landing_dir)
     root = out_root or new_work_dir(spark, "raw-csv")
     return csv_files.sink_raw_csv(landing.price_bars, landing.statement_cells, landing.runs, root)
+
+
+def load_raw_csv(spark: SparkSession, raw_root: str, firms: DataFrame, runs: DataFrame,
+                 warehouse_root: str | None = None) -> DataFrame:
+    """Load every run's folder of raw CSV files; return each stored value of the four fact tables.
+
+    ``raw_root`` holds a folder ``run_id=N`` per run. File names decide the
+    table, each file's own header the columns. The files are read once, into
+    tables of landed rows, and then load as in a refresh: whole runs or nothing,
+    first write wins, and nothing new when the same folders are loaded again.
+    """
+    from ledgerline.sources import csv_files, folders
+    wh = _warehouse(spark, warehouse_root, "warehouse")
+    work = new_work_dir(spark, "raw-rows")
+    for name, rows in (("price_bars", csv_files.read_landed_prices(spark, raw_root)),
+                       ("statement_cells", csv_files.read_landed_statements(spark, raw_root))):
+        folders.write_new(rows, f"{work}/{name}.parquet")
+    refresh(spark, Landing(firms, runs, read_table(spark, work, "price_bars"), read_table(spark, work, "statement_cells")), wh, marts=False)
+    folders.remove_unneeded(spark, [f"{work}/price_bars.parquet", f"{work}/statement_cells.parquet"])
+    return reports.stored_values({table: wh.committed(table) for table in load.LOAD_ORDER})

@@ -671,7 +671,50 @@ LEFT JOIN income_statements i ON i.ticker = s.ticker AND i.period_date = s.perio
 LEFT JOIN balance_sheets b ON b.ticker = s.ticker AND b.period_date = s.period_date AND b.period_type = 'annual'
 WHERE s.period_type = 'annual'""", STORED_CTES + "," + _SOLAR_METRICS)
 
+UNDERLYING_INCOME_SQL = _with(f"""
+, unusual AS (
+  SELECT run_id, source_file, period_pos, value AS item
+  FROM cells WHERE label = 'Total Unusual Items Excluding Goodwill'
+  QUALIFY row_number() OVER (PARTITION BY run_id, source_file, period_pos ORDER BY item_pos) = 1),
+origin AS (
+  SELECT run_id, source_file, period_pos, ticker, period_date FROM line_batch WHERE table_name = 'income_statements'
+  AND period_type = 'annual' QUALIFY row_number() OVER (
+    PARTITION BY run_id, ticker, period_date ORDER BY source_file, period_pos) = 1),
+underlying AS (
+  SELECT i.ticker, i.period_date, i.revenue, i.net_income, u.item AS unusual_items,
+         i.net_income - coalesce(u.item, 0) AS underlying_income
+  FROM income_statements i JOIN origin o USING (run_id, ticker, period_date)
+  LEFT JOIN unusual u USING (run_id, source_file, period_pos) WHERE i.period_type = 'annual')
+SELECT *, {_ratio('net_income', 'revenue', 2, 100)} AS net_margin_pct,
+       {_ratio('underlying_income', 'revenue', 2, 100)} AS underlying_margin_pct
+FROM underlying""")
+
+# The latest row of each dashboard dataset per company.
+SCORECARD_SQL = _with(f"""
+, debt AS (SELECT ticker, period_date, {_ratio('total_debt', 'total_equity', 2)} AS ratio
+           FROM balance_sheets WHERE period_type = 'annual'),
+cash AS (SELECT ticker, period_date, free_cash_flow FROM cash_flows WHERE period_type = 'annual'),
+tickers AS (SELECT ticker FROM stock_prices UNION SELECT ticker FROM overview UNION SELECT ticker FROM debt UNION SELECT ticker FROM cash)
+SELECT t.ticker, c.date AS close_date, c.close, o.period_date AS revenue_date, o.revenue, o.net_margin_pct,
+       d.period_date AS debt_date, d.ratio AS debt_to_equity, f.period_date AS cash_date, f.free_cash_flow
+FROM tickers t
+LEFT JOIN (SELECT DISTINCT ON (ticker) * FROM stock_prices WHERE close IS NOT NULL ORDER BY ticker, date DESC) c USING (ticker)
+LEFT JOIN (SELECT DISTINCT ON (ticker) * FROM overview WHERE revenue IS NOT NULL ORDER BY ticker, period_date DESC) o USING (ticker)
+LEFT JOIN (SELECT DISTINCT ON (ticker) * FROM debt WHERE ratio IS NOT NULL ORDER BY ticker, period_date DESC) d USING (ticker)
+LEFT JOIN (SELECT DISTINCT ON (ticker) * FROM cash WHERE free_cash_flow IS NOT NULL ORDER BY ticker, period_date DESC) f USING (ticker)
+""", STORED_CTES + "," + _OVERVIEW)
+
+# Rows of each merged part; every part is small enough for one file on the test data.
+MAINTAINED_PARTS_SQL = _with("""
+SELECT 'stock_prices' AS table_name, strftime(date, '%Y') AS part, count(*) AS rows, 1 AS files FROM stock_prices GROUP BY ALL
+UNION ALL SELECT 'income_statements', period_type, count(*), 1 FROM income_statements GROUP BY ALL
+UNION ALL SELECT 'balance_sheets', period_type, count(*), 1 FROM balance_sheets GROUP BY ALL
+UNION ALL SELECT 'cash_flows', period_type, count(*), 1 FROM cash_flows GROUP BY ALL
+""")
+
 REFERENCE_SQL = {
+    "underlying_income": UNDERLYING_INCOME_SQL,
+    "live_scorecard": SCORECARD_SQL,
     "normalize_prices": NORMALIZE_PRICES_SQL,
     "to_local_date": TO_LOCAL_DATE_SQL,
     "nan_to_null": NAN_TO_NULL_SQL,

@@ -6,8 +6,10 @@ Layout below ``root`` (a shared folder every executor can reach)::
     stock_prices/load_id=N/                 fact tables, one partition per load
     income_statements/ balance_sheets/ cash_flows/ solar_metrics/
     load_log/load_id=N/                     per (run, table): offered, inserted, status
+    arranged/<table>/version=V/part=P/      rows of older loads, merged by year or frequency
+    arrangements/                           which of these folders are current
     marts/<mart>/version=V/                 dashboard datasets, one folder per version
-    mart_versions/                          which version of each mart is current
+    mart_versions/                          which versions make up each mart
 
 Parquet has no transactions, so loads are made safe to redo instead: every
 load writes its new rows into its own ``load_id`` partition and its log entry
@@ -15,6 +17,10 @@ last. A load cut off mid-write has no log entry, so readers of
 :meth:`Warehouse.committed` never see its rows; redoing it takes a new
 ``load_id``. A key already stored by a finished load is never written again
 (first write wins).
+
+Merged tables and marts follow the same pattern: new folders are written first,
+and one small file then makes them current. What they replace stays until the
+next change, for readers that opened it before.
 """
 
 from __future__ import annotations
@@ -22,33 +28,44 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ledgerline.operators import reports
 from ledgerline.operators.first_write import first_per_key, insert_if_absent, with_new_ids
-from ledgerline.plans import load
+from ledgerline.plans import load, marts
+from ledgerline.plans.marts import bring_up_to_date
+from ledgerline.sources import folders
 from ledgerline.schemas import (
-    BUSINESS_MODEL_MAX, COMPANIES, HEADQUARTERS_MAX, LOAD_ORDER, NAME_MAX, TABLES, TICKER_MAX,
+    BUSINESS_MODEL_MAX, COMPANIES, HEADQUARTERS_MAX, LOAD_ORDER, NAME_MAX, SOLAR_METRICS, TABLES, TICKER_MAX,
 )
 from ledgerline.session import shared_dir
-from ledgerline.sources.landing import Landing, only_runs
+from ledgerline.sources.landing import Landing, known_tickers, only_runs
 
 LOG_SCHEMA = StructType([
     StructField("run_id", LongType()), StructField("table_name", StringType()),
     StructField("rows_offered", LongType()), StructField("rows_inserted", LongType()),
     StructField("status", StringType()), StructField("max_id", LongType()),
-    StructField("load_id", LongType()),
+    StructField("load_id", LongType()), StructField("register", LongType()),
 ])
-MART_LOG_SCHEMA = StructType([
-    StructField("mart", StringType()), StructField("version", LongType()),
-    StructField("row_count", LongType()),
+ARRANGEMENT_SCHEMA = StructType([
+    StructField("arrangement", LongType()), StructField("table_name", StringType()),
+    StructField("folder", StringType()), StructField("last_load", LongType()),
 ])
-MARTS = ("income_overview", "close_history", "debt_levels", "cash_flow_overview")
+# Tables that loads write, and those of them that are merged by part.
+LOADED = (*LOAD_ORDER, SOLAR_METRICS.name, "load_log")
+ARRANGED = (*LOAD_ORDER, "load_log")
 AUDIT_COLUMNS = ("run_id", "table_name", "rows_offered", "rows_inserted", "status")
 
 
+def part_of(name: str) -> Column:
+    """What a table's rows are arranged by: the year of a price, the frequency of a statement."""
+    if name == "load_log":
+        return F.lit("log")
+    return F.col("period_type") if name != "stock_prices" else F.date_format("date", "yyyy")
+
+
 def _fact_schema(name: str) -> StructType:
     spec = TABLES[name]
     return StructType(list(spec.schema.fields) + [StructField("run_id", LongType()),
@@ -73,28 +90,56 @@ class Warehouse:
         if name == "load_log":
             return LOG_SCHEMA
         if name == "mart_versions":
-            return MART_LOG_SCHEMA
+            return marts.LOG_SCHEMA
         return _fact_schema(name)
 
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
     def exists(self, name: str) -> bool:
-        fs, hpath = self._fs_path(self.path(name))
-        return bool(fs.exists(hpath))
+        return folders.exists(self.spark, self.path(name))
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        """A table's own folder; columns that older files lack are NULL."""
+        if not self.exists(name):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def arranged(self, name: str) -> tuple[list[str], int]:
+        """The folders that hold a table's merged rows, and the last load whose rows are there."""
+        log = self._read("arrangements", ARRANGEMENT_SCHEMA).where(F.col("table_name") == name)
+        newest = log.groupBy("arrangement").agg(
+            F.collect_list("folder").alias("folders"), F.max("last_load").alias("last_load")) \
+            .orderBy(F.desc("arrangement")).first() if self.exists("arrangements") else None
+        return (newest.folders, newest.last_load) if newest else ([], 0)
+
+    def parts(self, name: str, finished: bool) -> DataFrame:
+        """A table that loads write, with the ``part`` each row is arranged by.
+
+        A filter on ``part`` or ``load_id`` is checked against folder names, so
+        the files of other parts and loads are not opened. With ``finished``
+        the rows of loads without a log entry are left out.
+        """
+        kept, last = self.arranged(name) if name in ARRANGED else ([], 0)
+        schema = self.schema(name)
+        recent = self._read(name, schema).where(F.col("load_id") > last)
+        if finished:
+            done = self.table("load_log").where(F.col("load_id") > last).select("load_id").distinct()
+            recent = recent.join(done, "load_id", "left_semi")
+        recent = recent.select(*schema.names, part_of(name).alias("part"))
+        if not kept:
+            return recent
+        base = f"{self.path('arranged')}/{name}"
+        merged = (self.spark.read.schema(StructType([*schema.fields, StructField("part", StringType())]))
+                  .option("basePath", base).parquet(*[f"{base}/{folder}" for folder in kept]))
+        return merged.select(*recent.columns).unionAll(recent)
 
     def table(self, name: str) -> DataFrame:
         """A stored table as written so far (all loads); empty until first written."""
-        if not self.exists(name):
-            return self.spark.createDataFrame([], self.schema(name))
-        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+        if name in LOADED:
+            return self.parts(name, finished=False).drop("part")
+        return self._read(name, self.schema(name))
 
     def committed(self, name: str) -> DataFrame:
         """Rows of loads that finished: a load without a log entry is ignored."""
-        done = self.table("load_log").select("load_id").distinct()
-        return self.table(name).join(done, "load_id", "left_semi")
+        return self.parts(name, finished=True).drop("part") if name in LOADED else self.table(name)
 
     # -- declaring tables ---------------------------------------------------------
 
@@ -106,59 +151,95 @@ class Warehouse:
         :meth:`schema` whether or not a load has written rows yet.
         """
         for name in [*TABLES, "load_log", "mart_versions"]:
-            fs, hpath = self._fs_path(self.path(name))
-            if not fs.exists(hpath):
-                fs.mkdirs(hpath)
+            folders.make(self.spark, self.path(name))
 
     # -- load bookkeeping ------------------------------------------------------------
 
+    def loads_on_disk(self, name: str) -> list[int]:
+        """Loads that have a folder of their own in a table, finished or cut off."""
+        return [int(n.removeprefix("load_id=")) for n in folders.names(self.spark, self.path(name))
+                if n.startswith("load_id=")]
+
     def last_load_id(self) -> int:
         """The largest load id in use; loads that were cut off count as well."""
-        ids = [0]
-        for name in [*TABLES, "load_log"]:
-            fs, folder = self._fs_path(self.path(name))
-            if fs.exists(folder):
-                names = [entry.getPath().getName() for entry in fs.listStatus(folder)]
-                ids += [int(n.removeprefix("load_id=")) for n in names if n.startswith("load_id=")]
-        return max(ids)
+        return max([self.last_finished_load(), *(i for name in LOADED for i in self.loads_on_disk(name))])
+
+    def last_finished_load(self) -> int:
+        return self.table("load_log").agg(F.max("load_id")).first()[0] or 0
 
     def applied_runs(self) -> DataFrame:
         return self.table("load_log").select("run_id").distinct()
 
-    def finished_runs(self, tables: Iterable[str] = LOAD_ORDER, status: str | None = None) -> DataFrame:
-        """Runs whose log names every one of these tables, if given with this status."""
+    def last_outcomes(self) -> DataFrame:
+        """Per run and table of a refresh: rows offered, status and company register of its last load, and all rows it ever inserted."""
+        last = F.max_by(F.struct("rows_offered", "status", "register"), "load_id").alias("last")
+        return (self.table("load_log").where(F.col("table_name").isin(*LOAD_ORDER))
+                .groupBy("run_id", "table_name").agg(last, F.sum("rows_inserted").alias("rows_inserted"))
+                .select("run_id", "table_name", "last.*", "rows_inserted"))
+
+    def audit(self) -> DataFrame:
+        """One row per applied run and table, however many loads it took."""
+        return self.last_outcomes().select(*AUDIT_COLUMNS)
+
+    def finished_runs(self, tables: Iterable[str] = LOAD_ORDER, retry_after: int | None = None) -> DataFrame:
+        """Runs whose log names every one of these tables.
+
+        ``retry_after`` is the present company register: runs that failed with
+        another one do not count, because their tickers may be known by now.
+        Nothing else about a landed run ever changes.
+        """
         tables = list(tables)
-        log = self.table("load_log").where(F.col("table_name").isin(tables))
-        if status is not None:
-            log = log.where(F.col("status") == status)
-        return (log.groupBy("run_id").agg(F.count_distinct("table_name").alias("n"))
-                .where(F.col("n") == len(tables)).select("run_id"))
+        outcomes = self.last_outcomes().where(F.col("table_name").isin(tables))
+        if retry_after is not None:
+            outcomes = outcomes.where((F.col("status") == "loaded") | F.col("register").eqNullSafe(F.lit(retry_after)))
+        return outcomes.groupBy("run_id").count().where(F.col("count") == len(tables)).select("run_id")
 
     def _id_bases(self, before_load: int) -> dict[str, int]:
-        """First free id per table, from the largest ids earlier loads logged.
+        """First free id of every table that holds rows, from the largest ids earlier loads logged.
 
         Reads only the small load log, not the tables themselves.
         """
-        rows = (self.table("load_log").where(F.col("load_id") < before_load)
+        rows = (self.table("load_log").where((F.col("load_id") < before_load) & F.col("max_id").isNotNull())
                 .groupBy("table_name").agg(F.max("max_id").alias("m")).collect())
-        return {r.table_name: int(r.m or 0) + 1 for r in rows}
+        return {r.table_name: int(r.m) + 1 for r in rows}
 
-    def _write_partition(self, df: DataFrame, name: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _write_partition(self, df: DataFrame, name: str, load_id: int) -> None:
+        (df.withColumn("load_id", F.lit(load_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(self.path(name)))
+        folders.written_here(f"{self.path(name)}/load_id={load_id}")
+
+    def absent(self, batch: DataFrame, name: str) -> DataFrame:
+        """Rows of ``batch`` whose key no finished load has stored.
+
+        Only stored keys between the batch's first and last date are read: of
+        merged prices the files of those years, of others the row groups whose
+        statistics overlap. The batch is read twice, so it should be kept.
+        """
+        key = TABLES[name].key
+        day = F.col(key[1])
+        first, last = batch.agg(F.min(day), F.max(day)).first()
+        if first is None:
+            return batch
+        stored = self.parts(name, finished=True).where(day.between(F.lit(first), F.lit(last)))
+        if name == "stock_prices":
+            stored = stored.where(F.col("part").between(f"{first.year:04}", f"{last.year:04}"))
+        return insert_if_absent(batch, stored, key)
 
     # -- loading ------------------------------------------------------------------------
 
     def apply_load(self, plan: load.LoadPlan, load_id: int,
                    tables: Iterable[str] = LOAD_ORDER,
-                   on_table_written: Callable[[str], None] | None = None) -> DataFrame:
+                   on_table_written: Callable[[str], None] | None = None,
+                   register: int | None = None) -> DataFrame:
         """Append the new rows of ``plan`` as load ``load_id`` and log it.
 
         For every table: rows of the plan whose key no finished load has
         stored are numbered above the largest stored id and written to
         partition ``load_id``, which must be new. The log
-        entry, written last, marks the load as done. Returns the log rows of
-        this load.
+        entry, written last, marks the load as done. ``register`` identifies
+        the company register that decided which tickers are known. Returns the
+        log rows of this load.
         """
         plan = plan.persisted()
         statuses = plan.statuses
@@ -166,11 +247,14 @@ class Warehouse:
 
         def write_table(name: str) -> DataFrame:
             spec = TABLES[name]
-            new_rows = insert_if_absent(plan.stored_table(name), self.committed(name), spec.key)
-            numbered = with_new_ids(new_rows, bases.get(name, 1))
-            out = numbered.select(*[f.name for f in spec.schema.fields], "run_id",
-                                  F.lit(load_id).cast("long").alias("load_id"))
-            self._write_partition(out, name)
+            rows = plan.stored_table(name)
+            if name in bases:
+                rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+                numbered = with_new_ids(self.absent(rows, name), bases[name])
+            else:
+                numbered = with_new_ids(rows, 1)
+            self._write_partition(numbered.select(*[f.name for f in spec.schema.fields], "run_id"), name, load_id)
+            rows.unpersist()
             if on_table_written is not None:
                 on_table_written(name)
             return (self.table(name).where(F.col("load_id") == load_id)
@@ -183,14 +267,12 @@ class Warehouse:
         for name in tables:
             counts = write_table(name)
             inserted = counts if inserted is None else inserted.unionByName(counts)
-        wanted = list(tables)
-        log = (statuses.where(F.col("table_name").isin(wanted))
+        log = (statuses.where(F.col("table_name").isin(tables))
                .join(inserted, ["run_id", "table_name"], "left")
                .select("run_id", "table_name", "rows_offered",
                        F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted"),
-                       "status", F.col("max_id").cast("long"),
-                       F.lit(load_id).cast("long").alias("load_id")))
-        self._write_partition(log, "load_log")
+                       "status", F.col("max_id").cast("long"), F.lit(register).cast("long").alias("register")))
+        self._write_partition(log, "load_log", load_id)
         plan.release()
         return self.load_log(load_id)
 
@@ -226,42 +308,11 @@ class Warehouse:
 
     def current_mart(self, mart: str) -> DataFrame:
         """The newest complete version of a mart."""
-        row = (self.table("mart_versions").where(F.col("mart") == mart)
-               .agg(F.max("version")).first())
-        if row is None or row[0] is None:
-            raise LookupError(f"mart {mart} has not been materialised")
-        return self.spark.read.parquet(f"{self.path('marts')}/{mart}/version={int(row[0])}")
+        return marts.current(self, mart)
 
     def materialize_marts(self) -> DataFrame:
-        """Compute the four dashboard datasets from the stored tables and write them.
-
-        Each mart goes to a new version folder; its entry in ``mart_versions``
-        is appended only after the folder is complete, so readers of
-        :meth:`current_mart` see either the old or the new version, never a
-        mix. Returns (mart, row_count) for the versions written.
-        """
-        prices = self.committed("stock_prices")
-        income = self.committed("income_statements")
-        balance = self.committed("balance_sheets")
-        cash = self.committed("cash_flows")
-        datasets = {
-            "income_overview": reports.income_overview(income),
-            "close_history": reports.close_history(prices),
-            "debt_levels": reports.debt_levels(balance),
-            "cash_flow_overview": reports.cash_flow_overview(cash),
-        }
-        last = self.table("mart_versions").agg(F.max("version")).first()
-        version = (int(last[0]) if last and last[0] is not None else 0) + 1
-        entries = []
-        for mart, df in datasets.items():
-            target = f"{self.path('marts')}/{mart}/version={version}"
-            df.write.mode("overwrite").parquet(target)
-            written = self.spark.read.parquet(target).count()
-            entries.append((mart, version, written))
-        log = self.spark.createDataFrame(entries, MART_LOG_SCHEMA)
-        log.write.mode("append").parquet(self.path("mart_versions"))
-        return (self.table("mart_versions").where(F.col("version") == version)
-                .select("mart", "row_count"))
+        """Compute the four dashboard datasets from the stored tables and write them; returns (mart, row_count)."""
+        return marts.write_whole(self)
 
     # -- SQL -----------------------------------------------------------------------------------
 
@@ -292,35 +343,39 @@ class Warehouse:
         return self.spark.sql(text)
 
 
+def register_of(firms: DataFrame) -> int:
+    """A number that changes when the register knows other tickers."""
+    return known_tickers(firms).agg(F.bit_xor(F.xxhash64("ticker"))).first()[0] or 0
+
+
 def refresh(spark: SparkSession, landing: Landing, warehouse: Warehouse,
             marts: bool = True) -> DataFrame:
     """Full refresh: seed companies, declare tables, load whatever is missing.
 
-    Runs with a table that is not loaded yet, because no job tried it or
-    because it failed, are loaded as one load in arrival order, with the
-    per-run rules (validation before writing, first write wins, a failed table
-    stops the run's later tables). So a run that failed on an unknown ticker
-    loads once the ticker is registered. Landed runs never change: those loaded
-    in full keep their logged statuses and insert nothing. Returns one row per
+    Runs with a table that no job has tried yet are loaded as one load in
+    arrival order, with the per-run rules (validation before writing, first
+    write wins, a failed table stops the run's later tables). Runs that failed
+    are tried again when the register has come to know other tickers. Landed
+    runs never change: all others keep their logged statuses and insert
+    nothing, and a refresh without such runs writes nothing. Returns one row per
     (run, table) of every landed run for this refresh.
     """
     shared_dir(spark)
     warehouse.bootstrap()
     warehouse.seed_companies(landing.firms)
     load_id = warehouse.last_load_id() + 1
-    logged = warehouse.finished_runs(status="loaded")
+    register = register_of(landing.firms)
+    logged = warehouse.finished_runs(retry_after=register)
     # The pending run ids are checkpointed so the load never re-reads the log it appends to.
     pending = landing.runs.select("run_id").join(logged, "run_id", "left_anti").checkpoint()
     if pending.limit(1).count() > 0:
-        warehouse.apply_load(load.plan_load(only_runs(landing, pending), chained=True), load_id)
+        warehouse.apply_load(load.plan_load(only_runs(landing, pending), chained=True), load_id, register=register)
     if marts:
-        warehouse.materialize_marts()
-    landed = landing.runs.select("run_id")
-    log = warehouse.table("load_log")
-    last = F.max_by(F.struct("rows_offered", F.when(F.col("load_id") == load_id, F.col("rows_inserted"))
-                             .otherwise(0).cast("long").alias("rows_inserted"), "status"), "load_id")
-    return (log.join(landed, "run_id", "left_semi").groupBy("run_id", "table_name").agg(last.alias("last"))
-            .select("run_id", "table_name", "last.*").select(*AUDIT_COLUMNS))
+        bring_up_to_date(warehouse)
+    now = warehouse.load_log(load_id).select("run_id", "table_name", F.col("rows_inserted").alias("now"))
+    return (warehouse.last_outcomes().join(landing.runs.select("run_id"), "run_id", "left_semi")
+            .join(now, ["run_id", "table_name"], "left")
+            .withColumn("rows_inserted", F.coalesce("now", F.lit(0)).cast("long")).select(*AUDIT_COLUMNS))
 
 
 def _partition_columns(fs, folder) -> list[str]:

@@ -17,12 +17,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
 LANDING_TABLES = ("firms", "landing_runs", "price_bars", "statement_cells")
 # The run register may arrive as several files (one per delivery).
 REGISTER_GLOB = "landing_runs*.parquet"
 
 
+def _columns(**types) -> StructType:
+    schema = StructType()
+    for name, kind in types.items():
+        schema.add(name, kind())
+    return schema
+
+
+# Streams need the columns of the fact tables before any file is read.
+FACT_SCHEMAS = {
+    "price_bars": _columns(
+        run_id=LongType, source_file=StringType, row_pos=IntegerType, ticker=StringType, bar_time=StringType,
+        open=DoubleType, high=DoubleType, low=DoubleType, close=DoubleType, volume=LongType),
+    "statement_cells": _columns(
+        run_id=LongType, source_file=StringType, ticker=StringType, feed=StringType, period_type=StringType,
+        period_end=StringType, period_pos=IntegerType, item_pos=IntegerType, line_item=StringType, cell=StringType),
+}
+
+
 @dataclass(frozen=True)
 class Landing:
     firms: DataFrame

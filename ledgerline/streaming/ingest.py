@@ -2,17 +2,17 @@
 
 A collector run is complete when its row in the run register lands; its
 price bars and statement cells are written before that and never change.
-The register is therefore the stream: a Structured Streaming file source
-reads new register files, and ``foreachBatch`` applies the runs of each
-micro-batch to the warehouse in arrival order (landed_at, then run_id),
-reading each run's rows from the landing tables by ``run_id`` (a pushed-down
-filter, or partition pruning when the landing area is partitioned by run).
+All three tables are streams. The register's stream sets the pace: for each of
+its micro-batches the streams of the fact tables first take in what has landed
+(see :mod:`ledgerline.streaming.arrivals`), so every row of a registered run is
+held by then. The batch's runs are then applied to the warehouse in arrival
+order (landed_at, then run_id), each reading only its own held rows.
 
 Exactly once: each applied run is one warehouse load whose log entry is
 written last. The load log is the saved progress. When a micro-batch is
 replayed after a stop, runs already in the log are skipped and a run cut off
-mid-write is redone under a new load id; its partial rows stay unread. The
-stream's own checkpoint records which register files were consumed.
+mid-write is redone under a new load id; its partial rows stay unread. Each
+stream's own checkpoint records which files were consumed.
 
 No watermark is used: the stored tables are the deduplication state, and a
 late run holding old, unseen days must still insert them.
@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerline.plans import load
-from ledgerline.plans.warehouse import Warehouse
+from ledgerline.plans.marts import bring_up_to_date
+from ledgerline.plans.warehouse import Warehouse, register_of
 from ledgerline.session import shared_dir
 from ledgerline.schemas import LOAD_ORDER
-from ledgerline.sources.landing import REGISTER_GLOB, Landing, read_landing
+from ledgerline.sources.landing import REGISTER_GLOB, Landing, read_table
+from ledgerline.streaming.arrivals import Arrivals
 
 RUN_SCHEMA = StructType([
     StructField("run_id", LongType()), StructField("landed_at", TimestampType()),
@@ -69,6 +71,7 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
                .orderBy("landed_at", "run_id")
                .checkpoint())
     load_id = warehouse.last_load_id()
+    register = register_of(landing.firms)
     applied = 0
 
     def apply(group: list[int]) -> None:
@@ -78,7 +81,7 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
         hook = None
         if on_table_written is not None:
             hook = (lambda table, g=group: on_table_written(g[-1], table))
-        warehouse.apply_load(plan, load_id, tables=tables, on_table_written=hook)
+        warehouse.apply_load(plan, load_id, tables=tables, on_table_written=hook, register=register)
         applied += len(group)
 
     group: list[int] = []
@@ -103,29 +106,36 @@ def run_ingest(spark: SparkSession, landing_dir: str, warehouse: Warehouse, chec
     (``availableNow``); call it again when new runs land. With ``every``
     (for example ``"10 minutes"``) it keeps running, polling for new register
     files at that interval, and the started query is returned. An ingest of all
-    tables also adds new companies and rewrites the marts with every batch.
+    tables also adds new companies and brings the marts up to date with every batch.
     ``register_glob`` selects the run register files or folders below
     ``landing_dir``; ``checkpoint`` holds the stream's progress. Consumed
     files are not read twice and applied runs are skipped.
     """
     shared_dir(spark)
     warehouse.bootstrap()
-    everything = tuple(tables) == LOAD_ORDER
+    tables = tuple(tables)
+    everything = tables == LOAD_ORDER
     # A glob in the path matches register files and register folders alike,
     # and is listed again on every trigger, so later deliveries are found.
     register = (spark.readStream.schema(RUN_SCHEMA)
                 .option("maxFilesPerTrigger", runs_per_trigger)
                 .parquet(f"{landing_dir.rstrip('/')}/{register_glob}"))
 
+    facts = ["price_bars"] * ("stock_prices" in tables or chained) + ["statement_cells"] * (set(tables) != {"stock_prices"})
+    arrivals = Arrivals(spark, landing_dir, f"{checkpoint.rstrip('/')}-arrivals")
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # Opened per micro-batch so files that landed since the stream started are listed.
-        landing = read_landing(spark, landing_dir)
+        for table in facts:
+            arrivals.take_in(table)
+        landing = Landing(read_table(spark, landing_dir, "firms"), batch, arrivals.rows("price_bars"), arrivals.rows("statement_cells"))
         if everything:
             warehouse.seed_companies(landing.firms)
         apply_runs(warehouse, landing, batch, tables=tables, chained=chained,
                    runs_per_load=runs_per_load, on_table_written=on_table_written)
         if everything:
-            warehouse.materialize_marts()
+            bring_up_to_date(warehouse)
+        for table in facts:
+            arrivals.release(table, warehouse.finished_runs(tables))
 
     writer = register.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     if every:
