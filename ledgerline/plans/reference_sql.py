@@ -712,6 +712,14 @@ UNION ALL SELECT 'balance_sheets', period_type, count(*), 1 FROM balance_sheets
 UNION ALL SELECT 'cash_flows', period_type, count(*), 1 FROM cash_flows GROUP BY ALL
 """)
 
+# Each table as its own load job stores it, without ids.
+LOADED_ALONE_SQL = {
+    "stock_prices": _with("SELECT ticker, date, open, high, low, close, volume FROM alone_stock_prices", STORED_ALONE_CTES),
+} | {
+    table: _with(f"SELECT ticker, period_date, period_type, {', '.join(c for _, c in _MAP[feed])} FROM alone_{table}", STORED_ALONE_CTES)
+    for feed, table in _TABLE.items()
+}
+
 REFERENCE_SQL = {
     "underlying_income": UNDERLYING_INCOME_SQL,
     "live_scorecard": SCORECARD_SQL,

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pathlib
+
 from pyspark.sql import functions as F
 
+from ledgerline.plans import jobs
 from ledgerline.sources.csv_files import (
-    read_price_csv, read_statement_csv, render_statement_files, sink_raw_csv, write_text_files,
+    read_landed_statements, read_price_csv, read_statement_csv, render_statement_files, sink_raw_csv, write_text_files,
 )
 from ledgerline.sources.landing import read_landing
-from tests.landing_builder import bars, firm, statement, ts, write_landing
+from tests.landing_builder import FIRMS, RUNS, bars, firm, statement, ts, write_landing
 
 KEYS = ("run_id", "source_file")
 
@@ -59,3 +62,39 @@ def test_line_break_in_a_field_is_no_new_record(spark, scratch):
     landing = read_landing(spark, f"{scratch}/landing")
     written = sink_raw_csv(landing.price_bars, cells, landing.runs, f"{scratch}/raw").collect()
     assert sorted(r.rows for r in written) == [1, 2]
+
+
+def test_raw_folders_load_like_landed_rows(spark, scratch):
+    """Columns are found by each file's own header, fields may be quoted, and a second load adds nothing."""
+    raw = f"{scratch}/raw"
+    # Made up: files with other column orders, quoted fields, unknown columns, and one that no suffix routes.
+    files = {
+        "run_id=1/AAA_stock_prices.csv": 'close,date,ticker,note,open,high,low,volume\n'
+                                         '2.005,2024-01-02,AAA,"a, ""b""\nc",1,3,0.5,100.0\nNaN,2024-01-03,"AAA",,,,,\n',
+        "run_id=1/AAA_income_annual.csv": 'ticker,"Total Revenue",period_type,period_date, EBITDA \r\nAAA,"1,5",annual,2023-12-31,7\r\nAAA,12,annual,2022-12-31,""\r\n',
+        "run_id=1/AAA_balance_annual_old.csv": "period_date,Total Debt,ticker,period_type\n2023-12-31,1,AAA,annual\n",
+        "run_id=2/AAA_stock_prices.csv": "ticker,date,open,high,low,close,volume\nAAA,2024-01-02,9,9,9,9,9\nAAA,2024-01-04,4,4,4,4,4\n",
+        "run_id=3/AAA_stock_prices.csv": "ticker,date,open,high,low,close,volume\nAAA,2024-01-05,5,5,5,what,5\n",
+    }
+    for name, text in files.items():
+        path = pathlib.Path(raw, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, newline="")
+    firms = spark.createDataFrame([firm("AAA")], FIRMS)
+    runs = spark.createDataFrame([(i, ts(f"2024-02-0{i} 00:00:00"), "v1", ["AAA"]) for i in (1, 2, 3)], RUNS)
+    values = jobs.load_raw_csv(spark, raw, firms, runs, f"{scratch}/wh").collect()
+    found = {(r.table_name, str(r.date), r.measure): None if r.value is None else str(r.value) for r in values}
+    assert len(found) == len(values) == 3 * 5 + 2 * 5
+    assert found["stock_prices", "2024-01-02", "close"] == "2.01" and found["stock_prices", "2024-01-02", "volume"] == "100.00"
+    assert found["stock_prices", "2024-01-03", "close"] is None and found["stock_prices", "2024-01-04", "open"] == "4.00"
+    assert found["income_statements", "2023-12-31", "revenue"] is None and found["income_statements", "2023-12-31", "ebitda"] == "7.00"
+    assert found["income_statements", "2022-12-31", "revenue"] == "12.00" and found["income_statements", "2022-12-31", "ebitda"] is None
+    assert sorted(jobs.load_raw_csv(spark, raw, firms, runs, f"{scratch}/wh").collect()) == sorted(values)
+
+
+def test_nothing_and_empty_text_stay_apart(spark, scratch):
+    folder = pathlib.Path(scratch, "raw", "run_id=1")
+    folder.mkdir(parents=True)
+    (folder / "A_income_annual.csv").write_text('period_date,One,Two,ticker,period_type\n2024-12-31,,"",A,annual\n')
+    cells = read_landed_statements(spark, f"{scratch}/raw").select("line_item", "cell").collect()
+    assert sorted(tuple(r) for r in cells) == [("One", None), ("Two", "")]

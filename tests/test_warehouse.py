@@ -127,6 +127,32 @@ def test_ingest_picks_up_runs_that_land_later(spark, data_dir, scratch):
     assert wh.load_log().where(F.col("rows_inserted") > 0).count() > 0
 
 
+def test_price_bars_arrive_as_a_stream(spark, scratch):
+    """Rows that land before their run is complete are held, and a restart reads no file again."""
+    import os
+
+    from ledgerline.streaming.ingest import run_ingest
+    from tests.landing_builder import BARS, RUNS, bars, firm, ts, write_landing
+    run = lambda i: (i, ts(f"2024-01-0{i} 00:00:00"), "v1", ["AAA"])
+    landing = write_landing(spark, f"{scratch}/landing", [firm("AAA")], [run(1)],
+                            bars(1, "AAA", [("2023-12-29", 1.0)]) + bars(2, "AAA", [("2023-12-29", 9.0)]), [])
+    deliver = lambda name, schema, rows: spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/{name}.parquet")
+    closes = lambda: {str(r.date): float(r.close) for r in jobs.stream_stock_prices(spark, landing, f"{scratch}/wh").collect()}
+    assert closes() == {"2023-12-29": 1.0}
+    held = f"{scratch}/wh/_prices_checkpoint-arrivals/price_bars/held"
+    folders = lambda: sorted(f for batch in os.listdir(held) for f in os.listdir(f"{held}/{batch}") if f.startswith("run_id="))
+    assert folders() == ["run_id=2"]  # its run has not landed yet
+    deliver("price_bars_later", BARS, bars(2, "AAA", [("2023-12-30", 2.0)], source_file="AAA_more_stock_prices.csv"))
+    assert closes() == {"2023-12-29": 1.0}
+    deliver("landing_runs_later", RUNS, [run(2)])
+    assert closes() == {"2023-12-29": 1.0, "2023-12-30": 2.0}
+    assert folders() == []
+    assert closes() == {"2023-12-29": 1.0, "2023-12-30": 2.0}
+    # The same runs through a warehouse of their own, in one go.
+    run_ingest(spark, landing, Warehouse(spark, f"{scratch}/fresh"), f"{scratch}/fresh-progress", tables=("stock_prices",), chained=False)
+    assert Warehouse(spark, f"{scratch}/fresh").committed("stock_prices").count() == 2
+
+
 def test_long_running_ingest(spark, data_dir, scratch):
     from ledgerline.streaming.ingest import run_ingest
     landing = f"{data_dir}/sf0.001"
