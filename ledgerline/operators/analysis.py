@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import year_start
-from ledgerline.functions.numeric import percent
+from ledgerline.functions.numeric import percent, rounded_ratio, rounded_ratio_double
 from ledgerline.functions.text import strip_space
 from ledgerline.operators.first_write import first_per_key
 from ledgerline.operators.reports import filter_annual
@@ -14,6 +14,7 @@ from ledgerline.operators.statements import one_line_item
 
 BUSINESS_MODELS = ("TPO", "Loan", "Mixed")
 UNUSUAL_ITEMS = "Total Unusual Items Excluding Goodwill"
+SHARES = "Ordinary Shares Number"
 
 
 def _latest_of_month(table: DataFrame, *measures: str) -> DataFrame:
@@ -98,19 +99,87 @@ def price_gaps(prices: DataFrame) -> DataFrame:
                        others.alias("best_other_year"), "last_date")
 
 
+def with_landed_item(stored: DataFrame, cells: DataFrame, feed: str, label: str, column: str) -> DataFrame:
+    """Annual stored rows with a vendor item that is not stored, from the very line that each row came from.
+
+    ``stored`` holds the ``run_id`` of every row. Within a run the first line of
+    a company and period is the one that was stored, which leads back to it.
+    """
+    line = ["run_id", "ticker", "period_date", "period_type"]
+    items = first_per_key(one_line_item(cells, feed, label, column), line, ("source_file", "period_pos"), (column,))
+    return filter_annual(stored).join(filter_annual(items).select(*line, column), line, "left")
+
+
 def underlying_income(income: DataFrame, cells: DataFrame) -> DataFrame:
     """Annual net income without one-off items, and both margins.
 
-    ``income`` holds stored rows with the ``run_id`` they came from. Within a
-    run the first line of a company and period is the one that was stored, which
-    leads back to the landed line and its unusual items. Charges are negative;
-    a line without such items had none.
+    Charges are negative; a line without such items had none.
     """
-    line = ["run_id", "ticker", "period_date", "period_type"]
-    items = first_per_key(one_line_item(cells, "income", UNUSUAL_ITEMS, "unusual_items"), line, ("source_file", "period_pos"), ("unusual_items",))
-    rows = filter_annual(income).select(*line, "revenue", "net_income").join(filter_annual(items).select(*line, "unusual_items"), line, "left")
+    rows = with_landed_item(income, cells, "income", UNUSUAL_ITEMS, "unusual_items")
     underlying = (F.col("net_income") - F.coalesce("unusual_items", F.lit(0).cast("decimal(20,2)"))).cast("decimal(21,2)")
     return rows.withColumn("underlying_income", underlying).select(
         "ticker", "period_date", "revenue", "net_income", "unusual_items", "underlying_income",
         percent(F.col("net_income"), F.col("revenue"), 2).alias("net_margin_pct"),
         percent(F.col("underlying_income"), F.col("revenue"), 2).alias("underlying_margin_pct"))
+
+
+def daily_valuation(prices: DataFrame, income: DataFrame, balance: DataFrame, cells: DataFrame, runs: DataFrame) -> DataFrame:
+    """What the market pays each day for a company's sales, profit and equity, by the annual figures known then.
+
+    A row is known from the day after its run landed. Prices and statements are
+    laid in one order of days per company, in which the latest period so far is
+    carried along, so no price row is ever paired with every statement.
+    """
+    landed = runs.select("run_id", F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int")).alias("date"))
+    period = F.col("period_date")
+    earned = filter_annual(income).join(landed, "run_id").select("ticker", "date", F.struct(period, "revenue", "net_income").alias("earned"))
+    shares = F.when(F.col("shares") > 0, F.col("shares")).alias("shares")
+    owned = with_landed_item(balance, cells, "balance", SHARES, "shares").join(landed, "run_id").select(
+        "ticker", "date", F.struct(period, "total_equity", shares).alias("owned"))
+    days = prices.where("close is not null").select("ticker", "date", "close")
+    rows = days.unionByName(earned, allowMissingColumns=True).unionByName(owned, allowMissingColumns=True)
+    # On the day of landing prices come first, so they do not see the new figures yet.
+    so_far = Window.partitionBy("ticker").orderBy("date", F.col("close").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    known = rows.select("ticker", "date", "close", F.max("earned").over(so_far).alias("earned"), F.max("owned").over(so_far).alias("owned")).where("close is not null")
+    value = (F.col("close") * F.col("owned.shares")).cast("decimal(31,4)")
+    times = lambda part: rounded_ratio(F.col("market_value"), F.col(part), 2, scale=4).cast("double")
+    return known.withColumn("market_value", value).select(
+        "ticker", "date", "close", F.col("earned.period_date").alias("income_date"), F.col("owned.period_date").alias("balance_date"), "market_value",
+        times("earned.revenue").alias("price_to_sales"), times("earned.net_income").alias("price_to_earnings"), times("owned.total_equity").alias("price_to_book"))
+
+
+def cash_runway(balance: DataFrame, income: DataFrame, cash_flows: DataFrame) -> DataFrame:
+    """Net debt against a year's EBITDA, and the months that cash lasts at the year's burn, per quarter."""
+    def year_sum(table: DataFrame, measure: str, column: str) -> DataFrame:
+        year = Window.partitionBy("ticker", F.col("month") % 3).orderBy("month").rangeBetween(-9, 0)
+        total = F.when(F.count(measure).over(year) == 4, F.sum(measure).over(year)).cast("decimal(22,2)")
+        return _latest_of_month(table, measure).select("ticker", "month", total.alias(column))
+
+    rows = _latest_of_month(balance, "total_debt", "cash")
+    for part in (year_sum(income, "ebitda", "ttm_ebitda"), year_sum(cash_flows, "free_cash_flow", "ttm_free_cash_flow")):
+        rows = rows.join(part, ["ticker", "month"], "left")
+    burn = F.when(F.col("ttm_free_cash_flow") < 0, -F.col("ttm_free_cash_flow"))
+    return rows.withColumn("net_debt", (F.col("total_debt") - F.col("cash")).cast("decimal(21,2)")).select(
+        "ticker", "period_date", "cash", "net_debt", "ttm_ebitda", "ttm_free_cash_flow",
+        rounded_ratio_double(F.col("net_debt"), F.col("ttm_ebitda"), 2).alias("net_debt_to_ebitda"),
+        rounded_ratio_double(F.col("cash"), burn, 2, multiplier=12).alias("runway_months"))
+
+
+def growth_vs_market(income: DataFrame) -> DataFrame:
+    """A company's revenue growth beside that of all others together, with its gross margin of both years.
+
+    The others' sums are the year's totals less the company's own part, so no
+    company meets another one's rows.
+    """
+    year = year_start(F.col("period_date"))
+    years = filter_annual(income).groupBy("ticker", year.alias("year")).agg(
+        F.max(F.struct("period_date", "revenue", "gross_profit")).alias("row")).select("ticker", "year", "row.revenue", "row.gross_profit").where("revenue is not null")
+    before = years.select("ticker", F.add_months("year", 12).alias("year"), F.col("revenue").alias("prev_revenue"), F.col("gross_profit").alias("prev_gross_profit"))
+    both = years.join(before, ["ticker", "year"])
+    totals = both.groupBy("year").agg(F.count("*").alias("companies"), F.sum("revenue").alias("total"), F.sum("prev_revenue").alias("prev_total"))
+    growth = lambda now, then: percent(now - then, then, 2)
+    others, prev_others = F.col("total") - F.col("revenue"), F.col("prev_total") - F.col("prev_revenue")
+    return both.join(totals, "year").select(
+        "ticker", "year", growth(F.col("revenue"), F.col("prev_revenue")).alias("growth_pct"), (F.col("companies") - 1).alias("peers"),
+        growth(others, prev_others).alias("market_growth_pct"), percent(F.col("gross_profit"), F.col("revenue"), 2).alias("gross_margin_pct"),
+        percent(F.col("prev_gross_profit"), F.col("prev_revenue"), 2).alias("prev_gross_margin_pct"))

@@ -620,6 +620,28 @@ def price_gaps(spark: SparkSession, landing_dir: str,
     return analysis.price_gaps(_prices(spark, landing_dir, warehouse_root))
 
 
+def daily_valuation(spark: SparkSession, landing_dir: str,
+                    warehouse_root: str | None = None) -> DataFrame:
+    """Each day's share price against the latest annual figures known by then."""
+    landing = _landing(spark, landing_dir)
+    return analysis.daily_valuation(
+        _prices(spark, landing_dir, warehouse_root), _income(spark, landing_dir, warehouse_root),
+        _balance(spark, landing_dir, warehouse_root), landing.statement_cells, landing.runs)
+
+
+def cash_runway(spark: SparkSession, landing_dir: str,
+                warehouse_root: str | None = None) -> DataFrame:
+    """Net debt against a year's EBITDA and the months a company's cash lasts, per quarter."""
+    return analysis.cash_runway(_balance(spark, landing_dir, warehouse_root), _income(spark, landing_dir, warehouse_root),
+                                _cash(spark, landing_dir, warehouse_root))
+
+
+def growth_vs_market(spark: SparkSession, landing_dir: str,
+                     warehouse_root: str | None = None) -> DataFrame:
+    """Each company's revenue growth against that of all other companies, per year."""
+    return analysis.growth_vs_market(_income(spark, landing_dir, warehouse_root))
+
+
 def unit_economics(spark: SparkSession, landing_dir: str,
                    warehouse_root: str | None = None) -> DataFrame:
     """Operating metrics against statements: recurring share, revenue per customer, debt per megawatt."""

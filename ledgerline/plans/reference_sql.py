@@ -689,6 +689,58 @@ SELECT *, {_ratio('net_income', 'revenue', 2, 100)} AS net_margin_pct,
        {_ratio('underlying_income', 'revenue', 2, 100)} AS underlying_margin_pct
 FROM underlying""")
 
+DAILY_VALUATION_SQL = _with(f"""
+SELECT ticker, date, close, income_date, balance_date, close * shares AS market_value,
+  {_ratio("close * shares * 100", "revenue * 100", 2)} AS price_to_sales,
+  {_ratio("close * shares * 100", "net_income * 100", 2)} AS price_to_earnings,
+  {_ratio("close * shares * 100", "total_equity * 100", 2)} AS price_to_book
+FROM (SELECT p.ticker, p.date, p.close, i.period_date AS income_date, i.revenue, i.net_income, b.period_date AS balance_date, b.total_equity, b.shares
+  FROM stock_prices p
+  LEFT JOIN LATERAL (SELECT * FROM known_income k WHERE k.ticker = p.ticker AND k.known < p.date ORDER BY period_date DESC LIMIT 1) i ON true
+  LEFT JOIN LATERAL (SELECT * FROM known_balance k WHERE k.ticker = p.ticker AND k.known < p.date ORDER BY period_date DESC LIMIT 1) b ON true
+  WHERE p.close IS NOT NULL)""", STORED_CTES + """,
+known_income AS (SELECT i.*, CAST(r.landed_at AS DATE) AS known FROM income_statements i JOIN landing_runs r USING (run_id) WHERE period_type = 'annual'),
+balance_lines AS (SELECT run_id, source_file, period_pos, ticker, period_date FROM line_batch
+  WHERE table_name = 'balance_sheets' AND period_type = 'annual'
+  QUALIFY row_number() OVER (PARTITION BY run_id, ticker, period_date ORDER BY source_file, period_pos) = 1),
+share_cells AS (SELECT run_id, source_file, period_pos, value FROM cells WHERE label = 'Ordinary Shares Number'
+  QUALIFY row_number() OVER (PARTITION BY run_id, source_file, period_pos ORDER BY item_pos) = 1),
+known_balance AS (SELECT b.*, CAST(r.landed_at AS DATE) AS known, CASE WHEN s.value > 0 THEN s.value END AS shares
+  FROM balance_sheets b JOIN landing_runs r USING (run_id) JOIN balance_lines USING (run_id, ticker, period_date)
+  LEFT JOIN share_cells s USING (run_id, source_file, period_pos) WHERE b.period_type = 'annual')""")
+
+
+def _year_sum(table: str, measure: str) -> str:
+    return (f"(SELECT CASE WHEN count({measure}) = 4 THEN sum({measure}) END FROM {table} x "
+            "WHERE x.ticker = b.ticker AND b.m - x.m IN (0, 3, 6, 9))")
+
+
+def _quarters(table: str) -> str:
+    return (f"SELECT *, year(period_date) * 12 + month(period_date) AS m FROM {table} WHERE period_type = 'quarterly' "
+            "QUALIFY row_number() OVER (PARTITION BY ticker, m ORDER BY period_date DESC) = 1")
+
+
+CASH_RUNWAY_SQL = _with(f"""
+SELECT *, {_ratio("net_debt", "ttm_ebitda", 2)} AS net_debt_to_ebitda,
+  CASE WHEN ttm_free_cash_flow < 0 THEN {_ratio("cash", "-ttm_free_cash_flow", 2, 12)} END AS runway_months
+FROM (SELECT b.ticker, b.period_date, b.cash, b.total_debt - b.cash AS net_debt,
+        {_year_sum("earned", "ebitda")} AS ttm_ebitda, {_year_sum("flows", "free_cash_flow")} AS ttm_free_cash_flow
+      FROM owed b)""", STORED_CTES + f""",
+earned AS ({_quarters("income_statements")}), flows AS ({_quarters("cash_flows")}), owed AS ({_quarters("balance_sheets")})""")
+
+GROWTH_VS_MARKET_SQL = _with(f"""
+SELECT ticker, make_date(y, 1, 1) AS year, {_ratio("revenue - before", "before", 2, 100)} AS growth_pct, peers,
+  {_ratio("others - others_before", "others_before", 2, 100)} AS market_growth_pct,
+  {_ratio("gross_profit", "revenue", 2, 100)} AS gross_margin_pct, {_ratio("profit_before", "before", 2, 100)} AS prev_gross_margin_pct
+FROM (SELECT a.*, (SELECT count(*) FROM pairs_of_years b WHERE b.y = a.y AND b.ticker <> a.ticker) AS peers,
+        (SELECT sum(revenue) FROM pairs_of_years b WHERE b.y = a.y AND b.ticker <> a.ticker) AS others,
+        (SELECT sum(before) FROM pairs_of_years b WHERE b.y = a.y AND b.ticker <> a.ticker) AS others_before
+      FROM pairs_of_years a)""", STORED_CTES + """,
+of_year AS (SELECT *, year(period_date) AS y FROM income_statements WHERE period_type = 'annual'
+  QUALIFY row_number() OVER (PARTITION BY ticker, y ORDER BY period_date DESC) = 1),
+pairs_of_years AS (SELECT n.ticker, n.y, n.revenue, n.gross_profit, p.revenue AS before, p.gross_profit AS profit_before
+  FROM of_year n JOIN of_year p ON p.ticker = n.ticker AND p.y = n.y - 1 WHERE n.revenue IS NOT NULL AND p.revenue IS NOT NULL)""")
+
 # The latest row of each dashboard dataset per company.
 SCORECARD_SQL = _with(f"""
 , debt AS (SELECT ticker, period_date, {_ratio('total_debt', 'total_equity', 2)} AS ratio
@@ -723,6 +775,9 @@ LOADED_ALONE_SQL = {
 REFERENCE_SQL = {
     "underlying_income": UNDERLYING_INCOME_SQL,
     "live_scorecard": SCORECARD_SQL,
+    "daily_valuation": DAILY_VALUATION_SQL,
+    "cash_runway": CASH_RUNWAY_SQL,
+    "growth_vs_market": GROWTH_VS_MARKET_SQL,
     "normalize_prices": NORMALIZE_PRICES_SQL,
     "to_local_date": TO_LOCAL_DATE_SQL,
     "nan_to_null": NAN_TO_NULL_SQL,
