@@ -21,13 +21,19 @@ NAMES = {"mit license": "mit", "apache license": "apache", "general public licen
 
 @dataclass(frozen=True)
 class Notice:
-    """A passage of a licence notice in plain words, and the phrase in it that must be there."""
+    """A passage of a licence notice in plain words, and the phrase in it that must be there.
+
+    Words among ``parts`` that follow the passage one after another belong to the label.
+    """
 
     label: str
     text: str
     phrase: str
+    parts: tuple[str, ...] = ()
 
 
+CREATIVE = ("nc", "sa", "nd")  # what a Creative Commons licence can ask for beside attribution
+MOST_PARTS = 4
 NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free of charge"),
     Notice("apache", "you may not use this file except in compliance with the license", "except in compliance with the license"),
@@ -35,8 +41,12 @@ NOTICES = (
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee"),
     Notice("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
-    Notice("cc-by-nc", "licensed under cc by nc", "cc by nc"),
-    Notice("cc-by-sa", "licensed under cc by sa", "cc by sa"),
+    Notice("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
+    Notice("agpl", "under the terms of the gnu affero general public license", "gnu affero general public license"),
+    Notice("cc-by", "licensed under cc by", "cc by", CREATIVE),
+    # Identifiers such as Apache-2.0 or CC-BY-SA-4.0, of which the version is no part of the label.
+    Notice("", "spdx license identifier", "spdx license identifier",
+           ("mit", "apache", "gpl", "lgpl", "agpl", "bsd", "isc", "mpl", "epl", "zlib", "unlicense", "cc0", "cc", "by", *CREATIVE)),
 )
 VOCABULARY = sorted({w for n in NOTICES for w in n.text.split()})
 
@@ -77,6 +87,16 @@ def _stands_at(words: Column, start: Column, phrase: str) -> Column:
     return hit
 
 
+def _label(words: Column, end: Column, notice: Notice) -> Column:
+    """The notice's label with the parts that follow it; empty if it consists of parts and none follows."""
+    label, so_far = F.lit(notice.label), F.lit(True)
+    for i in range(MOST_PARTS if notice.parts else 0):
+        word = F.get(words, end + i)
+        so_far = so_far & F.coalesce(word.isin(*notice.parts), F.lit(False))
+        label = F.concat(label, F.when(so_far, F.concat(F.lit("-" if notice.label or i else ""), word)).otherwise(""))
+    return label
+
+
 def _starts(marked: Column, word: str, at: int) -> Column:
     """Where a notice would begin, for each place of a word that is its ``at``-th."""
     return F.transform(F.filter(marked, lambda x: x["word"] == word), lambda x: x["i"] - at)
@@ -106,9 +126,10 @@ def find_licenses(docs: DataFrame, chosen: dict[Notice, list[tuple[str, int]]],
             here = _starts(F.col("marked"), word, at)
             starts = here if starts is None else F.array_intersect(starts, here)
         at = len(notice.text[:notice.text.index(notice.phrase)].split())
-        return F.when(F.exists(starts, lambda s: _stands_at(w, s + at, notice.phrase)), notice.label)
+        verified = F.filter(starts, lambda s: _stands_at(w, s + at, notice.phrase))
+        return F.transform(verified, lambda s: _label(w, s + len(notice.text.split()), notice))
 
-    notices = F.when(F.size("marked") > 0, F.array_compact(F.array(*[found(n) for n in NOTICES])))
+    notices = F.when(F.size("marked") > 0, F.array_remove(F.flatten(F.array(*[found(n) for n in NOTICES])), ""))
     return rows.select("row", F.size("w").cast("bigint").alias("n_words"),
                        F.coalesce(places, F.array()).alias("places"), F.coalesce(notices, F.array()).alias("notices"))
 

@@ -2,11 +2,13 @@
 
 A rule rejects a document when one of its ratios (symbols, repeated lines,
 repeated word sequences) lies above a cutoff. For each length band
-and rule, every cutoff of a fixed grid is tested on all labelled documents: the
-exact binomial tail must show that the cutoff rejects less than its share of
-good documents, at a confidence corrected for the number of tests made. Among
-certified cutoffs the one that catches most bad documents for the good ones it
-costs is used; without one, the rule rejects nothing in that band.
+and rule, the cutoffs of a fixed grid are tested on all labelled documents: the
+exact binomial tail must show that a cutoff rejects less than its share of
+good documents. Tests run from the loosest cutoff to stricter ones and end at
+the first failure, so the risk of a wrong one is split over bands and rules only,
+not over the grid. Among certified cutoffs the one that catches most bad
+documents for the good ones it costs is used; without one, the rule rejects
+nothing in that band.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ SYMBOLS = "[#*$%&|<>]"
 BAND_ENDS = (200, 500, 2000)  # words
 GRID = 50  # cutoffs per rule
 FALSE_REJECTION = 0.02  # of good documents in a band, over all rules
-RISK = 0.05  # that any of the tests certifies a wrong cutoff
+RISK = 0.05  # that any band and rule gets a wrong cutoff
 LOOK_UP = 300  # values up to which going through a list beats sorting
 COST = 20  # bad documents that one rejected good document must bring
 
@@ -128,7 +130,7 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, key: str = "doc_id
                     F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), _step(m, r).alias("step")) for r in RULES])).alias("x"))
             .join(marks, "key").groupBy("band", "x.rule", "x.step")
             .agg(F.sum((F.col("good") == 1).cast("bigint")).alias("good"), F.sum((F.col("good") != 1).cast("bigint")).alias("bad")))
-    tests = (len(BAND_ENDS) + 1) * len(RULES) * GRID
+    sequences = (len(BAND_ENDS) + 1) * len(RULES)
     share = false_rejection / len(RULES)
     entries = F.collect_list(F.struct("step", "good", "bad"))
     above = lambda what, k: F.aggregate(F.filter("hist", lambda h: h["step"] > k), F.lit(0).cast("bigint"), lambda a, h: a + h[what])
@@ -136,8 +138,9 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, key: str = "doc_id
               .select("band", "rule", "n", "hist", F.explode(F.sequence(F.lit(0), F.lit(GRID - 1))).alias("cutoff"))
               .select("band", "rule", "n", "cutoff", above("good", F.col("cutoff")).alias("lost"), above("bad", F.col("cutoff")).alias("caught")))
     gain = F.col("caught") - COST * F.col("lost")
+    # A stricter cutoff never loses fewer good documents, so its tail is no smaller: one that passes follows only others that pass.
     sure = tested.where((gain > 0) & (F.col("lost") < share * F.col("n"))).where(
-        binomial_tail(F.col("lost"), F.col("n"), share) <= risk / tests)
+        binomial_tail(F.col("lost"), F.col("n"), share) <= risk / sequences)
     worth = F.struct(gain.alias("gain"), F.col("cutoff"))
     return sure.groupBy("band").agg(*[
         F.max_by(F.col("cutoff"), F.when(F.col("rule") == r, worth)).alias(r) for r in RULES])
@@ -161,7 +164,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Each row is judged by its own text; rows that share an id do not affect one
     another. Without labels only the base rules apply.
     """
-    measured = measure(docs)
+    measured = settled(measure(docs), "measures")
     cutoffs = settled(certified_cutoffs(measured, labels), "cutoffs")
     return judge(measured, cutoffs).where("kept").select("row.*")
 

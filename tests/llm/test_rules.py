@@ -55,6 +55,17 @@ def test_quality_cutoff_is_certified_only_with_enough_labels(spark):
         assert kept.count() == (n - n // 10 if certified else n)
 
 
+def test_cutoffs_hold_on_documents_they_were_not_certified_on(spark, data_dir):
+    """Learned from two thirds of the labels; the rest shows what good and bad documents they cost."""
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    measured = quality.measure(docs).persist()
+    cutoffs = quality.certified_cutoffs(measured, labels.where("doc_id % 3 != 0")).persist()
+    kept = quality.judge(measured, cutoffs).selectExpr("row.doc_id", "kept", "measures").where(~quality.fails_base(F.col("measures")))
+    seen = dict(kept.join(labels.where("doc_id % 3 = 0"), "doc_id").groupBy("quality").agg(F.avg((~F.col("kept")).cast("int"))).collect())
+    assert seen[1] <= quality.FALSE_REJECTION
+    assert seen[0] > 0.1
+
+
 def test_private_spans(documents, texts):
     got = pii.pii_report(documents)
     assert _sorted(got.drop("spans").collect()) == _sorted((i, *plain.private(t)) for i, t in texts)
@@ -66,6 +77,9 @@ def test_private_extras_and_redaction(spark):
     text = {r.row: r.text for r in pii.redact(docs).collect()}
     assert text[12] == "<IBAN> and <IBAN> and GB83WEST12345698765432"
     assert text[13] == 'token = "<KEY>" and a448b0667399ff1a7e90'
+    accounts = "IBAN ES91 2100 0418 4502 0005 1332 BIC CAIXESBB, BE68 5390 0754 7034 BIC, NO93 8601 1117 947, XX68 5390 0754 7034"
+    only = pii.redact(spark.createDataFrame([(accounts,)], "text string")).first().text
+    assert only == "IBAN <IBAN> BIC CAIXESBB, <IBAN> BIC, <IBAN>, XX68 5390 0754 7034"
     assert text[7] == "é🙂 <EMAIL> é🙂 <IP> 🙂"
     assert text[3] == "<CARD> or <CARD>, not 4034996732514676"
 
@@ -78,6 +92,11 @@ def test_license_names(documents, texts):
 def test_license_notices(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(plain.LICENSE_TEXTS)], "doc_id bigint, text string")
     labels = {r.doc_id: r.labels for r in licenses.license_report(docs).collect()}
+    more = {"CC BY-NC-SA 4.0": "", "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa", "licensed under CC BY 4.0": "cc-by", "SPDX-License-Identifier: Apache-2.0": "apache",
+            "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa", "SPDX-License-Identifier: none": "", "# SPDX-License-Identifier: MIT": "mit",
+            "under the terms of the GNU Lesser General Public License": "gpl,lgpl", "under the terms of the GNU Affero General Public License": "agpl,gpl"}
+    found = licenses.license_report(spark.createDataFrame([*enumerate(more)], "doc_id bigint, text string"))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == [*more.values()]
     assert labels[6] == "mit" and labels[7] == "cc-by-nc" and labels[8] == "" and labels[1] == "apache,gpl,mit"
 
 
