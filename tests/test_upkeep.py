@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import reports
 from ledgerline.plans import arrange, jobs, marts
+from ledgerline.plans.reference_sql import MAINTAINED_PARTS_SQL
 from ledgerline.plans.warehouse import Warehouse, refresh
 from ledgerline.schemas import LOAD_ORDER
 from ledgerline.sources.landing import read_landing
-from tests.compare import diff_rows
+from tests.compare import diff_rows, duckdb_rows
 from tests.landing_builder import bars, firm, statement, ts, write_landing
 
 
@@ -181,3 +182,9 @@ def test_scorecard_of_made_up_companies(spark):
         row([("CCC", "2022", 1.5)], "ticker string, period_date string, free_cash_flow double"))
     assert sorted(tuple(r) for r in card.collect()) == [
         ("AAA", None, None, "2023", 1.0, 2.0, None, None, None, None), ("BBB", "2023", 5.0, *[None] * 7), ("CCC", *[None] * 7, "2022", 1.5)]
+
+
+def test_merged_parts_of_landed_data(spark, data_dir):
+    landing = f"{data_dir}/sf0.001"
+    _, expected = duckdb_rows(landing, MAINTAINED_PARTS_SQL)
+    assert not diff_rows(jobs.maintain_warehouse(spark, landing).collect(), expected)
