@@ -6,6 +6,11 @@ Neighbouring windows mostly share their lead and travel as one stretch. First
 only leads are counted; stretches follow for leads that several places share,
 grouped by lead, and the functions of ``passages`` and ``merging`` tell which
 windows of a group are really equal.
+
+A passage that very many texts share gives leads that would fill a task. The
+stretches of such leads are cut into single windows, which are dealt out by a
+hash of the whole window. Each task passes on only the places of a window that
+still matter to others; for the rest the answer is known.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +32,9 @@ STRETCH = 64  # windows at most
 TASK_BYTES = 2 << 20  # of stretches compared in one task
 PART = 1 << 18  # bytes of texts hashed together, so that arrays stay in the processor's cache
 RESULT = "key struct<id:bigint,rank:bigint,body:bigint>, n bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
+COMMON = 5000  # texts that share a lead, beyond which its stretches are cut into windows
+MOST_COMMON = 1_000_000  # leads treated so, at most
+REMEMBERED = 200_000  # pieces of common leads a task keeps in mind
 _SHORT = np.uint64(16)  # leads and text numbers travel with 48 bits
 
 
@@ -75,41 +84,88 @@ def stretches(symbols: np.ndarray, first: np.ndarray, unit: Unit) -> tuple[np.nd
     return starts, ends - starts, lead[starts], text[starts]
 
 
+def _wholes(symbols: np.ndarray, unit: Unit) -> np.ndarray:
+    """A hash of the whole window that starts at each place."""
+    count, size = len(symbols) - unit.width + 1, 1
+    while 2 * size <= unit.width:
+        symbols, size = mixed(symbols[:-size] * np.uint64(257) + symbols[size:]), 2 * size
+    return mixed(symbols[:count] * np.uint64(257) + symbols[unit.width - size:][:count])
+
+
 def _holds_twice(symbols: np.ndarray, starts: np.ndarray, unit: Unit) -> np.ndarray:
     """Stretches with a window that stands again within STRETCH symbols, as in a text of one repeated word."""
-    whole = symbols
-    size = 1
-    while 2 * size <= unit.width:
-        whole, size = mixed(whole[:-size] * np.uint64(3) + whole[size:]), 2 * size
-    count = len(symbols) - unit.width + 1
-    whole = mixed(whole[:count] * np.uint64(3) + whole[unit.width - size:][:count])
-    again = np.zeros(count, bool)
-    for distance in range(1, min(STRETCH, count)):
+    whole = _wholes(symbols, unit)
+    again = np.zeros(len(whole), bool)
+    for distance in range(1, min(STRETCH, len(whole))):
         again[:-distance] |= whole[:-distance] == whole[distance:]
     return np.logical_or.reduceat(again, starts) if len(starts) else again[:0]
 
 
-def _leads(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _leads(unit: Unit, later_only: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The leads of each text, and whether it is already known that they are ``shared``.
+
+    Of the texts of a batch that share a lead, one tells the other batches; the
+    rest get a ``salt``, so that no lead gathers all of its texts in one place.
+    """
+    def of_part(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        symbols, _, _, first = unit.symbols(*text_bytes(part.column(1)))
+        start, _, lead, text = stretches(symbols, first, unit)
+        twice = _holds_twice(symbols, start, unit) if unit.words and len(start) else np.zeros(len(start), bool)
+        order = np.lexsort((lead, text))
+        lead, text, twice = lead[order], text[order], twice[order]
+        at = np.flatnonzero(_changes(lead) | _changes(text))
+        again = (np.diff(np.append(at, len(lead))) > 1) | (np.logical_or.reduceat(twice, at) if len(at) else twice)
+        body = part.column(0).to_numpy().view(np.uint64) >> _SHORT
+        return lead[at] >> _SHORT, body[text[at]], again & (not later_only)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in small_batches(batch, 1, PART):
-                symbols, _, _, first = unit.symbols(*text_bytes(part.column(1)))
-                start, _, lead, text = stretches(symbols, first, unit)
-                twice = _holds_twice(symbols, start, unit) if unit.words and len(start) else np.zeros(len(start), bool)
-                order = np.lexsort((lead, text))
-                lead, text, twice = lead[order], text[order], twice[order]
-                new = np.ones(len(lead), bool)
-                new[1:] = (lead[1:] != lead[:-1]) | (text[1:] != text[:-1])
-                at = np.flatnonzero(new)
-                again = (np.diff(np.append(at, len(lead))) > 1) | (np.logical_or.reduceat(twice, at) if len(at) else twice)
-                body = part.column(0).to_numpy().view(np.uint64) >> _SHORT
-                yield pa.RecordBatch.from_arrays([pa.array((lead[at] >> _SHORT).view(np.int64)), pa.array(body[text[at]].view(np.int64)), pa.array(again)],
-                                                 ["lead", "short", "again"])
+            parts = [of_part(part) for part in small_batches(batch, 1, PART)]
+            if not parts:
+                continue
+            lead, short, again = map(np.concatenate, zip(*parts))
+            order = np.lexsort((short, lead))
+            order = order[_changes(lead[order]) | _changes(short[order])]
+            lead, short, again = lead[order], short[order], again[order]
+            first = _changes(lead)
+            at = np.flatnonzero(first)
+            texts = np.diff(np.append(at, len(lead)))
+            shared = again | np.repeat(texts > 1, texts)
+            columns = [lead.view(np.int64), np.where(first, 0, short).astype(np.int64), short.view(np.int64), shared]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["lead", "salt", "short", "shared"])
     return run
 
 
-def _cut(unit: Unit, tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return new
+
+
+class _Known:
+    """Pieces of common leads that a task has passed on, to tell which further places need no comparison."""
+
+    def __init__(self, later_only: bool):
+        self.later_only = later_only
+        self.places: dict[bytes, int] = {}
+
+    def repeats(self, piece: bytes, doc: int) -> bool:
+        """Whether places passed on before already show that all windows of this one are repeated."""
+        if len(self.places) >= REMEMBERED:
+            self.places.clear()
+        before = self.places.get(piece)
+        if self.later_only:  # an earlier document has it
+            self.places[piece] = doc if before is None else min(before, doc)
+            return before is not None and before < doc
+        self.places[piece] = (before or 0) + 1  # two places have it, and know of each other
+        return (before or 0) >= 2
+
+
+def _cut(unit: Unit, tasks: int, common: np.ndarray, later_only: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The stretches of shared leads with the task that compares them; those without a ``piece`` are known to repeat."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_stretches, known_windows = _Known(later_only), _Known(later_only)
         for batch in batches:
             for part in small_batches(batch, 2, PART):
                 data, edges = text_bytes(part.column(2))
@@ -121,9 +177,30 @@ def _cut(unit: Unit, tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 pairs = mixed(flat.view(np.uint64) + mixed(np.repeat(np.arange(len(sizes)), sizes).astype(np.uint64)))
                 chosen = np.isin(mixed(short.view(np.uint64) + mixed(text.astype(np.uint64))), pairs)
                 start, count, short, text = start[chosen], count[chosen], short[chosen], text[chosen]
-                a, b = begins[start], ends[start + count + unit.width - 2] if len(start) else start
-                pieces = [data[i:j].tobytes() for i, j in zip(a, b)]
-                yield pa.RecordBatch.from_arrays([pa.array(short % tasks), pa.array(short), part.column(0).take(pa.array(text)), part.column(1).take(pa.array(text)),
+                ids = part.column(1).to_numpy()
+
+                def cut(start: np.ndarray, count: np.ndarray) -> list[bytes | None]:
+                    return [data[i:j].tobytes() for i, j in zip(begins[start], ends[start + count + unit.width - 2])]
+
+                pieces = cut(start, count)
+                crowded = np.isin(short, common)
+                if crowded.any():
+                    at = np.flatnonzero(crowded)
+                    known = np.array([known_stretches.repeats(pieces[i], ids[text[i]]) for i in at])
+                    open_, done = at[~known], at[known]
+                    size = count[open_]
+                    windows = np.repeat(start[open_], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                    owner = np.repeat(text[open_], size)
+                    single = [None if known_windows.repeats(piece, ids[t]) else piece for piece, t in zip(cut(windows, np.ones_like(windows)), owner)]
+                    rest = np.flatnonzero(~crowded)
+                    pieces = [pieces[i] for i in rest] + [None] * len(done) + single
+                    # What is known to repeat needs no comparison, so any task will do.
+                    short = np.concatenate([short[rest], start[done], (_wholes(symbols, unit)[windows] >> _SHORT).view(np.int64)])
+                    start, count, text = (np.concatenate(x) for x in (
+                        (start[rest], start[done], windows), (count[rest], count[done], np.ones_like(windows)), (text[rest], text[done], owner)))
+                bodies = part.column(0).to_numpy()[text]
+                task = np.where([piece is None for piece in pieces], bodies, short) % tasks if pieces else short
+                yield pa.RecordBatch.from_arrays([pa.array(task), pa.array(short), pa.array(bodies), pa.array(ids[text]),
                                                   pa.array(start - first[text]), pa.array(count), pa.array(pieces, pa.binary())],
                                                  ["task", "lead", "body", "id", "start", "windows", "piece"])
     return run
@@ -136,6 +213,13 @@ def _answers(solve: Callable) -> Callable[[pa.Table], pa.Table]:
     and document, and says for every window of every stretch if it repeats.
     """
     def run(table: pa.Table) -> pa.Table:
+        settled_before = table.filter(pc.is_null(table.column("piece")))
+        certain = pa.table({"body": settled_before.column("body"), "run": pa.array(
+            (settled_before.column("start").to_numpy() << 8) + settled_before.column("windows").to_numpy() - 1)})
+        table = table.filter(pc.is_valid(table.column("piece")))
+        return pa.concat_tables([certain, compared(table)]) if len(table) else certain
+
+    def compared(table: pa.Table) -> pa.Table:
         known: dict[bytes, int] = {}
         piece = np.array([known.setdefault(x, len(known)) for x in table.column("piece").to_pylist()])
         windows, start = table.column("windows").to_numpy(), table.column("start").to_numpy()
@@ -196,23 +280,35 @@ def without_repeats(docs: DataFrame, unit: Unit, solve: Callable, later_only: bo
     last = F.lit(2**63 - 1)
     rows = docs.select(F.col(key).cast("bigint").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).select(
         "*", F.xxhash64("text").alias("body"), F.coalesce("id", last).alias("rank"), F.xxhash64("id", "text").alias("mark"))
-    leads = rows.select("body", "text").mapInArrow(_leads(unit), "lead bigint, short bigint, again boolean")
-    of_lead = Window.partitionBy("lead")
-    shared = (F.min("short").over(of_lead) != F.max("short").over(of_lead)) | (F.max("again").over(of_lead) if not later_only else F.lit(False))
+    leads = rows.select("body", "text").mapInArrow(_leads(unit, later_only), "lead bigint, salt bigint, short bigint, shared boolean")
+    of_lead = Window.partitionBy("lead", "salt")
+    shared = (F.min("short").over(of_lead) != F.max("short").over(of_lead)) | F.max("shared").over(of_lead)
     wanted = settled(leads.withColumn("shared", shared).where("shared").groupBy("short").agg(F.collect_set("lead").alias("leads")), "leads")
     bodies = settled(rows.groupBy("body").agg(F.min("rank").alias("first"), F.min_by("mark", "rank").alias("mark"), F.count("*").alias("copies")), "bodies")
     asked = bodies.join(wanted, F.shiftrightunsigned("body", 16) == F.col("short")).select("mark", "leads")
     joined = rows.join(asked, "mark", "left").select(F.struct("id", "rank", "body").alias("key"), "text", "leads")
     texts = settled(joined.mapInArrow(_removal(unit, False), f"{RESULT}, text string, leads array<bigint>"), "texts")
     amount = wanted.agg(F.sum(F.size("leads"))).first()[0] or 0
+    common = _common_leads(wanted, amount)
     tasks = 1 + amount * 2 * unit.width * (6 if unit.words else 1) // TASK_BYTES
     pieces = texts.where("leads is not null").select("key.body", "key.rank", "text", "leads").mapInArrow(
-        _cut(unit, tasks), "task bigint, lead bigint, body bigint, id bigint, start bigint, windows bigint, piece binary")
+        _cut(unit, tasks, common, later_only), "task bigint, lead bigint, body bigint, id bigint, start bigint, windows bigint, piece binary")
     runs = pieces.groupBy("task").applyInArrow(_answers(solve), "body bigint, run bigint").groupBy("body").agg(F.collect_set("run").alias("runs"))
     answers = settled(runs, "runs")
     return _assembled(texts, bodies, answers, unit, later_only)
 
 
+def _common_leads(wanted: DataFrame, amount: int) -> np.ndarray:
+    """Leads that more than COMMON texts share.
+
+    They are sent to all tasks. Each also holds more than one part in
+    MOST_COMMON of the whole ``amount``, so there are never more of them.
+    """
+    least = max(COMMON, amount // MOST_COMMON)
+    counts = wanted.select(F.explode("leads").alias("lead")).groupBy("lead").count()
+    return counts.where(F.col("count") > least).select("lead").toArrow().column("lead").to_numpy()
+
+
 def _assembled(texts: DataFrame, bodies: DataFrame, answers: DataFrame, unit: Unit, later_only: bool) -> DataFrame:
     """Remove the windows found; texts without any need no join with the answers."""
     asked = texts.where("leads is not null").select("key", "text", "leads", F.col("key.body").alias("body"))

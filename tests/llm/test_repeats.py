@@ -1,9 +1,10 @@
 """Repeated passages and byte strings against looking at every window."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerline.llm import merging, passages
+from ledgerline.llm import merging, passages, windows
 from tests.llm.plain import HEX, all_words
 
 
@@ -57,6 +58,48 @@ def test_repeated_bytes(rows):
     assert sorted(tuple(r) for r in merging.repeated_bytes(docs).collect()) == sorted(_bytes(texts))
 
 
+@pytest.fixture(scope="module")
+def quoting(spark):
+    """Made-up texts that quote one passage in surroundings of their own, some of them twice or in equal texts."""
+    rng = np.random.default_rng(11)
+    passage = " ".join(f"quoted{i}" for i in range(60))
+    own = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 10**9, n))
+    texts = [f"{own(20)} {passage} {own(20)}" for _ in range(300)]
+    texts += [f"{passage} {own(3)} {passage}", passage, passage, texts[0], own(50), None]
+    rows = list(enumerate(texts))[::-1]
+    return spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3), rows
+
+
+@pytest.mark.parametrize("common", [2, 100])
+def test_a_passage_in_most_documents(quoting, common, monkeypatch):
+    docs, texts = quoting
+    monkeypatch.setattr(windows, "COMMON", common)
+    assert sorted(tuple(r) for r in passages.repeated_passages(docs).collect()) == sorted(_passages(texts))
+    assert sorted(tuple(r) for r in merging.repeated_bytes(docs).collect()) == sorted(_bytes(texts))
+
+
+def test_odd_texts_with_common_leads(rows, monkeypatch):
+    monkeypatch.setattr(windows, "COMMON", 1)
+    test_repeated_passages(rows)
+    test_repeated_bytes(rows)
+
+
+@pytest.mark.parametrize("unit, later_only", [(passages.PASSAGE, False), (merging.STRING, True)])
+def test_a_common_passage_spreads_over_tasks(quoting, unit, later_only):
+    texts = [t for _, t in quoting[1] if t]
+    ids = pa.array(np.random.default_rng(12).integers(-2**63, 2**63, len(texts)))
+    found = pa.Table.from_batches(windows._leads(unit, later_only)(iter([pa.record_batch([ids, pa.array(texts)], ["body", "text"])]))).to_pandas()
+    assert found.groupby("lead").size().max() >= 300 and found.groupby(["lead", "salt"]).size().max() == 1
+    leads = np.unique(found.lead)
+    asked = pa.record_batch([ids, ids, pa.array(texts), pa.array([leads] * len(texts), pa.list_(pa.int64()))], ["body", "id", "text", "leads"])
+    share = {}
+    for name, common in (("whole", leads[:0]), ("cut", leads)):
+        sent = pa.Table.from_batches(windows._cut(unit, 50, common, later_only)(iter([asked]))).to_pandas()
+        sent = sent[sent.piece.notna()]
+        share[name] = sent.groupby("lead").size().max()
+    assert share["whole"] >= 300 and share["cut"] <= 20
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert passages.repeated_passages(docs).count() == 0
