@@ -92,6 +92,23 @@ def check_foreign_key(bars: DataFrame, lines: DataFrame, known: DataFrame) -> Da
         "table_name", "run_id", "source_file", "row_pos", "ticker")
 
 
+def broken_rows(bars: DataFrame, lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Landed rows that may not be stored: one row each, with all rules it breaks and its content as JSON.
+
+    A ticker that is not a known company counts as the rule ``ticker_unknown``.
+    """
+    out = None
+    for rows, table, position, flags in ((bars, F.lit("stock_prices"), "row_pos", price_rule_flags(bars)),
+                                         (lines, table_of_feed(F.col("feed")), "period_pos", line_rule_flags())):
+        content = F.to_json(F.struct(*rows.columns)).alias("content")
+        unknown = ("ticker_unknown", F.col("ticker").isNotNull() & ~F.col("known_ticker"))
+        rules = F.array_compact(F.array(*[F.when(broken, F.lit(rule)) for rule, broken in (*flags, unknown)]))
+        part = flag_known(rows, known).select(table.alias("table_name"), "run_id", "source_file", F.col(position).alias("row_pos"),
+                                              rules.alias("rules"), content).where(F.size("rules") > 0)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def flag_known(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``known_ticker``: whether the row's ticker is in the register.
 

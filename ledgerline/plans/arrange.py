@@ -16,6 +16,9 @@ from ledgerline.schemas import LOAD_ORDER, TABLES
 from ledgerline.sources import folders
 
 
+REPLACED = "replaced_values"  # stored figures that a version has replaced, by version
+
+
 def replaced(warehouse: Warehouse, name: str) -> list[str]:
     """Folders of a table that hold nothing a reader needs who opens it now.
 
@@ -29,6 +32,44 @@ def replaced(warehouse: Warehouse, name: str) -> list[str]:
         [f"{warehouse.path(name)}/load_id={i}" for i in warehouse.loads_on_disk(name) if i <= last]
 
 
+def next_version(warehouse: Warehouse) -> int:
+    """A version that no folder uses yet; those that were cut off count as well."""
+    on_disk = [int(n.split("=")[1]) for name in ARRANGED for n in folders.names(warehouse.spark, f"{warehouse.path('arranged')}/{name}")]
+    restated = [int(n.split("=")[1]) for n in folders.names(warehouse.spark, warehouse.path(REPLACED))]
+    return max([*on_disk, *restated], default=0) + 1
+
+
+def _publish(warehouse: Warehouse, current: dict[str, list[str]], last_load: int, version: int) -> None:
+    """Make these folders the merged tables, all at once."""
+    entries = [(version, name, folder, last_load) for name, kept in current.items() for folder in kept or [None]]
+    warehouse.spark.createDataFrame(entries, ARRANGEMENT_SCHEMA).coalesce(1).write.mode("append").parquet(warehouse.path("arrangements"))
+
+
+def replace(warehouse: Warehouse, tables: dict[str, DataFrame], version: int) -> None:
+    """Put other rows in place of whole merged tables; no load may have finished since they were merged.
+
+    The rows have the table's columns and ``part``.
+    """
+    last_load = warehouse.arranged("load_log")[1]
+    current = {name: warehouse.arranged(name)[0] for name in ARRANGED}
+    for name, rows in tables.items():
+        if current[name]:
+            current[name] = _written(warehouse, name, rows, version)
+    _publish(warehouse, current, last_load, version)
+
+
+def _written(warehouse: Warehouse, name: str, rows: DataFrame, version: int) -> list[str]:
+    """Write parts of a table as a new version; returns their folders."""
+    order = TABLES[name].key if name in TABLES else ("run_id", "table_name")
+    target = f"{warehouse.path('arranged')}/{name}/version={version}"
+    # Rebalancing cuts large parts into files of the advised size and puts small ones into one file each.
+    folders.write_new(rows.hint("rebalance", "part").sortWithinPartitions("part", *order), target, "part")
+    new = folders.names(warehouse.spark, target)
+    for part in new:
+        folders.written_here(f"{target}/{part}")
+    return [f"version={version}/{part}" for part in new]
+
+
 def _merge(warehouse: Warehouse, name: str, last_load: int, version: int) -> list[str]:
     """Write the parts with new rows as a new version; returns all folders that are then current."""
     kept, before = warehouse.arranged(name)
@@ -36,15 +77,9 @@ def _merge(warehouse: Warehouse, name: str, last_load: int, version: int) -> lis
     changed = [r.part for r in rows.where(F.col("load_id") > before).select("part").distinct().collect()]
     if not changed:
         return kept
-    order = TABLES[name].key if name in TABLES else ("run_id", "table_name")
-    base = f"{warehouse.path('arranged')}/{name}"
-    target = f"{base}/version={version}"
-    # Rebalancing cuts large parts into files of the advised size and puts small ones into one file each.
-    folders.write_new(rows.where(F.col("part").isin(changed)).hint("rebalance", "part").sortWithinPartitions("part", *order), target, "part")
-    new = folders.names(warehouse.spark, target)
-    for part in new:
-        folders.written_here(f"{target}/{part}")
-    return [f for f in kept if f.split("/")[1] not in new] + [f"version={version}/{part}" for part in new]
+    new = _written(warehouse, name, rows.where(F.col("part").isin(changed)), version)
+    parts = {f.split("/")[1] for f in new}
+    return [f for f in kept if f.split("/")[1] not in parts] + new
 
 
 def arrange(warehouse: Warehouse) -> list[str]:
@@ -58,11 +93,8 @@ def arrange(warehouse: Warehouse) -> list[str]:
     others = folders.remove_unneeded(spark, [path for name in ARRANGED for path in replaced(warehouse, name)])
     last_load = warehouse.last_finished_load()
     if last_load > warehouse.arranged("load_log")[1]:
-        on_disk = [int(n.split("=")[1]) for name in ARRANGED for n in folders.names(spark, f"{warehouse.path('arranged')}/{name}")]
-        version = max(on_disk, default=0) + 1
-        current = {name: _merge(warehouse, name, last_load, version) for name in ARRANGED}
-        entries = [(version, name, folder, last_load) for name, kept in current.items() for folder in kept or [None]]
-        spark.createDataFrame(entries, ARRANGEMENT_SCHEMA).coalesce(1).write.mode("append").parquet(warehouse.path("arrangements"))
+        version = next_version(warehouse)
+        _publish(warehouse, {name: _merge(warehouse, name, last_load, version) for name in ARRANGED}, last_load, version)
     return others
 
 

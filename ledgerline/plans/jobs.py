@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import analysis, files, integrity, metrics, prices, reports, statements
-from ledgerline.operators.first_write import global_positions
-from ledgerline.plans import arrange, load, marts
+from ledgerline.operators.first_write import first_per_key, global_positions
+from ledgerline.plans import arrange, corrections, load, marts
 from ledgerline.plans.metrics import plan_metrics
 from ledgerline.plans.warehouse import Warehouse, refresh
 from ledgerline.session import new_work_dir
@@ -412,6 +412,14 @@ def price_restatements(spark: SparkSession, landing_dir: str) -> DataFrame:
                                 ("open", "high", "low", "close", "volume"), key=("ticker", "date"))
 
 
+def rebase_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stored closes of every company on one basis, whichever run they were stored from."""
+    plan = load.plan_load(_landing(spark, landing_dir), chained=False, tables=("stock_prices",)).with_measured_statuses()
+    loaded = load.loaded_rows(plan.prices, plan.statuses, "stock_prices")
+    stored = first_per_key(loaded, load.PRICE_KEY, ("landed_at", "run_id", "source_file", "row_pos"), ("close", "landed_close"))
+    return prices.rebased_closes(loaded, stored)
+
+
 def profitability(spark: SparkSession, landing_dir: str,
                   warehouse_root: str | None = None) -> DataFrame:
     """Annual net income and net margin in percent of revenue."""
@@ -521,6 +529,18 @@ def maintain_warehouse(spark: SparkSession, landing_dir: str,
     return arrange.merged_files(wh)
 
 
+def salvage_failed_runs(spark: SparkSession, landing_dir: str,
+                        warehouse_root: str | None = None) -> DataFrame:
+    """Refresh, then load the sound rows of runs that failed and quarantine the bad ones with their reasons."""
+    return corrections.salvage(_warehouse(spark, warehouse_root, "warehouse"), _landing(spark, landing_dir))
+
+
+def apply_restatements(spark: SparkSession, landing_dir: str,
+                       warehouse_root: str | None = None) -> DataFrame:
+    """Refresh, then bring stored statements up to the newest landed figures; replaced values are kept."""
+    return corrections.restate(_warehouse(spark, warehouse_root, "warehouse"), _landing(spark, landing_dir))
+
+
 def seed_companies(spark: SparkSession, landing_dir: str,
                    warehouse_root: str | None = None) -> DataFrame:
     """Load the company register into the companies table; returns the stored rows."""

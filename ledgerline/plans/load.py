@@ -49,6 +49,7 @@ def price_batch(landing: Landing, known: DataFrame | None = None) -> DataFrame:
         leading_date(F.col("bar_time")).alias("date"),
         *[price_amount(F.col(c)).alias(c) for c in PRICE_COLUMNS],
         F.col("volume").cast("bigint").alias("volume"),
+        F.col("close").alias("landed_close"),
         any_rule(price_rule_flags(bars)).alias("rule_broken"),
     )
     return (_flag_bad(rows, known)
