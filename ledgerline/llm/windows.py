@@ -189,15 +189,20 @@ def _cut(unit: Unit, tasks: int, common: np.ndarray, later_only: bool) -> Callab
                     known = np.array([known_stretches.repeats(pieces[i], ids[text[i]]) for i in at])
                     open_, done = at[~known], at[known]
                     size = count[open_]
-                    windows = np.repeat(start[open_], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-                    owner = np.repeat(text[open_], size)
+                    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                    windows, owner = np.repeat(start[open_], size) + within, np.repeat(text[open_], size)
                     single = [None if known_windows.repeats(piece, ids[t]) else piece for piece, t in zip(cut(windows, np.ones_like(windows)), owner)]
+                    # Neighbours known to repeat travel as one row.
+                    known = np.array([piece is None for piece in single], bool)
+                    heads = np.flatnonzero(~known | _changes(known) | (within == 0))
+                    length = np.diff(np.append(heads, len(known)))
+                    windows, owner, single = windows[heads], owner[heads], [single[i] for i in heads]
                     rest = np.flatnonzero(~crowded)
                     pieces = [pieces[i] for i in rest] + [None] * len(done) + single
                     # What is known to repeat needs no comparison, so any task will do.
                     short = np.concatenate([short[rest], start[done], (_wholes(symbols, unit)[windows] >> _SHORT).view(np.int64)])
                     start, count, text = (np.concatenate(x) for x in (
-                        (start[rest], start[done], windows), (count[rest], count[done], np.ones_like(windows)), (text[rest], text[done], owner)))
+                        (start[rest], start[done], windows), (count[rest], count[done], length), (text[rest], text[done], owner)))
                 bodies = part.column(0).to_numpy()[text]
                 task = np.where([piece is None for piece in pieces], bodies, short) % tasks if pieces else short
                 yield pa.RecordBatch.from_arrays([pa.array(task), pa.array(short), pa.array(bodies), pa.array(ids[text]),
