@@ -58,3 +58,19 @@ def settled(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settled_by(df: DataFrame, label: str, column: str) -> DataFrame:
+    """Like ``settled``, but in buckets of a column, so that joins on it need no shuffle of this table.
+
+    Rows should already be partitioned by the column; each bucket is then one file.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(name, format="parquet")
+    table = spark.table(name)
+    # Only the name goes: the files belong to the folder, and the table read here knows its buckets.
+    spark.sql(f"DROP TABLE {name}")
+    return table

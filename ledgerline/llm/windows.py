@@ -25,13 +25,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.columns import settled
+from ledgerline.llm.columns import settled, settled_by
 from ledgerline.llm.tokens import mixed, small_batches, text_bytes, word_hashes
 
 STRETCH = 64  # windows at most
 TASK_BYTES = 2 << 20  # of stretches compared in one task
 PART = 1 << 18  # bytes of texts hashed together, so that arrays stay in the processor's cache
-RESULT = "key struct<id:bigint,rank:bigint,body:bigint>, n bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
+RESULT = "key struct<id:bigint,rank:bigint,body:bigint,mark:bigint>, n bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 COMMON = 5000  # texts that share a lead, beyond which its stretches are cut into windows
 MOST_COMMON = 1_000_000  # leads treated so, at most
 REMEMBERED = 200_000  # pieces of common leads a task keeps in mind
@@ -203,11 +203,11 @@ def _cut(unit: Unit, tasks: int, common: np.ndarray, later_only: bool) -> Callab
                     short = np.concatenate([short[rest], start[done], (_wholes(symbols, unit)[windows] >> _SHORT).view(np.int64)])
                     start, count, text = (np.concatenate(x) for x in (
                         (start[rest], start[done], windows), (count[rest], count[done], length), (text[rest], text[done], owner)))
-                bodies = part.column(0).to_numpy()[text]
-                task = np.where([piece is None for piece in pieces], bodies, short) % tasks if pieces else short
-                yield pa.RecordBatch.from_arrays([pa.array(task), pa.array(short), pa.array(bodies), pa.array(ids[text]),
+                marks = part.column(0).to_numpy()[text]
+                task = np.where([piece is None for piece in pieces], marks, short) % tasks if pieces else short
+                yield pa.RecordBatch.from_arrays([pa.array(task), pa.array(short), pa.array(marks), pa.array(ids[text]),
                                                   pa.array(start - first[text]), pa.array(count), pa.array(pieces, pa.binary())],
-                                                 ["task", "lead", "body", "id", "start", "windows", "piece"])
+                                                 ["task", "lead", "mark", "id", "start", "windows", "piece"])
     return run
 
 
@@ -219,7 +219,7 @@ def _answers(solve: Callable) -> Callable[[pa.Table], pa.Table]:
     """
     def run(table: pa.Table) -> pa.Table:
         settled_before = table.filter(pc.is_null(table.column("piece")))
-        certain = pa.table({"body": settled_before.column("body"), "run": pa.array(
+        certain = pa.table({"mark": settled_before.column("mark"), "run": pa.array(
             (settled_before.column("start").to_numpy() << 8) + settled_before.column("windows").to_numpy() - 1)})
         table = table.filter(pc.is_valid(table.column("piece")))
         return pa.concat_tables([certain, compared(table)]) if len(table) else certain
@@ -237,7 +237,7 @@ def _answers(solve: Callable) -> Callable[[pa.Table], pa.Table]:
         after[edge[1:] - 1] = False
         a, b = np.flatnonzero(repeats & ~before), np.flatnonzero(repeats & ~after)
         place = lambda x: start[row[x]] + x - edge[row[x]]
-        return pa.table({"body": table.column("body").to_numpy()[row[a]], "run": (place(a) << 8) + (b - a)})
+        return pa.table({"mark": table.column("mark").to_numpy()[row[a]], "run": (place(a) << 8) + (b - a)})
     return run
 
 
@@ -291,14 +291,16 @@ def without_repeats(docs: DataFrame, unit: Unit, solve: Callable, later_only: bo
     wanted = settled(leads.withColumn("shared", shared).where("shared").groupBy("short").agg(F.collect_set("lead").alias("leads")), "leads")
     bodies = settled(rows.groupBy("body").agg(F.min("rank").alias("first"), F.min_by("mark", "rank").alias("mark"), F.count("*").alias("copies")), "bodies")
     asked = bodies.join(wanted, F.shiftrightunsigned("body", 16) == F.col("short")).select("mark", "leads")
-    joined = rows.join(asked, "mark", "left").select(F.struct("id", "rank", "body").alias("key"), "text", "leads")
-    texts = settled(joined.mapInArrow(_removal(unit, False), f"{RESULT}, text string, leads array<bigint>"), "texts")
+    # Texts move once: the merge join deals them out by mark, and they are kept that way for the join with the answers.
+    joined = rows.join(asked.hint("merge"), "mark", "left").select(F.struct("id", "rank", "body", "mark").alias("key"), "text", "leads")
+    first_results = joined.mapInArrow(_removal(unit, False), f"{RESULT}, text string, leads array<bigint>")
+    texts = settled_by(first_results.withColumn("mark", F.col("key.mark")), "texts", "mark")
     amount = wanted.agg(F.sum(F.size("leads"))).first()[0] or 0
     common = _common_leads(wanted, amount)
     tasks = 1 + amount * 2 * unit.width * (6 if unit.words else 1) // TASK_BYTES
-    pieces = texts.where("leads is not null").select("key.body", "key.rank", "text", "leads").mapInArrow(
-        _cut(unit, tasks, common, later_only), "task bigint, lead bigint, body bigint, id bigint, start bigint, windows bigint, piece binary")
-    runs = pieces.groupBy("task").applyInArrow(_answers(solve), "body bigint, run bigint").groupBy("body").agg(F.collect_set("run").alias("runs"))
+    pieces = texts.where("leads is not null").select("mark", "key.rank", "text", "leads").mapInArrow(
+        _cut(unit, tasks, common, later_only), "task bigint, lead bigint, mark bigint, id bigint, start bigint, windows bigint, piece binary")
+    runs = pieces.groupBy("task").applyInArrow(_answers(solve), "mark bigint, run bigint").groupBy("mark").agg(F.collect_set("run").alias("runs"))
     answers = settled(runs, "runs")
     return _assembled(texts, bodies, answers, unit, later_only)
 
@@ -316,9 +318,8 @@ def _common_leads(wanted: DataFrame, amount: int) -> np.ndarray:
 
 def _assembled(texts: DataFrame, bodies: DataFrame, answers: DataFrame, unit: Unit, later_only: bool) -> DataFrame:
     """Remove the windows found; texts without any need no join with the answers."""
-    asked = texts.where("leads is not null").select("key", "text", "leads", F.col("key.body").alias("body"))
-    found = asked.join(answers, "body", "left").select("key", "text", "leads", "runs").mapInArrow(_removal(unit, True), RESULT)
-    done = texts.where("leads is null").drop("text", "leads").unionAll(found).select("key.*", "n", "n_removed", "n_spans", "kept_sha256")
+    found = texts.where("leads is not null").join(answers, "mark", "left").select("key", "text", "leads", "runs").mapInArrow(_removal(unit, True), RESULT)
+    done = texts.where("leads is null").drop("text", "leads", "mark").unionAll(found).select("key.*", "n", "n_removed", "n_spans", "kept_sha256")
     copied = (F.col("rank") > F.col("first")) if later_only else (F.col("copies") > 1)
     gone = copied & (F.col("n") >= unit.width)
     return done.join(bodies.select("body", "first", "copies").where("copies > 1"), "body", "left").withColumn("gone", F.coalesce(gone, F.lit(False))).select(
