@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import analysis, files, integrity, metrics, prices, reports, statements
 from ledgerline.operators.first_write import first_per_key, global_positions
-from ledgerline.plans import arrange, corrections, load, marts
+from ledgerline.plans import arrange, catalog, corrections, load, marts
 from ledgerline.plans.metrics import plan_metrics
 from ledgerline.plans.warehouse import Warehouse, refresh
 from ledgerline.session import new_work_dir
@@ -504,12 +504,13 @@ def refresh_all(spark: SparkSession, landing_dir: str, warehouse_root: str | Non
 
 
 def table_bootstrap(spark: SparkSession, landing_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Declare all tables for SQL, refresh them, and list their columns with the rows that fill each."""
+    """Declare all tables in Spark's catalog, refresh them, and list their columns with the rows that fill each."""
     wh = _warehouse(spark, warehouse_root, "warehouse")
-    wh.bootstrap()
+    catalog.declare(wh)
     refresh(spark, _landing(spark, landing_dir), wh, marts=False)
+    catalog.publish(wh)
     wh.register_views()
-    return wh.declared_columns()
+    return catalog.declared_columns(wh)
 
 
 def materialize_marts(spark: SparkSession, landing_dir: str,

@@ -323,20 +323,6 @@ class Warehouse:
             if name != COMPANIES.name:
                 self.committed(name).drop("load_id").createOrReplaceTempView(name)
 
-    def declared_columns(self) -> DataFrame:
-        """Per declared column its table, position from 1, type, and how many stored rows fill it."""
-        out = None
-        for name, spec in TABLES.items():
-            rows = self.table(name) if name == COMPANIES.name else self.committed(name)
-            columns = [F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
-                                F.lit(f.dataType.simpleString()).alias("data_type"),
-                                F.count(f.name).alias("filled"))
-                       for i, f in enumerate(spec.schema.fields, 1)]
-            part = rows.agg(F.array(*columns).alias("columns")).select(
-                F.lit(name).alias("table_name"), F.inline("columns"))
-            out = part if out is None else out.unionAll(part)
-        return out
-
     def sql(self, text: str) -> DataFrame:
         """Run caller-supplied Spark SQL over the stored tables."""
         self.register_views()

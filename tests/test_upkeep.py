@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import reports
-from ledgerline.plans import arrange, jobs, marts
+from ledgerline.plans import arrange, catalog, jobs, load, marts
 from ledgerline.plans.reference_sql import MAINTAINED_PARTS_SQL
 from ledgerline.plans.warehouse import Warehouse, refresh
-from ledgerline.schemas import LOAD_ORDER
+from ledgerline.schemas import LOAD_ORDER, TABLES
 from ledgerline.sources.landing import read_landing
 from tests.compare import diff_rows, duckdb_rows
 from tests.landing_builder import bars, firm, statement, ts, write_landing
@@ -188,3 +188,52 @@ def test_merged_parts_of_landed_data(spark, data_dir):
     landing = f"{data_dir}/sf0.001"
     _, expected = duckdb_rows(landing, MAINTAINED_PARTS_SQL)
     assert not diff_rows(jobs.maintain_warehouse(spark, landing).collect(), expected)
+
+
+def _same_in_catalog(spark, wh, database):
+    for name in LOAD_ORDER:
+        stored = wh.committed(name).drop("load_id")
+        assert sorted(spark.table(f"{database}.{name}").drop(catalog.FOLDER).collect()) == sorted(stored.collect()), name
+
+
+def test_catalog_tables_follow_loads_and_merges(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    database = catalog.declare(wh)
+    listed = lambda: {t.name: [(c.name, c.dataType) for c in spark.catalog.listColumns(f"{database}.{t.name}")]
+                      for t in spark.catalog.listTables(database) if not t.isTemporary}
+    declared = listed()
+    assert set(declared) == set(TABLES)
+    for name, spec in TABLES.items():
+        assert declared[name][:len(spec.schema.fields)] == [(f.name, f.dataType.simpleString()) for f in spec.schema.fields]
+        assert spark.sql(f"SELECT * FROM {database}.{name}").count() == 0
+
+    for runs in (1, 2, 3):
+        refresh(spark, _landing(spark, scratch, runs), wh)
+        catalog.publish(wh)
+        _same_in_catalog(spark, wh, database)
+    assert spark.table(f"{database}.companies").count() == 2
+    catalog.declare(wh)
+    catalog.publish(wh)
+    assert listed() == declared
+    _same_in_catalog(spark, wh, database)
+
+    arrange.arrange(wh)
+    catalog.publish(wh)
+    _same_in_catalog(spark, wh, database)
+    assert not [r for r in spark.sql(f"SHOW PARTITIONS {database}.stock_prices").collect() if "load" in r.partition]
+
+
+def test_catalog_tables_hide_loads_that_were_cut_off(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    catalog.declare(wh)
+    refresh(spark, _landing(spark, scratch, 1), wh)
+
+    def stop(table):
+        raise RuntimeError(table)
+
+    landing = _landing(spark, scratch, 2)
+    with pytest.raises(RuntimeError):
+        wh.apply_load(load.plan_load(landing, chained=True), wh.last_load_id() + 1, on_table_written=stop)
+    catalog.publish(wh)
+    assert wh.table("stock_prices").count() > wh.committed("stock_prices").count()
+    _same_in_catalog(spark, wh, catalog.database_of(wh))
