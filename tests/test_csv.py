@@ -11,7 +11,7 @@ from ledgerline.sources.csv_files import (
     read_landed_statements, read_price_csv, read_statement_csv, render_statement_files, sink_raw_csv, write_text_files,
 )
 from ledgerline.sources.landing import read_landing
-from tests.landing_builder import FIRMS, RUNS, bars, firm, statement, ts, write_landing
+from tests.landing_builder import CELLS, FIRMS, RUNS, bars, firm, statement, ts, write_landing
 
 KEYS = ("run_id", "source_file")
 
@@ -98,3 +98,25 @@ def test_nothing_and_empty_text_stay_apart(spark, scratch):
     (folder / "A_income_annual.csv").write_text('period_date,One,Two,ticker,period_type\n2024-12-31,,"",A,annual\n')
     cells = read_landed_statements(spark, f"{scratch}/raw").select("line_item", "cell").collect()
     assert sorted(tuple(r) for r in cells) == [("One", None), ("Two", "")]
+
+
+def test_every_file_is_written_whole_by_one_task(spark, scratch):
+    """Header and lines of a file stay together, however Spark sizes its tasks, and odd names read back as they were."""
+    names = [f"T{i}_income_annual.csv" for i in range(60)] + ["A=1, 50% #é_income_annual.csv"]
+    rows = [row for name in names for row in statement(1, "AAA", "income", "annual", [
+        (f"{2023 - i}-12-31", {f"Item {j}": f"{i}.{j}" for j in range(8)}) for i in range(12)], source_file=name)]
+    cells = spark.createDataFrame(rows, CELLS)
+    # As for large inputs: no broadcasts, and tasks sized by what they read.
+    sizes = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {key: spark.conf.get(key, None) for key in sizes}
+    for key, value in sizes.items():
+        spark.conf.set(key, value)
+    try:
+        write_text_files(render_statement_files(cells, KEYS, first_column="period_end"), f"{scratch}/csv", KEYS)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    back = read_statement_csv(spark, f"{scratch}/csv")
+    assert sorted(back.collect()) == sorted(cells.select(*back.columns).collect())
