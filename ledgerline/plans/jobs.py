@@ -602,12 +602,15 @@ def live_scorecard(spark: SparkSession, landing_dir: str,
 
 def stream_stock_prices(spark: SparkSession, landing_dir: str,
                         warehouse_root: str | None = None) -> DataFrame:
-    """Stream landed price bars run by run into the stored daily price table."""
+    """Stream landed price bars into the stored daily price table, by the rules of each run in landing order.
+
+    Runs that landed since the last call are applied as one load.
+    """
     from ledgerline.streaming.ingest import run_ingest
     root = warehouse_root or new_work_dir(spark, "prices-stream")
     wh = Warehouse(spark, root)
     run_ingest(spark, landing_dir, wh, checkpoint=f"{root}/_prices_checkpoint",
-               tables=("stock_prices",), chained=False)
+               tables=("stock_prices",), chained=False, runs_per_load=1000)
     return wh.committed("stock_prices").select(
         "id", "ticker", "date", "open", "high", "low", "close", "volume")
 

@@ -61,7 +61,9 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
     arrival order, so no micro-batch passes whole through the driver; the
     rows of each run stay distributed. ``runs_per_load`` > 1 applies several
     runs as one set-based load, which gives the same tables with fewer jobs
-    but saves progress per group instead of per run.
+    but saves progress per group instead of per run. Every next group is then
+    twice as large, so a long backlog takes few loads, each of which has to
+    read the keys stored before it.
     """
     tables = tuple(tables)
     size = max(1, runs_per_load)
@@ -89,7 +91,7 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
         group.append(row.run_id)
         if len(group) == size:
             apply(group)
-            group = []
+            group, size = [], size * (2 if size > 1 else 1)
     if group:
         apply(group)
     return applied

@@ -153,6 +153,20 @@ def test_price_bars_arrive_as_a_stream(spark, scratch):
     assert Warehouse(spark, f"{scratch}/fresh").committed("stock_prices").count() == 2
 
 
+def test_streamed_backlog_of_prices_takes_one_load(spark, scratch):
+    """Runs that have landed together load as a set, and still by the rules of each run in landing order."""
+    from tests.landing_builder import bars, firm, ts, write_landing
+    # Run 3 landed first; run 4 holds an unknown ticker, so none of its rows may be stored.
+    runs = [(i, ts(f"2024-01-0{day} 00:00:00"), "v1", ["AAA"]) for i, day in ((1, 4), (2, 3), (3, 2), (4, 1))]
+    rows = [row for i in (1, 2, 3) for row in bars(i, "AAA", [("2023-12-28", float(i)), (f"2023-11-0{i}", float(i))])]
+    landing = write_landing(spark, f"{scratch}/landing", [firm("AAA")], runs,
+                            rows + bars(4, "AAA", [("2023-12-28", 9.0)]) + bars(4, "NONE", [("2023-12-28", 9.0)]), [])
+    found = jobs.stream_stock_prices(spark, landing, f"{scratch}/wh").collect()
+    assert sorted((str(r.date), float(r.close)) for r in found) == [
+        ("2023-11-01", 1.0), ("2023-11-02", 2.0), ("2023-11-03", 3.0), ("2023-12-28", 3.0)]
+    assert Warehouse(spark, f"{scratch}/wh").loads_on_disk("load_log") == [1]
+
+
 def test_long_running_ingest(spark, data_dir, scratch):
     from ledgerline.streaming.ingest import run_ingest
     landing = f"{data_dir}/sf0.001"
