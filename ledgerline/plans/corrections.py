@@ -137,7 +137,7 @@ def restate(warehouse: Warehouse, landing: Landing) -> DataFrame:
     refresh(warehouse.spark, landing, warehouse, marts=False)
     arrange.arrange(warehouse)
     loaded = load.measured(warehouse.last_outcomes().select("run_id", "table_name", "status"))
-    lines = load.statement_batch(landing)
+    lines = load.measured(load.statement_batch(landing))  # read for each of the three tables
     rows, values = {}, None
     for table, feed in TABLE_FEED.items():
         newest = load.measured(newest_values(load.loaded_rows(lines, loaded, table), feed))
