@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import new_work_dir
+from ledgerline.session import new_work_dir, shuffles_removed
 
 SPACES = " \t\n\x0b\f\r"
 _BLOCK = 512
@@ -56,7 +56,8 @@ def settled(df: DataFrame, label: str) -> DataFrame:
     size of the table, which then decides whether a join may broadcast it.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -69,7 +70,8 @@ def settled_by(df: DataFrame, label: str, column: str) -> DataFrame:
     path = new_work_dir(spark, label)
     name = path.rsplit("/", 1)[-1].replace("-", "_")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(name, format="parquet")
+    with shuffles_removed(spark):
+        df.write.bucketBy(buckets, column).option("path", path).saveAsTable(name, format="parquet")
     table = spark.table(name)
     # Only the name goes: the files belong to the folder, and the table read here knows its buckets.
     spark.sql(f"DROP TABLE {name}")

@@ -126,3 +126,23 @@ def test_merged_shards_order_repeated_strings():
     strings = [data[p:p + 6] for p in places]
     assert strings == sorted(strings)
     assert len(set(strings)) == len(set(interval)) == len(set(zip(strings, interval)))
+
+
+def test_shuffle_files_go_with_the_step_that_wrote_them(spark):
+    """Steps that follow need the disk; the driver may not collect garbage for hours."""
+    import time
+
+    from ledgerline.llm.columns import settled
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffled()
+    kept = settled(spark.range(1000).repartition(3), "numbers")
+    until = time.time() + 10
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert kept.count() == 1000
