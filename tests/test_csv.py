@@ -120,3 +120,13 @@ def test_every_file_is_written_whole_by_one_task(spark, scratch):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     back = read_statement_csv(spark, f"{scratch}/csv")
     assert sorted(back.collect()) == sorted(cells.select(*back.columns).collect())
+
+
+def test_named_files_share_the_folder_of_their_run(spark, scratch):
+    """No folder for every file: listing and reading many thousand of them would take longer than their lines."""
+    cells = _cells(spark, scratch)
+    write_text_files(render_statement_files(cells, KEYS, first_column="period_end"), f"{scratch}/csv", KEYS, named=True)
+    assert sorted(p.name for p in pathlib.Path(scratch, "csv", "run_id=1").iterdir()) == ["AAA_income_annual.csv", "BBB_income_annual.csv"]
+    back = read_statement_csv(spark, f"{scratch}/csv")
+    want = cells.select("run_id", "source_file", "period_pos", "item_pos", "line_item", F.nullif("cell", F.lit("")).alias("cell"))
+    assert sorted(back.collect()) == sorted(want.collect())
