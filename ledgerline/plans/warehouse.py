@@ -8,6 +8,7 @@ Layout below ``root`` (a shared folder every executor can reach)::
     load_log/load_id=N/                     per (run, table): offered, inserted, status
     arranged/<table>/version=V/part=P/      rows of older loads, merged by year or frequency
     arrangements/                           which of these folders are current
+    prepared/                               rows of waiting runs, until each run's turn comes
     marts/<mart>/version=V/                 dashboard datasets, one folder per version
     mart_versions/                          which versions make up each mart
 
@@ -26,7 +27,8 @@ next change, for readers that opened it before.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -242,40 +244,78 @@ class Warehouse:
         log rows of this load.
         """
         plan = plan.persisted()
-        statuses = plan.statuses
-        bases = self._id_bases(load_id)
-
-        def write_table(name: str) -> DataFrame:
-            spec = TABLES[name]
-            rows = plan.stored_table(name)
-            if name in bases:
-                rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-                numbered = with_new_ids(self.absent(rows, name), bases[name])
-            else:
-                numbered = with_new_ids(rows, 1)
-            self._write_partition(numbered.select(*[f.name for f in spec.schema.fields], "run_id"), name, load_id)
-            rows.unpersist()
-            if on_table_written is not None:
-                on_table_written(name)
-            return (self.table(name).where(F.col("load_id") == load_id)
-                    .groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_inserted"),
-                                           F.max("id").alias("max_id"))
-                    .withColumn("table_name", F.lit(name)))
-
         tables = list(tables)
+        bases = self._id_bases(load_id)
         inserted = None
         for name in tables:
-            counts = write_table(name)
+            with self._new_rows(plan, name, bases) as rows:
+                self._write_partition(with_new_ids(rows, bases.get(name, 1)), name, load_id)
+            if on_table_written is not None:
+                on_table_written(name)
+            counts = _inserted(self.table(name).where(F.col("load_id") == load_id), name)
             inserted = counts if inserted is None else inserted.unionByName(counts)
-        log = (statuses.where(F.col("table_name").isin(tables))
-               .join(inserted, ["run_id", "table_name"], "left")
-               .select("run_id", "table_name", "rows_offered",
-                       F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted"),
-                       "status", F.col("max_id").cast("long"), F.lit(register).cast("long").alias("register")))
-        self._write_partition(log, "load_log", load_id)
+        self._write_partition(_log_entries(plan.statuses, tables, inserted, register), "load_log", load_id)
         plan.release()
         return self.load_log(load_id)
 
+    @contextmanager
+    def _new_rows(self, plan: load.LoadPlan, name: str, stored: Container[str]) -> Iterator[DataFrame]:
+        """The plan's rows of a table whose key no finished load has stored; ``stored`` names the tables that hold rows."""
+        columns = [f.name for f in TABLES[name].schema.fields if f.name != "id"]
+        rows = plan.stored_table(name)
+        if name in stored:
+            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                yield self.absent(rows, name).select(*columns, "run_id")
+            finally:
+                rows.unpersist()
+        else:
+            yield rows.select(*columns, "run_id")
+
+    def apply_each(self, plan: load.LoadPlan, runs: list[int], first_load: int,
+                   tables: Iterable[str] = LOAD_ORDER,
+                   on_table_written: Callable[[int, str], None] | None = None,
+                   register: int | None = None) -> None:
+        """Apply the runs of ``plan``, given in arrival order, one after another, each as a load of its own.
+
+        What each run adds is worked out for all of them at once and written
+        beside the tables. Then every run in turn gets its rows into the tables
+        and its log entry last. These are moves of folders, so progress is saved
+        after each run without a Spark job for it. A stop keeps the runs done so far.
+        """
+        spark = self.spark
+        tables = list(tables)
+        prepared = f"{self.path('prepared')}/{first_load}-{uuid.uuid4().hex[:12]}"
+        loads = F.broadcast(spark.createDataFrame([(run, first_load + i) for i, run in enumerate(runs)], "run_id bigint, load_id bigint"))
+
+        def prepare(rows: DataFrame, name: str, base: int | None = None) -> None:
+            # A run's rows come together in few files; Spark divides a run that is large.
+            together = rows.join(loads, "run_id").hint("rebalance", "load_id")
+            together = together if base is None else with_new_ids(together, base)
+            together.write.partitionBy("load_id").parquet(f"{prepared}/{name}")
+
+        folders.make(spark, prepared)
+        folders.written_here(prepared)
+        plan = plan.persisted()
+        try:
+            bases = self._id_bases(first_load)
+            inserted = None
+            for name in tables:
+                with self._new_rows(plan, name, bases) as rows:
+                    prepare(rows, name, bases.get(name, 1))
+                counts = _inserted(spark.read.schema(self.schema(name)).parquet(f"{prepared}/{name}"), name)
+                inserted = counts if inserted is None else inserted.unionByName(counts)
+            prepare(_log_entries(plan.statuses, tables, inserted, register), "load_log")
+            for load_id, run in enumerate(runs, first_load):
+                for name in tables:
+                    folders.move(spark, f"{prepared}/{name}/load_id={load_id}", f"{self.path(name)}/load_id={load_id}")
+                    if on_table_written is not None:
+                        on_table_written(run, name)
+                folders.move(spark, f"{prepared}/load_log/load_id={load_id}", f"{self.path('load_log')}/load_id={load_id}")
+        finally:
+            plan.release()
+            folders.remove_unneeded(spark, [prepared])
+
     def load_log(self, load_id: int | None = None) -> DataFrame:
         log = self.table("load_log")
         if load_id is not None:
@@ -329,6 +369,20 @@ class Warehouse:
         return self.spark.sql(text)
 
 
+def _inserted(rows: DataFrame, name: str) -> DataFrame:
+    """Per run the rows that a table got from it, and the largest of their ids."""
+    return rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_inserted"), F.max("id").alias("max_id")).withColumn("table_name", F.lit(name))
+
+
+def _log_entries(statuses: DataFrame, tables: list[str], inserted: DataFrame, register: int | None) -> DataFrame:
+    """What the load log says of every run and table."""
+    return (statuses.where(F.col("table_name").isin(tables))
+            .join(inserted, ["run_id", "table_name"], "left")
+            .select("run_id", "table_name", "rows_offered",
+                    F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted"),
+                    "status", F.col("max_id").cast("long"), F.lit(register).cast("long").alias("register")))
+
+
 def register_of(firms: DataFrame) -> int:
     """A number that changes when the register knows other tickers."""
     return known_tickers(firms).agg(F.bit_xor(F.xxhash64("ticker"))).first()[0] or 0

@@ -35,6 +35,17 @@ def make(spark: SparkSession, path: str) -> None:
         fs.mkdirs(folder)
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a folder that this process wrote another place on the same file system; nothing happens if there is no such folder."""
+    fs, folder = _opened(spark, path)
+    if not fs.exists(folder):
+        return
+    target = _opened(spark, to)[1]
+    if fs.exists(target) or not fs.rename(folder, target):
+        raise OSError(f"could not move {path} to {to}")
+    _written.add(to)
+
+
 def names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly below ``path``; none if there is no such folder."""
     fs, folder = _opened(spark, path)

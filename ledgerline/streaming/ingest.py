@@ -6,7 +6,7 @@ All three tables are streams. The register's stream sets the pace: for each of
 its micro-batches the streams of the fact tables first take in what has landed
 (see :mod:`ledgerline.streaming.arrivals`), so every row of a registered run is
 held by then. The batch's runs are then applied to the warehouse in arrival
-order (landed_at, then run_id), each reading only its own held rows.
+order (landed_at, then run_id), from their own held rows.
 
 Exactly once: each applied run is one warehouse load whose log entry is
 written last. The load log is the saved progress. When a micro-batch is
@@ -34,6 +34,8 @@ from ledgerline.schemas import LOAD_ORDER
 from ledgerline.sources.landing import REGISTER_GLOB, Landing, read_table
 from ledgerline.streaming.arrivals import Arrivals
 
+RUNS_AT_ONCE = 1000  # waiting runs worked out together at first
+
 RUN_SCHEMA = StructType([
     StructField("run_id", LongType()), StructField("landed_at", TimestampType()),
     StructField("collector_version", StringType()),
@@ -59,14 +61,15 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
     executors. The pending run ids are checkpointed (the log is appended to
     while they are read) and reach the driver one partition at a time in
     arrival order, so no micro-batch passes whole through the driver; the
-    rows of each run stay distributed. ``runs_per_load`` > 1 applies several
-    runs as one set-based load, which gives the same tables with fewer jobs
-    but saves progress per group instead of per run. Every next group is then
-    twice as large, so a long backlog takes few loads, each of which has to
-    read the keys stored before it.
+    rows of each run stay distributed. Waiting runs are worked out in groups.
+    Each run of a group is still stored and logged on its own, in turn, so
+    progress is saved after every run. ``runs_per_load`` > 1 makes one load of
+    that many runs instead, which gives the same tables in fewer files but
+    saves progress per group. Every next group is twice as large, so a long
+    backlog takes few groups, each of which has to read the keys stored before it.
     """
     tables = tuple(tables)
-    size = max(1, runs_per_load)
+    size = runs_per_load if runs_per_load > 1 else RUNS_AT_ONCE
     logged = warehouse.finished_runs(tables)
     pending = (arrived.select("run_id", "landed_at").distinct()
                .join(logged, "run_id", "left_anti")
@@ -78,20 +81,24 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
 
     def apply(group: list[int]) -> None:
         nonlocal load_id, applied
-        load_id += 1
         plan = load.plan_load(_only_runs(landing, pending, group), chained=chained, tables=tables)
+        applied += len(group)
+        if runs_per_load <= 1:
+            warehouse.apply_each(plan, group, load_id + 1, tables=tables, on_table_written=on_table_written, register=register)
+            load_id += len(group)
+            return
+        load_id += 1
         hook = None
         if on_table_written is not None:
             hook = (lambda table, g=group: on_table_written(g[-1], table))
         warehouse.apply_load(plan, load_id, tables=tables, on_table_written=hook, register=register)
-        applied += len(group)
 
     group: list[int] = []
     for row in pending.toLocalIterator():
         group.append(row.run_id)
         if len(group) == size:
             apply(group)
-            group, size = [], size * (2 if size > 1 else 1)
+            group, size = [], size * 2
     if group:
         apply(group)
     return applied

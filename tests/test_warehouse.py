@@ -167,6 +167,35 @@ def test_streamed_backlog_of_prices_takes_one_load(spark, scratch):
     assert Warehouse(spark, f"{scratch}/wh").loads_on_disk("load_log") == [1]
 
 
+def test_waiting_runs_are_worked_out_once_and_saved_one_by_one(spark, scratch, monkeypatch):
+    """A stop within the third run keeps two runs; the restart works out the other two together."""
+    from ledgerline.streaming import ingest
+    from tests.landing_builder import bars, firm, ts, write_landing
+    runs = [(i, ts(f"2024-01-0{i} 00:00:00"), "v1", ["AAA"]) for i in (1, 2, 3, 4)]
+    rows = [row for i in (1, 2, 3, 4) for row in bars(i, "AAA", [("2023-12-28", float(i)), (f"2023-11-0{i}", float(i))])]
+    landing = write_landing(spark, f"{scratch}/landing", [firm("AAA")], runs, rows, [])
+    planned, plan_load = [], ingest.load.plan_load
+    monkeypatch.setattr(ingest.load, "plan_load", lambda *args, **more: planned.append(1) or plan_load(*args, **more))
+
+    def stop(run, table):
+        if (run, table) == (3, "income_statements"):
+            raise InterruptedError("stopped within a run")
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    logged = lambda: sorted({r.run_id for r in wh.load_log().collect()})
+    with pytest.raises(Exception, match="stopped within a run"):
+        ingest.run_ingest(spark, landing, wh, f"{scratch}/progress", on_table_written=stop)
+    assert logged() == [1, 2] and len(planned) == 1
+    assert wh.committed("stock_prices").count() == 3
+    ingest.run_ingest(spark, landing, wh, f"{scratch}/progress")
+    assert logged() == [1, 2, 3, 4] and len(planned) == 2
+    stored = wh.committed("stock_prices").collect()
+    assert sorted((str(r.date), float(r.close)) for r in stored) == [
+        ("2023-11-01", 1.0), ("2023-11-02", 2.0), ("2023-11-03", 3.0), ("2023-11-04", 4.0), ("2023-12-28", 1.0)]
+    assert len({r.id for r in stored}) == 5
+    assert len(wh.loads_on_disk("load_log")) == 4
+
+
 def test_long_running_ingest(spark, data_dir, scratch):
     from ledgerline.streaming.ingest import run_ingest
     landing = f"{data_dir}/sf0.001"
