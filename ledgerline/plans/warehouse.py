@@ -8,7 +8,7 @@ Layout below ``root`` (a shared folder every executor can reach)::
     load_log/load_id=N/                     per (run, table): offered, inserted, status
     arranged/<table>/version=V/part=P/      rows of older loads, merged by year or frequency
     arrangements/                           which of these folders are current
-    prepared/                               rows of waiting runs, until each run's turn comes
+    prepared/                               rows of waiting runs, until each run's turn comes; kept over a stop
     marts/<mart>/version=V/                 dashboard datasets, one folder per version
     mart_versions/                          which versions make up each mart
 
@@ -29,6 +29,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Container, Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,6 +75,15 @@ def _fact_schema(name: str) -> StructType:
                                                   StructField("load_id", LongType())])
 
 
+@dataclass(frozen=True)
+class Prepared:
+    """What waiting runs add to the tables, worked out before and not stored yet."""
+
+    folder: str
+    runs: list[int]
+    first_load: int
+
+
 class Warehouse:
     """Stored tables below one root folder."""
 
@@ -102,7 +112,7 @@ class Warehouse:
         """A table's own folder; columns that older files lack are NULL."""
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return folders.read(self.spark, schema, self.path(name))
 
     def arranged(self, name: str) -> tuple[list[str], int]:
         """The folders that hold a table's merged rows, and the last load whose rows are there."""
@@ -163,8 +173,9 @@ class Warehouse:
                 if n.startswith("load_id=")]
 
     def last_load_id(self) -> int:
-        """The largest load id in use; loads that were cut off count as well."""
-        return max([self.last_finished_load(), *(i for name in LOADED for i in self.loads_on_disk(name))])
+        """The largest load id in use; loads that were cut off or are prepared count as well."""
+        prepared = [f"prepared/{folder}/load_log" for folder in folders.names(self.spark, self.path("prepared"))]
+        return max([self.last_finished_load(), *(i for name in (*LOADED, *prepared) for i in self.loads_on_disk(name))])
 
     def last_finished_load(self) -> int:
         return self.table("load_log").agg(F.max("load_id")).first()[0] or 0
@@ -275,17 +286,59 @@ class Warehouse:
     def apply_each(self, plan: load.LoadPlan, runs: list[int], first_load: int,
                    tables: Iterable[str] = LOAD_ORDER,
                    on_table_written: Callable[[int, str], None] | None = None,
-                   register: int | None = None) -> None:
+                   register: int | None = None, chained: bool = True, prepared: Prepared | None = None) -> None:
         """Apply the runs of ``plan``, given in arrival order, one after another, each as a load of its own.
 
         What each run adds is worked out for all of them at once and written
         beside the tables. Then every run in turn gets its rows into the tables
         and its log entry last. These are moves of folders, so progress is saved
-        after each run without a Spark job for it. A stop keeps the runs done so far.
+        after each run without a Spark job for it. A stop keeps the runs done so
+        far, and what the others add: if :meth:`prepared` still finds that for
+        the same runs, ``plan`` need not be worked out again.
         """
         spark = self.spark
         tables = list(tables)
-        prepared = f"{self.path('prepared')}/{first_load}-{uuid.uuid4().hex[:12]}"
+        if prepared is None or prepared.runs != runs:
+            prepared = self._prepare(plan, runs, first_load, tables, register, chained)
+        for load_id, run in enumerate(runs, prepared.first_load):
+            for name in tables:
+                folders.move(spark, f"{prepared.folder}/{name}/load_id={load_id}", f"{self.path(name)}/load_id={load_id}")
+                if on_table_written is not None:
+                    on_table_written(run, name)
+            folders.move(spark, f"{prepared.folder}/load_log/load_id={load_id}", f"{self.path('load_log')}/load_id={load_id}")
+        folders.remove_unneeded(spark, [prepared.folder])
+
+    def prepared(self, tables: Iterable[str] = LOAD_ORDER, register: int | None = None, chained: bool = True) -> Prepared | None:
+        """The runs that a stopped :meth:`apply_each` had worked out but not stored, if they can be stored as they are.
+
+        That takes the same tables, rules and company register, and no other
+        load since. A run that was cut off between two tables goes on with the next.
+        """
+        tables = list(tables)
+        for name in folders.names(self.spark, self.path("prepared")):
+            folder = f"{self.path('prepared')}/{name}"
+            if not name.startswith(_rules(chained)) or not folders.exists(self.spark, f"{folder}/load_log/_SUCCESS") \
+                    or not folders.names(self.spark, f"{folder}/load_log"):
+                continue
+            inserted = F.map_from_entries(F.collect_list(F.struct("table_name", "rows_inserted"))).alias("inserted")
+            waiting = (folders.read(self.spark, LOG_SCHEMA, f"{folder}/load_log").groupBy("load_id", "run_id", "register").agg(inserted)
+                       .orderBy("load_id").collect())
+            first = waiting[0]
+            place = lambda table: (f"{folder}/{table}/load_id={first.load_id}", f"{self.path(table)}/load_id={first.load_id}")
+            if (first.load_id > self.last_finished_load()
+                    and [r.load_id for r in waiting] == list(range(first.load_id, first.load_id + len(waiting)))
+                    and all(r.register == register and set(r.inserted) == set(tables) for r in waiting)
+                    and all(any(folders.exists(self.spark, p) for p in place(t)) for t, rows in first.inserted.items() if rows)):
+                return Prepared(folder, [r.run_id for r in waiting], first.load_id)
+        return None
+
+    def _prepare(self, plan: load.LoadPlan, runs: list[int], first_load: int, tables: list[str],
+                 register: int | None, chained: bool) -> Prepared:
+        """Work out what each run adds to the tables and the log; the log entries are written last."""
+        spark = self.spark
+        # What an earlier stop left does not fit any more.
+        folders.remove_unneeded(spark, [f"{self.path('prepared')}/{name}" for name in folders.names(spark, self.path("prepared"))])
+        prepared = f"{self.path('prepared')}/{_rules(chained)}{first_load}-{uuid.uuid4().hex[:12]}"
         loads = F.broadcast(spark.createDataFrame([(run, first_load + i) for i, run in enumerate(runs)], "run_id bigint, load_id bigint"))
 
         def prepare(rows: DataFrame, name: str, base: int | None = None) -> None:
@@ -303,18 +356,15 @@ class Warehouse:
             for name in tables:
                 with self._new_rows(plan, name, bases) as rows:
                     prepare(rows, name, bases.get(name, 1))
-                counts = _inserted(spark.read.schema(self.schema(name)).parquet(f"{prepared}/{name}"), name)
+                counts = _inserted(folders.read(spark, self.schema(name), f"{prepared}/{name}"), name)
                 inserted = counts if inserted is None else inserted.unionByName(counts)
             prepare(_log_entries(plan.statuses, tables, inserted, register), "load_log")
-            for load_id, run in enumerate(runs, first_load):
-                for name in tables:
-                    folders.move(spark, f"{prepared}/{name}/load_id={load_id}", f"{self.path(name)}/load_id={load_id}")
-                    if on_table_written is not None:
-                        on_table_written(run, name)
-                folders.move(spark, f"{prepared}/load_log/load_id={load_id}", f"{self.path('load_log')}/load_id={load_id}")
+        except BaseException:
+            folders.remove_unneeded(spark, [prepared])
+            raise
         finally:
             plan.release()
-            folders.remove_unneeded(spark, [prepared])
+        return Prepared(prepared, runs, first_load)
 
     def load_log(self, load_id: int | None = None) -> DataFrame:
         log = self.table("load_log")
@@ -369,6 +419,11 @@ class Warehouse:
         return self.spark.sql(text)
 
 
+def _rules(chained: bool) -> str:
+    """How the names of prepared folders begin: whether a failed table stopped a run's later ones."""
+    return "chained-" if chained else "single-"
+
+
 def _inserted(rows: DataFrame, name: str) -> DataFrame:
     """Per run the rows that a table got from it, and the largest of their ids."""
     return rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_inserted"), F.max("id").alias("max_id")).withColumn("table_name", F.lit(name))

@@ -7,6 +7,9 @@ left is named by the caller's reports, for whoever runs the warehouse to remove.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _written: set[str] = set()
 
@@ -36,14 +39,15 @@ def make(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, path: str, to: str) -> None:
-    """Give a folder that this process wrote another place on the same file system; nothing happens if there is no such folder."""
+    """Give a folder another place on the same file system; nothing happens if there is no such folder."""
     fs, folder = _opened(spark, path)
     if not fs.exists(folder):
         return
     target = _opened(spark, to)[1]
     if fs.exists(target) or not fs.rename(folder, target):
         raise OSError(f"could not move {path} to {to}")
-    _written.add(to)
+    if any(written in _written for written in (path, path.rsplit("/", 1)[0], path.rsplit("/", 2)[0])):
+        _written.add(to)
 
 
 def names(spark: SparkSession, path: str) -> list[str]:
@@ -54,6 +58,23 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in fs.listStatus(folder) if entry.isDirectory())
 
 
+def read(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """A Parquet table split into any number of folders.
+
+    Spark lists every folder in a task of its own, which takes far longer than
+    the listing when a table has a folder per run. Here each task lists many.
+    """
+    before = spark.conf.get(LISTING_TASKS, None)
+    spark.conf.set(LISTING_TASKS, str(max(32, 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        return spark.read.schema(schema).parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(LISTING_TASKS)
+        else:
+            spark.conf.set(LISTING_TASKS, before)
+
+
 def write_new(df: DataFrame, path: str, *partition_by: str) -> None:
     """Write a table to a folder that does not exist yet, and remember it as written here."""
     df.write.partitionBy(*partition_by).parquet(path)

@@ -45,7 +45,7 @@ class Arrivals:
     def rows(self, table: str) -> DataFrame:
         """Held rows; a filter on ``run_id`` reads only that run's folders."""
         folders.make(self.spark, self._held(table))
-        return self.spark.read.schema(FACT_SCHEMAS[table]).parquet(self._held(table)).select(*FACT_SCHEMAS[table].names)
+        return folders.read(self.spark, FACT_SCHEMAS[table], self._held(table)).select(*FACT_SCHEMAS[table].names)
 
     def release(self, table: str, applied: DataFrame) -> None:
         """Remove the held rows of applied runs, given by ``run_id``."""

@@ -11,7 +11,8 @@ order (landed_at, then run_id), from their own held rows.
 Exactly once: each applied run is one warehouse load whose log entry is
 written last. The load log is the saved progress. When a micro-batch is
 replayed after a stop, runs already in the log are skipped and a run cut off
-mid-write is redone under a new load id; its partial rows stay unread. Each
+mid-write goes on where it stopped, or is redone under a new load id if other
+loads came in between; its partial rows stay unread until then. Each
 stream's own checkpoint records which files were consumed.
 
 No watermark is used: the stored tables are the deduplication state, and a
@@ -65,7 +66,8 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
     Each run of a group is still stored and logged on its own, in turn, so
     progress is saved after every run. ``runs_per_load`` > 1 makes one load of
     that many runs instead, which gives the same tables in fewer files but
-    saves progress per group. Every next group is twice as large, so a long
+    saves progress per group. Runs that were worked out before a stop are
+    stored first, as they are. Every next group is twice as large, so a long
     backlog takes few groups, each of which has to read the keys stored before it.
     """
     tables = tuple(tables)
@@ -77,6 +79,9 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
                .checkpoint())
     load_id = warehouse.last_load_id()
     register = register_of(landing.firms)
+    prepared = warehouse.prepared(tables, register, chained) if runs_per_load <= 1 else None
+    if prepared is not None:
+        size = len(prepared.runs)
     applied = 0
 
     def apply(group: list[int]) -> None:
@@ -84,7 +89,8 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
         plan = load.plan_load(_only_runs(landing, pending, group), chained=chained, tables=tables)
         applied += len(group)
         if runs_per_load <= 1:
-            warehouse.apply_each(plan, group, load_id + 1, tables=tables, on_table_written=on_table_written, register=register)
+            warehouse.apply_each(plan, group, load_id + 1, tables=tables, on_table_written=on_table_written, register=register,
+                                 chained=chained, prepared=prepared)
             load_id += len(group)
             return
         load_id += 1
@@ -98,7 +104,7 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
         group.append(row.run_id)
         if len(group) == size:
             apply(group)
-            group, size = [], size * 2
+            group, size = [], max(size * 2, RUNS_AT_ONCE if runs_per_load <= 1 else 0)
     if group:
         apply(group)
     return applied

@@ -259,3 +259,43 @@ def test_every_declared_table_is_open_to_sql(spark, data_dir, scratch):
     assert all((r.filled == 0) == (r.table_name == "solar_metrics") for r in first if r.column_name == "ticker")
     again = jobs.table_bootstrap(spark, f"{data_dir}/sf0.001", warehouse_root=scratch).collect()
     assert sorted(again) == sorted(first)
+
+
+def test_restart_stores_what_was_worked_out_before_the_stop(spark, scratch, monkeypatch):
+    """A restart works nothing out again, unless another load came in between."""
+    from ledgerline.streaming import ingest
+    from tests.landing_builder import bars, firm, ts, write_landing
+    runs = [(i, ts(f"2024-01-0{i} 00:00:00"), "v1", ["AAA"]) for i in (1, 2, 3)]
+    rows = [row for i in (1, 2, 3) for row in bars(i, "AAA", [("2023-12-28", float(i)), (f"2023-11-0{i}", float(i))])]
+    landing = write_landing(spark, f"{scratch}/landing", [firm("AAA")], runs, rows, [])
+    worked_out, prepare = [], Warehouse._prepare
+    monkeypatch.setattr(Warehouse, "_prepare", lambda self, plan, runs, *more: worked_out.append(runs) or prepare(self, plan, runs, *more))
+
+    def stop(run, table):
+        if (run, table) == (2, "stock_prices"):
+            raise InterruptedError("stopped within a run")
+
+    def stored(name, between):
+        wh = Warehouse(spark, f"{scratch}/{name}")
+        with pytest.raises(Exception, match="stopped within a run"):
+            ingest.run_ingest(spark, landing, wh, f"{scratch}/{name}-progress", on_table_written=stop)
+        between(wh)
+        ingest.run_ingest(spark, landing, wh, f"{scratch}/{name}-progress")
+        found = wh.committed("stock_prices").collect()
+        assert len({r.id for r in found}) == len(found)
+        assert sorted({r.run_id for r in wh.load_log().collect()}) == [1, 2, 3]
+        return sorted((str(r.date), float(r.close)) for r in found)
+
+    expected = [("2023-11-01", 1.0), ("2023-11-02", 2.0), ("2023-11-03", 3.0), ("2023-12-28", 1.0)]
+    assert stored("alone", lambda wh: None) == expected
+    assert worked_out == [[1, 2, 3]]
+    # Run 2 is loaded by another job, so only the third is left and has to be worked out anew.
+    only_two = lambda wh: refresh(spark, landing_of(spark, landing, 2), wh, marts=False)
+    assert stored("shared", only_two) == expected
+    assert worked_out == [[1, 2, 3], [1, 2, 3], [3]]
+
+
+def landing_of(spark, path, run_id):
+    """A landing folder as it would be with one run only."""
+    landing = read_landing(spark, path)
+    return type(landing)(landing.firms, *[df.where(f"run_id = {run_id}") for df in (landing.runs, landing.price_bars, landing.statement_cells)])
