@@ -130,3 +130,11 @@ def test_named_files_share_the_folder_of_their_run(spark, scratch):
     back = read_statement_csv(spark, f"{scratch}/csv")
     want = cells.select("run_id", "source_file", "period_pos", "item_pos", "line_item", F.nullif("cell", F.lit("")).alias("cell"))
     assert sorted(back.collect()) == sorted(want.collect())
+
+
+def test_newest_files_are_found_once(spark, data_dir, scratch):
+    """What the sink reports reads which run landed a file last, and does not search the runs again."""
+    landing = read_landing(spark, f"{data_dir}/sf0.001")
+    written = sink_raw_csv(landing.price_bars, landing.statement_cells, landing.runs, f"{scratch}/raw")
+    assert "landed_at" not in written._jdf.queryExecution().optimizedPlan().toString()
+    assert written.count() > 0
