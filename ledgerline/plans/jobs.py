@@ -596,7 +596,7 @@ def live_scorecard(spark: SparkSession, landing_dir: str,
     from ledgerline.streaming.ingest import run_ingest
     root = warehouse_root or new_work_dir(spark, "scorecard")
     wh = Warehouse(spark, root)
-    run_ingest(spark, landing_dir, wh, checkpoint=f"{root}/_stream_checkpoint", runs_per_load=1000)
+    run_ingest(spark, landing_dir, wh, checkpoint=f"{root}/_stream_checkpoint", runs_per_load=None)
     return reports.scorecard(*[wh.current_mart(mart) for mart in marts.MARTS])
 
 
@@ -610,7 +610,7 @@ def stream_stock_prices(spark: SparkSession, landing_dir: str,
     root = warehouse_root or new_work_dir(spark, "prices-stream")
     wh = Warehouse(spark, root)
     run_ingest(spark, landing_dir, wh, checkpoint=f"{root}/_prices_checkpoint",
-               tables=("stock_prices",), chained=False, runs_per_load=1000)
+               tables=("stock_prices",), chained=False, runs_per_load=None)
     return wh.committed("stock_prices").select(
         "id", "ticker", "date", "open", "high", "low", "close", "volume")
 

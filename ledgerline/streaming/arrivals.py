@@ -35,6 +35,7 @@ class Arrivals:
         def hold(batch: DataFrame, batch_id: int) -> None:
             path = f"{self._held(table)}/batch={batch_id}"
             batch.write.mode("overwrite").partitionBy("run_id").parquet(path)
+            folders.written_here(path)
             for run in folders.names(self.spark, path):
                 folders.written_here(f"{path}/{run}")
 
@@ -54,4 +55,10 @@ class Arrivals:
                 for run in folders.names(self.spark, f"{held}/{batch}") if run.removeprefix("run_id=").isdigit()]
         if runs:
             done = self.spark.createDataFrame(runs, "run_id bigint, folder string").join(applied, "run_id", "left_semi")
-            folders.remove_unneeded(self.spark, [r.folder for r in done.collect()])
+            unneeded = {r.folder for r in done.collect()}
+            # A batch whose runs are all applied goes as a whole: one removal instead of one per run.
+            for batch in folders.names(self.spark, held):
+                of_batch = {f"{held}/{batch}/{run}" for run in folders.names(self.spark, f"{held}/{batch}")}
+                if of_batch and of_batch <= unneeded and not folders.remove_unneeded(self.spark, [f"{held}/{batch}"]):
+                    unneeded -= of_batch
+            folders.remove_unneeded(self.spark, sorted(unneeded))

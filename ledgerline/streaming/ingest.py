@@ -32,7 +32,7 @@ from ledgerline.plans.marts import bring_up_to_date
 from ledgerline.plans.warehouse import Warehouse, register_of
 from ledgerline.session import shared_dir
 from ledgerline.schemas import LOAD_ORDER
-from ledgerline.sources.landing import REGISTER_GLOB, Landing, read_table
+from ledgerline.sources.landing import REGISTER_GLOB, Landing, only_runs, read_table
 from ledgerline.streaming.arrivals import Arrivals
 
 RUNS_AT_ONCE = 1000  # waiting runs worked out together at first
@@ -54,7 +54,7 @@ def _only_runs(landing: Landing, runs: DataFrame, run_ids: list[int]) -> Landing
 
 def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
                tables: Iterable[str] = LOAD_ORDER, chained: bool = True,
-               runs_per_load: int = 1,
+               runs_per_load: int | None = 1,
                on_table_written: Callable[[int, str], None] | None = None) -> int:
     """Apply the runs listed in ``arrived`` in arrival order; returns how many were applied.
 
@@ -66,12 +66,12 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
     Each run of a group is still stored and logged on its own, in turn, so
     progress is saved after every run. ``runs_per_load`` > 1 makes one load of
     that many runs instead, which gives the same tables in fewer files but
-    saves progress per group. Runs that were worked out before a stop are
+    saves progress per group; None makes one load of all waiting runs, whose
+    ids then stay on the executors. Runs that were worked out before a stop are
     stored first, as they are. Every next group is twice as large, so a long
     backlog takes few groups, each of which has to read the keys stored before it.
     """
     tables = tuple(tables)
-    size = runs_per_load if runs_per_load > 1 else RUNS_AT_ONCE
     logged = warehouse.finished_runs(tables)
     pending = (arrived.select("run_id", "landed_at").distinct()
                .join(logged, "run_id", "left_anti")
@@ -79,6 +79,15 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
                .checkpoint())
     load_id = warehouse.last_load_id()
     register = register_of(landing.firms)
+    if runs_per_load is None:
+        waiting = pending.count()
+        if waiting:
+            hook = None if on_table_written is None else (lambda table: on_table_written(None, table))
+            landed = only_runs(Landing(landing.firms, pending, landing.price_bars, landing.statement_cells), F.broadcast(pending))
+            warehouse.apply_load(load.plan_load(landed, chained=chained, tables=tables), load_id + 1, tables=tables,
+                                 on_table_written=hook, register=register)
+        return waiting
+    size = runs_per_load if runs_per_load > 1 else RUNS_AT_ONCE
     prepared = warehouse.prepared(tables, register, chained) if runs_per_load <= 1 else None
     if prepared is not None:
         size = len(prepared.runs)
@@ -112,9 +121,9 @@ def apply_runs(warehouse: Warehouse, landing: Landing, arrived: DataFrame,
 
 def run_ingest(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str,
                register_glob: str = REGISTER_GLOB, tables: Iterable[str] = LOAD_ORDER,
-               chained: bool = True, runs_per_trigger: int = 1000, runs_per_load: int = 1,
+               chained: bool = True, runs_per_trigger: int = 1000, runs_per_load: int | None = 1,
                every: str | None = None,
-               on_table_written: Callable[[int, str], None] | None = None):
+               on_table_written: Callable[[int | None, str], None] | None = None):
     """Consume landed runs not yet applied.
 
     By default the stream takes everything available and stops

@@ -299,3 +299,14 @@ def landing_of(spark, path, run_id):
     """A landing folder as it would be with one run only."""
     landing = read_landing(spark, path)
     return type(landing)(landing.firms, *[df.where(f"run_id = {run_id}") for df in (landing.runs, landing.price_bars, landing.statement_cells)])
+
+
+def test_long_backlog_of_prices_takes_one_load(spark, scratch):
+    """However many runs wait, what is stored is worked out and compared with the tables once."""
+    from tests.landing_builder import bars, firm, ts, write_landing
+    runs = [(i, ts("2024-01-01 00:00:00"), "v1", ["AAA"]) for i in range(1, 1502)]
+    rows = bars(1, "AAA", [("2023-12-28", 1.0)]) + bars(1501, "AAA", [("2023-12-28", 2.0), ("2023-12-29", 2.0)])
+    landing = write_landing(spark, f"{scratch}/landing", [firm("AAA")], runs, rows, [])
+    found = jobs.stream_stock_prices(spark, landing, f"{scratch}/wh").collect()
+    assert sorted((str(r.date), float(r.close)) for r in found) == [("2023-12-28", 1.0), ("2023-12-29", 2.0)]
+    assert Warehouse(spark, f"{scratch}/wh").loads_on_disk("load_log") == [1]
